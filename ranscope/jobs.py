@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranscope.operators import snapshot
+from ranscope.functions.classes import normalized_mo
+from ranscope.operators import quality, snapshot
 from ranscope.plans import baseline as bl
 from ranscope.plans import topology as topo
 from ranscope.tables import NetworkTables
@@ -143,3 +144,43 @@ def parameter_drift_between_loads(spark, folder):
     old_rows = snapshot.rows_of_loads(t.mo_records, snapshot.latest_successful_load(t.cm_loads))
     old = bl.network_baseline(bl.parameter_value_counts(old_rows, cfg, ign))
     return bl.baseline_drift(old, new)
+
+
+# ------------------------------------------------------------------ profiling and load hygiene
+
+def normalize_mo_class_names(spark, folder):
+    t = _tables(spark, folder)
+    trip = t.mo_records.select("vendor", "format", "mo").distinct()
+    return trip.select("vendor", "format", "mo", normalized_mo(F.col("mo"), F.col("format")).alias("normalized_mo"))
+
+
+def current_load_objects(spark, folder):
+    t = _tables(spark, folder)
+    return quality.load_objects(snapshot.current_rows(t.mo_records, t.cm_loads, distinct=False))
+
+
+def dirty_value_census(spark, folder):
+    return quality.dirty_value_census(_tables(spark, folder).mo_records)
+
+
+def repeated_object_report(spark, folder):
+    return quality.repeated_object_report(_tables(spark, folder).mo_records)
+
+
+def approx_distinct_parameter_values(spark, folder):
+    return quality.approx_distinct_values(_tables(spark, folder).mo_records)
+
+
+def load_inventory_summary(spark, folder):
+    t = _tables(spark, folder)
+    return quality.load_inventory_summary(t.mo_records, t.cm_loads)
+
+
+def controller_object_volume(spark, folder):
+    t = _tables(spark, folder)
+    return quality.controller_object_volume(_current_distinct(t))
+
+
+def filter_supported_technologies(spark, folder):
+    t = _tables(spark, folder)
+    return snapshot.filter_supported(t.mo_records, t.supported_technologies)
