@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ranscope.functions.classes import normalized_mo
 from ranscope.operators import quality, snapshot
 from ranscope.plans import baseline as bl
+from ranscope.plans import externals as ext
+from ranscope.plans import relations as rel
 from ranscope.plans import topology as topo
 from ranscope.tables import NetworkTables
 
@@ -184,3 +186,73 @@ def controller_object_volume(spark, folder):
 def filter_supported_technologies(spark, folder):
     t = _tables(spark, folder)
     return snapshot.filter_supported(t.mo_records, t.supported_technologies)
+
+
+# ------------------------------------------------------------------ external cell definitions
+
+def _externals(spark, folder, technology, vendor):
+    return ext.vendor_externals(_current(_tables(spark, folder)), technology, vendor)
+
+
+def gsm_externals_ericsson(spark, folder):
+    return _externals(spark, folder, topo.GSM, topo.ERICSSON)
+
+
+def umts_externals_ericsson(spark, folder):
+    return _externals(spark, folder, topo.UMTS, topo.ERICSSON)
+
+
+def lte_externals_ericsson(spark, folder):
+    return _externals(spark, folder, topo.LTE, topo.ERICSSON)
+
+
+def gsm_externals_huawei(spark, folder):
+    return _externals(spark, folder, topo.GSM, topo.HUAWEI)
+
+
+def umts_externals_huawei(spark, folder):
+    return _externals(spark, folder, topo.UMTS, topo.HUAWEI)
+
+
+def lte_externals_huawei(spark, folder):
+    return _externals(spark, folder, topo.LTE, topo.HUAWEI)
+
+
+def gsm_externals_nokia(spark, folder):
+    return _externals(spark, folder, topo.GSM, topo.NOKIA)
+
+
+def umts_externals_nokia(spark, folder):
+    return _externals(spark, folder, topo.UMTS, topo.NOKIA)
+
+
+def lte_externals_nokia(spark, folder):
+    return _externals(spark, folder, topo.LTE, topo.NOKIA)
+
+
+def externals_zte(spark, folder):
+    return ext.zte_externals(_current(_tables(spark, folder)))
+
+
+# ------------------------------------------------------------------ neighbour relations
+
+def _relations(fn):
+    def job(spark, folder):
+        return fn(_current(_tables(spark, folder)))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+relations_ericsson_2g = _relations(rel.relations_ericsson_2g)
+relations_ericsson_3g3g = _relations(rel.relations_ericsson_3g3g)
+relations_ericsson_3g_external = _relations(rel.relations_ericsson_3g_external)
+relations_huawei_2g2g = _relations(rel.relations_huawei_2g2g)
+relations_huawei_2g_irat = _relations(rel.relations_huawei_2g_irat)
+relations_huawei_3g3g = _relations(rel.relations_huawei_3g3g)
+relations_huawei_3g_irat = _relations(rel.relations_huawei_3g_irat)
+relations_huawei_4g = _relations(rel.relations_huawei_4g)
+relations_zte = _relations(rel.relations_zte)
+relations_nokia_2g = _relations(rel.relations_nokia_2g)
+relations_nokia_3g = _relations(rel.relations_nokia_3g)
+relations_nokia_4g3g = _relations(rel.relations_nokia_4g3g)
