@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from ranscope.functions.classes import normalized_mo
 from ranscope.operators import quality, snapshot
 from ranscope.plans import baseline as bl
+from ranscope.plans import audits as aud
+from ranscope.plans import daily
 from ranscope.plans import externals as ext
+from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
 from ranscope.plans import topology as topo
+from ranscope.plans import trees
+from ranscope.sources import catalog
 from ranscope.tables import NetworkTables
 
 
@@ -256,3 +261,124 @@ relations_zte = _relations(rel.relations_zte)
 relations_nokia_2g = _relations(rel.relations_nokia_2g)
 relations_nokia_3g = _relations(rel.relations_nokia_3g)
 relations_nokia_4g3g = _relations(rel.relations_nokia_4g3g)
+
+
+# ------------------------------------------------------------------ cell parameters
+
+def _params(fn, with_bands=False):
+    def job(spark, folder):
+        t = _tables(spark, folder)
+        rows = _current(t)
+        return fn(rows, t.lte_frequency_bands) if with_bands else fn(rows)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+gsm_params_ericsson = _params(prm.gsm_params_ericsson)
+gsm_params_huawei = _params(prm.gsm_params_huawei)
+gsm_params_zte = _params(prm.gsm_params_zte)
+gsm_params_nokia = _params(prm.gsm_params_nokia)
+umts_params_ericsson = _params(prm.umts_params_ericsson)
+umts_params_huawei = _params(prm.umts_params_huawei)
+umts_params_zte = _params(prm.umts_params_zte)
+umts_params_nokia = _params(prm.umts_params_nokia)
+lte_params_ericsson = _params(prm.lte_params_ericsson)
+lte_params_huawei = _params(prm.lte_params_huawei, with_bands=True)
+lte_params_zte = _params(prm.lte_params_zte)
+lte_params_nokia = _params(prm.lte_params_nokia)
+
+
+# ------------------------------------------------------------------ audits
+
+def _audit(name):
+    def job(spark, folder, as_of=None):
+        t = _tables(spark, folder)
+        as_of = as_of if as_of is not None else daily.current_load_date(t.cm_loads)
+        return daily.aged_audit(_current(t, distinct=True), name, as_of, bands=t.lte_frequency_bands)
+    job.__name__ = name
+    job.__doc__ = f"Findings of the {name.replace('_', ' ')} audit, aged from the current load's date."
+    return job
+
+
+inconsistent_gsm_externals = _audit("inconsistent_gsm_externals")
+inconsistent_umts_externals = _audit("inconsistent_umts_externals")
+inconsistent_lte_externals = _audit("inconsistent_lte_externals")
+missing_one_way_relations = _audit("missing_one_way_relations")
+missing_cosite_relations = _audit("missing_cosite_relations")
+redundant_externals = _audit("redundant_externals")
+
+
+def _level_discrepancies(spark, folder, level, with_config):
+    t = _tables(spark, folder)
+    return aud.discrepancies(_current_distinct(t), t.managed_objects, level,
+                             t.process_config if with_config else None)
+
+
+def cell_discrepancies(spark, folder):
+    return _level_discrepancies(spark, folder, aud.CELL_LEVEL, True)
+
+
+def site_discrepancies(spark, folder):
+    return _level_discrepancies(spark, folder, aud.SITE_LEVEL, False)
+
+
+def node_discrepancies(spark, folder):
+    return _level_discrepancies(spark, folder, aud.NODE_LEVEL, False)
+
+
+def normalized_param_discrepancies(spark, folder):
+    t = _tables(spark, folder)
+    rows = _current(t, distinct=True)
+    long = bl.unpivot_parameters(_current_distinct(t), t.process_config, t.parameter_ignore_list,
+                                 with_technology=True)
+    return aud.normalized_param_discrepancies(prm.cell_params(rows, topo.UMTS), bl.global_baseline(long))
+
+
+# ------------------------------------------------------------------ daily runs and state
+
+def load_registration(spark, folder, as_of=None):
+    return daily.register_load(spark, _tables(spark, folder), as_of)
+
+
+def load_completion(spark, folder, status="SUCCESS", as_of=None):
+    return daily.complete_load(spark, _tables(spark, folder), status, as_of)
+
+
+def reconcile_baseline_findings(spark, folder, as_of=None):
+    return daily.reconcile_baseline_findings(_tables(spark, folder), as_of)
+
+
+def baseline_refresh(spark, folder, as_of=None):
+    return daily.refresh_baseline(spark, _tables(spark, folder), as_of)
+
+
+def baseline_run(spark, folder, as_of=None):
+    return daily.run_baseline(spark, _tables(spark, folder), as_of)
+
+
+def audit_run(spark, folder, as_of=None):
+    return daily.run_audits(spark, _tables(spark, folder), as_of)
+
+
+def cell_registry_merge(spark, folder):
+    return daily.merge_cell_registry(spark, _tables(spark, folder))
+
+
+# ------------------------------------------------------------------ trees and catalogs
+
+def mo_class_tree(spark, folder):
+    return trees.mo_class_tree(spark, _tables(spark, folder).managed_objects)
+
+
+def network_tree(spark, folder):
+    rows = _current(_tables(spark, folder), distinct=True)
+    return trees.network_tree(topo.all_nodes(rows), topo.all_sites(rows), topo.all_cells(rows))
+
+
+def infer_mo_catalog(spark, folder):
+    return catalog.infer_catalog(_tables(spark, folder).mo_records)
+
+
+def wide_gcell_table(spark, folder):
+    return catalog.project_catalog(_current_distinct(_tables(spark, folder)), topo.HUAWEI, "GCELL")
