@@ -311,7 +311,7 @@ redundant_externals = _audit("redundant_externals")
 
 def _level_discrepancies(spark, folder, level, with_config):
     t = _tables(spark, folder)
-    return aud.discrepancies(_current_distinct(t), t.managed_objects, level,
+    return aud.discrepancies(snapshot.with_class(_current_distinct(t)), t.managed_objects, level,
                              t.process_config if with_config else None)
 
 
