@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranscope.functions.classes import normalized_mo
-from ranscope.operators import quality, snapshot
+from ranscope.operators import quality, snapshot, state
 from ranscope.plans import baseline as bl
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
@@ -23,7 +23,8 @@ from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
 from ranscope.plans import topology as topo
 from ranscope.plans import trees
-from ranscope.sources import catalog
+from ranscope.session import new_run_dir
+from ranscope.sources import archives, catalog, formats, inbox, staged_csv, text_dumps, workbooks, xml_dumps
 from ranscope.tables import NetworkTables
 
 
@@ -382,3 +383,92 @@ def infer_mo_catalog(spark, folder):
 
 def wide_gcell_table(spark, folder):
     return catalog.project_catalog(_current_distinct(_tables(spark, folder)), topo.HUAWEI, "GCELL")
+
+
+# ------------------------------------------------------------------ dump intake
+
+def _leaves(t: NetworkTables) -> DataFrame:
+    return inbox.leaves_with_format(t.dump_files)
+
+
+def _staged(spark, job: str, parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """Write a parse result (objects and rejects) once, write its rejects, return its objects."""
+    run = new_run_dir(spark, job)
+    parsed = state.write_version(parsed, spark, job, "parsed", run)
+    rows, rejects = xml_dumps.split_parsed(parsed, columns)
+    state.write_version(rejects, spark, job, "rejected", run)
+    return rows
+
+
+def expand_archives(spark, folder):
+    """Leaf files of the inbox: gzip, tar and zip unpacked recursively by content type."""
+    return archives.expand_archives(_tables(spark, folder).dump_files)
+
+
+def detect_dump_format(spark, folder):
+    """Format of every leaf; leaves of unknown format are written to a rejected list."""
+    t = _tables(spark, folder)
+    run = new_run_dir(spark, "detect_dump_format")
+    detected = state.write_version(_leaves(t).select("source_path", "member_path", "size", "format"),
+                                   spark, "detect_dump_format", "leaves", run)
+    state.write_version(formats.rejected(detected), spark, "detect_dump_format", "rejected", run)
+    return detected.select("source_path", "member_path", "format").dropDuplicates(["source_path", "member_path"])
+
+
+def _xml_job(fmt: str, job: str, columns: list[str]):
+    def run(spark, folder):
+        parsed = xml_dumps.parse_xml(inbox.of_format(_leaves(_tables(spark, folder)), fmt), fmt)
+        return _staged(spark, job, parsed, columns)
+    run.__name__ = job
+    return run
+
+
+ingest_bulkcm_dumps = _xml_job("bulkcm", "ingest_bulkcm_dumps", ["filename", "dump_time", "mo", "params"])
+ingest_gexport_dumps = _xml_job("gexport", "ingest_gexport_dumps", ["filename", "mo", "params"])
+ingest_raml_dumps = _xml_job("raml20", "ingest_raml_dumps", ["filename", "dump_time", "mo", "params"])
+ingest_bulkcm_dumps.__doc__ = "Objects of bulk configuration XML dumps, ancestor ids first; rejects written."
+ingest_gexport_dumps.__doc__ = "Objects of object-export XML dumps with technique and version; rejects written."
+ingest_raml_dumps.__doc__ = "Managed objects of RAML 2.0 dumps with DISTNAME and VERSION; rejects written."
+
+
+def ingest_cnai_exports(spark, folder):
+    """Objects of 2G text exports; objects without a class are written to the rejects."""
+    objs = text_dumps.cnai_objects(inbox.of_format(_leaves(_tables(spark, folder)), "cnaiv2"))
+    parsed = objs.withColumn("error", F.when(F.col("mo").isNull(), F.lit("object without .class")))
+    return _staged(spark, "ingest_cnai_exports", parsed, ["filename", "mo", "params"])
+
+
+def ingest_mml_scripts(spark, folder):
+    """Objects of command-script dumps, each carrying its file's SYSOBJECTID first."""
+    return text_dumps.ingest_mml(inbox.of_format(_leaves(_tables(spark, folder)), "mml"))
+
+
+def _workbook_job(spark, folder, job, leaves_of, read):
+    rows = workbooks.sheet_rows(leaves_of(_leaves(_tables(spark, folder))))
+    run = new_run_dir(spark, job)
+    rows = state.write_version(rows, spark, job, "sheet_rows", run)
+    objects, rejects = read(rows)
+    state.write_version(rejects, spark, job, "rejected", run)
+    return objects
+
+
+def ingest_vendor_workbooks(spark, folder):
+    """Objects of vendor configuration workbooks: a sheet per class, rows 1 to 4 skipped."""
+    return _workbook_job(spark, folder, "ingest_vendor_workbooks", inbox.vendor_workbook_leaves,
+                         workbooks.ingest_vendor_workbooks)
+
+
+def ingest_planning_workbooks(spark, folder):
+    """Objects of radio planning workbooks with the cover sheet's NE_VERSION first."""
+    return _workbook_job(spark, folder, "ingest_planning_workbooks", lambda l: inbox.of_format(l, "rnp"),
+                         workbooks.ingest_planning_workbooks)
+
+
+def load_staged_csv(spark, folder):
+    """Fields of headed per-class CSV files; malformed lines are written to a reject table."""
+    leaves = inbox.of_format(_leaves(_tables(spark, folder)), "csv")
+    run = new_run_dir(spark, "load_staged_csv")
+    lines = state.write_version(staged_csv.csv_lines(leaves), spark, "load_staged_csv", "lines", run)
+    values, rejects = staged_csv.split_lines(lines)
+    state.write_version(rejects, spark, "load_staged_csv", "rejected", run)
+    return values
