@@ -18,6 +18,7 @@ from ranscope.operators import quality, snapshot, state
 from ranscope.plans import baseline as bl
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
+from ranscope.plans import load as daily_load
 from ranscope.plans import externals as ext
 from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
@@ -25,6 +26,7 @@ from ranscope.plans import topology as topo
 from ranscope.plans import trees
 from ranscope.session import new_run_dir
 from ranscope.sources import archives, catalog, formats, inbox, staged_csv, text_dumps, workbooks, xml_dumps
+from ranscope.streaming import inbox as inbox_stream
 from ranscope.tables import NetworkTables
 
 
@@ -472,3 +474,25 @@ def load_staged_csv(spark, folder):
     values, rejects = staged_csv.split_lines(lines)
     state.write_version(rejects, spark, "load_staged_csv", "rejected", run)
     return values
+
+
+def inbox_stream_format_counts(spark, folder):
+    """Files and bytes per detected format, from a Structured Streaming read of the inbox."""
+    return inbox_stream.run_format_counts(spark, f"{folder.rstrip('/')}/dump_files.parquet")
+
+
+# ------------------------------------------------------------------ consolidation and the daily load
+
+def consolidate_vendor_formats(spark, folder):
+    """Current staged objects of every format merged into one table partitioned by vendor and class."""
+    t = _tables(spark, folder)
+    merged = daily_load.consolidate(snapshot.current_rows(t.mo_records, t.cm_loads, distinct=False))
+    return state.write_partitioned(merged, spark, "consolidate_vendor_formats", "mo_records", ["vendor", "cls"])
+
+
+def daily_configuration_load(spark, folder, as_of=None):
+    """Daily load from the inbox to topology, parameters, relations and externals; (table, rows) written."""
+    t = _tables(spark, folder)
+    as_of = as_of if as_of is not None else daily.registry_time(t.cm_loads)
+    return daily_load.daily_load(spark, t.dump_files, t.mo_records, t.cm_loads, t.supported_technologies,
+                                 t.lte_frequency_bands, as_of)

@@ -25,6 +25,15 @@ def write_version(df: DataFrame, spark: SparkSession, job: str, table: str,
     return spark.read.parquet(path)
 
 
+def write_partitioned(df: DataFrame, spark: SparkSession, job: str, table: str, columns: list[str],
+                      run_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` partitioned by ``columns``; return the written table."""
+    base = run_dir or new_run_dir(spark, job)
+    path = f"{base}/{table}"
+    df.write.mode("errorifexists").partitionBy(*columns).parquet(path)
+    return spark.read.parquet(path)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 

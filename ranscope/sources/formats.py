@@ -32,9 +32,8 @@ def head_lines(content: Column, n: int = MAX_HEAD_LINES) -> Column:
     return F.split(F.decode(content, "UTF-8"), "\n", n + 1)
 
 
-def format_of(content: Column, name: Column) -> Column:
-    """Dump format of a leaf from its bytes and its name; 'unknown' when nothing matches."""
-    head = head_lines(content)
+def format_of(head: Column, name: Column) -> Column:
+    """Dump format of a leaf from its first lines (:func:`head_lines`) and its name; 'unknown' when nothing matches."""
     expr = F.lit(UNKNOWN)
     for fmt, kind, needles, lines in reversed(SIGNATURES):
         if kind == "name":
@@ -52,7 +51,8 @@ def format_of(content: Column, name: Column) -> Column:
 
 def with_format(leaves: DataFrame) -> DataFrame:
     """Adds ``format`` to leaf rows (member_path, content)."""
-    return leaves.withColumn("format", format_of(F.col("content"), F.col("member_path")))
+    return (leaves.withColumn("_head", head_lines(F.col("content")))
+            .withColumn("format", format_of(F.col("_head"), F.col("member_path"))).drop("_head"))
 
 
 def detect_format(leaves: DataFrame) -> DataFrame:
