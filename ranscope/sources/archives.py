@@ -33,6 +33,9 @@ ZIP_MAGIC = b"PK\x03\x04"
 TAR_MAGIC = b"ustar"
 TAR_MAGIC_OFFSET = 257
 
+# Member that marks a zip as an office workbook: a document, not an archive.
+WORKBOOK_PART = "xl/workbook.xml"
+
 # Archives nested deeper than this are kept as leaves (guards against
 # self-including archives).
 MAX_DEPTH = 16
@@ -61,6 +64,15 @@ def _member_path(container: str, member: str) -> str:
     return f"{folder}/{flat}" if folder else flat
 
 
+def is_workbook(data: bytes) -> bool:
+    """Whether zip bytes hold an office workbook (kept whole, read by the workbook readers)."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            return WORKBOOK_PART in z.namelist()
+    except zipfile.BadZipFile:
+        return False
+
+
 def _members(kind: str, data: bytes):
     if kind == "zip":
         with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -79,9 +91,10 @@ def leaves(path: str, data: bytes, depth: int = 0):
 
     A file that claims an archive type but does not decode is kept as a leaf,
     so that format detection rejects it instead of the whole batch failing.
+    A zip that is an office workbook is a leaf too.
     """
     kind = archive_kind(data) if depth < MAX_DEPTH else None
-    if kind is None:
+    if kind is None or (kind == "zip" and is_workbook(data)):
         yield path, data
         return
     try:

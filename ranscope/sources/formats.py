@@ -27,9 +27,14 @@ SIGNATURES = [
 MAX_HEAD_LINES = max(n for _, _, _, n in SIGNATURES)
 
 
+def utf8_text(content: Column) -> Column:
+    """Text of file bytes read as UTF-8; invalid byte sequences become U+FFFD instead of failing."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
 def head_lines(content: Column, n: int = MAX_HEAD_LINES) -> Column:
     """The first ``n`` lines of the UTF-8 text (the rest of the file stays one unsplit tail)."""
-    return F.split(F.decode(content, "UTF-8"), "\n", n + 1)
+    return F.split(utf8_text(content), "\n", n + 1)
 
 
 def format_of(head: Column, name: Column) -> Column:

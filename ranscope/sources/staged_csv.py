@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranscope.sources.formats import utf8_text
+
 # One RFC 4180 field: quoted (doubled quotes inside) or bare (no quote, no comma).
 FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A whole well-formed line, and the fields of one.
@@ -30,7 +32,7 @@ def _fields(line: Column) -> Column:
 
 def csv_lines(leaves: DataFrame) -> DataFrame:
     """(path, line_no, line, header fields, well_formed, fields) of every data line of the CSV leaves."""
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\r\n", "\n")
+    text = F.regexp_replace(utf8_text(F.col("content")), "\r\n", "\n")
     files = (leaves.select(F.col("member_path").alias("path"), text.alias("text"))
              .select("path", F.split(F.when(F.col("text").endswith("\n"),
                                             F.col("text").substr(F.lit(1), F.length("text") - 1))

@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranscope.sources.formats import utf8_text
+
 PARAMS_TYPE = "array<struct<name:string,value:string>>"
 
 
 def _text(content: Column) -> Column:
-    return F.decode(content, "UTF-8")
+    return utf8_text(content)
 
 
 def _entry(name: Column, value: Column) -> Column:
