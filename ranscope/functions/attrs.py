@@ -20,19 +20,31 @@ def clean_value(value: Column) -> Column:
     return F.when(v.isin("", NO_VALUE), F.lit(None).cast("string")).otherwise(v)
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal of ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _raw_attr_sql(name: str, params: str) -> str:
+    return f"try_element_at(filter(`{params}`, p -> p.name = {_sql_text(name)}), 1).value"
+
+
+# Attribute lookups are written as one SQL expression each: a job reads
+# hundreds of attributes, and one parsed expression is one call into the JVM
+# where the same expression built from Column objects is about a hundred.
+
 def raw_attr(name: str, params: str = "params") -> Column:
     """Value of the first entry named exactly ``name``, untouched (NULL if absent)."""
-    hits = F.filter(F.col(params), lambda p: p["name"] == F.lit(name))
-    return F.try_element_at(hits, F.lit(1))["value"]
+    return F.expr(_raw_attr_sql(name, params))
 
 
 def attr(name: str, params: str = "params") -> Column:
-    """Cleaned value of the first entry named ``name``."""
-    return clean_value(raw_attr(name, params))
+    """Cleaned value of the first entry named ``name``: trimmed, with '' and the no-value sentinel as NULL."""
+    return F.expr(f"nullif(nullif(trim({_raw_attr_sql(name, params)}), ''), {_sql_text(NO_VALUE)})")
 
 
 def has_attr(name: str, params: str = "params") -> Column:
-    return F.exists(F.col(params), lambda p: p["name"] == F.lit(name))
+    return F.expr(f"exists(`{params}`, p -> p.name = {_sql_text(name)})")
 
 
 def first_entries(params: Column) -> Column:

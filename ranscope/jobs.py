@@ -19,6 +19,7 @@ from ranscope.plans import baseline as bl
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
 from ranscope.plans import load as daily_load
+from ranscope.plans.model import NetworkModel, vendor_rows
 from ranscope.plans import externals as ext
 from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
@@ -198,8 +199,13 @@ def filter_supported_technologies(spark, folder):
 
 # ------------------------------------------------------------------ external cell definitions
 
+def _model(spark, folder) -> NetworkModel:
+    return NetworkModel(spark, _tables(spark, folder))
+
+
 def _externals(spark, folder, technology, vendor):
-    return ext.vendor_externals(_current(_tables(spark, folder)), technology, vendor)
+    m = _model(spark, folder)
+    return ext.vendor_externals(vendor_rows(m, vendor), technology, vendor, m.cells)
 
 
 def gsm_externals_ericsson(spark, folder):
@@ -239,20 +245,26 @@ def lte_externals_nokia(spark, folder):
 
 
 def externals_zte(spark, folder):
-    return ext.zte_externals(_current(_tables(spark, folder)))
+    m = _model(spark, folder)
+    return ext.zte_externals(vendor_rows(m, topo.ZTE), m.cells)
 
 
 # ------------------------------------------------------------------ neighbour relations
 
 def _relations(fn):
     def job(spark, folder):
-        return fn(_current(_tables(spark, folder)))
+        return fn(_model(spark, folder).snapshot)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-relations_ericsson_2g = _relations(rel.relations_ericsson_2g)
+def relations_ericsson_2g(spark, folder):
+    """NREL (to 2G) and UTRAN_NREL (to 3G) relations of 2G cells, unknown targets kept."""
+    m = _model(spark, folder)
+    return rel.relations_ericsson_2g(vendor_rows(m, topo.ERICSSON), m.cells)
+
+
 relations_ericsson_3g3g = _relations(rel.relations_ericsson_3g3g)
 relations_ericsson_3g_external = _relations(rel.relations_ericsson_3g_external)
 relations_huawei_2g2g = _relations(rel.relations_huawei_2g2g)
@@ -271,8 +283,8 @@ relations_nokia_4g3g = _relations(rel.relations_nokia_4g3g)
 def _params(fn, with_bands=False):
     def job(spark, folder):
         t = _tables(spark, folder)
-        rows = _current(t)
-        return fn(rows, t.lte_frequency_bands) if with_bands else fn(rows)
+        m = NetworkModel(spark, t)
+        return fn(m.snapshot, t.lte_frequency_bands, m.cells) if with_bands else fn(m.snapshot, m.cells)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -298,7 +310,7 @@ def _audit(name):
     def job(spark, folder, as_of=None):
         t = _tables(spark, folder)
         as_of = as_of if as_of is not None else daily.current_load_date(t.cm_loads)
-        return daily.aged_audit(_current(t, distinct=True), name, as_of, bands=t.lte_frequency_bands)
+        return daily.aged_audit(NetworkModel(spark, t), name, as_of)
     job.__name__ = name
     job.__doc__ = f"Findings of the {name.replace('_', ' ')} audit, aged from the current load's date."
     return job
@@ -314,8 +326,9 @@ redundant_externals = _audit("redundant_externals")
 
 def _level_discrepancies(spark, folder, level, with_config):
     t = _tables(spark, folder)
-    return aud.discrepancies(snapshot.with_class(_current_distinct(t)), t.managed_objects, level,
-                             t.process_config if with_config else None)
+    m = NetworkModel(spark, t)
+    return aud.discrepancies(m.snapshot, t.managed_objects, level, t.process_config if with_config else None,
+                             cells=m.cells)
 
 
 def cell_discrepancies(spark, folder):
@@ -332,10 +345,9 @@ def node_discrepancies(spark, folder):
 
 def normalized_param_discrepancies(spark, folder):
     t = _tables(spark, folder)
-    rows = _current(t, distinct=True)
     long = bl.unpivot_parameters(_current_distinct(t), t.process_config, t.parameter_ignore_list,
                                  with_technology=True)
-    return aud.normalized_param_discrepancies(prm.cell_params(rows, topo.UMTS), bl.global_baseline(long))
+    return aud.normalized_param_discrepancies(NetworkModel(spark, t).params(topo.UMTS), bl.global_baseline(long))
 
 
 # ------------------------------------------------------------------ daily runs and state
@@ -375,8 +387,8 @@ def mo_class_tree(spark, folder):
 
 
 def network_tree(spark, folder):
-    rows = _current(_tables(spark, folder), distinct=True)
-    return trees.network_tree(topo.all_nodes(rows), topo.all_sites(rows), topo.all_cells(rows))
+    m = _model(spark, folder)
+    return trees.network_tree(topo.all_nodes(m.snapshot), topo.all_sites(m.snapshot), m.cells)
 
 
 def infer_mo_catalog(spark, folder):

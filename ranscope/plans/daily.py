@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ranscope.operators import loads as load_ops
 from ranscope.operators import snapshot, state
 from ranscope.plans import audits
+from ranscope.plans.model import NetworkModel
 from ranscope.plans import baseline as bl
 from ranscope.plans import externals as ext
 from ranscope.plans import params as prm
@@ -104,35 +105,32 @@ AUDITS = ("inconsistent_gsm_externals", "inconsistent_umts_externals", "inconsis
           "missing_one_way_relations", "missing_cosite_relations", "redundant_externals")
 
 
-def audit_findings(rows: DataFrame, bands: DataFrame | None = None) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every audit of one snapshot: name -> (findings, key columns)."""
-    return {name: audit_findings_one(rows, name, bands) for name in AUDITS}
+def audit_findings(model: NetworkModel) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every audit of one network model: name -> (findings, key columns)."""
+    return {name: audit_findings_one(model, name) for name in AUDITS}
 
 
-def aged_audit(rows: DataFrame, name: str, as_of, previous: DataFrame | None = None,
-               bands: DataFrame | None = None) -> DataFrame:
+def aged_audit(model: NetworkModel, name: str, as_of, previous: DataFrame | None = None) -> DataFrame:
     """One audit's findings aged against its previous findings (none on a first run)."""
-    found, key = audit_findings_one(rows, name, bands)
+    found, key = audit_findings_one(model, name)
     return state.reconcile_findings(found, previous, key, as_of)
 
 
-def audit_findings_one(rows: DataFrame, name: str, bands: DataFrame | None = None):
-    cells = topo.all_cells(rows)
+def audit_findings_one(model: NetworkModel, name: str):
+    """Findings of one audit, from the model's written cells, relations, externals and parameters."""
     for tech in (GSM, UMTS, LTE):
         if name == f"inconsistent_{tech.lower()}_externals":
-            defs = ext.external_definitions(rows, tech, cells=cells)
-            found = audits.inconsistent_externals(defs, prm.cell_params(rows, tech, bands), tech)
+            found = audits.inconsistent_externals(model.externals(tech), model.params(tech), tech)
             return found, EXTERNAL_KEY + [c for c in found.columns if c not in EXTERNAL_KEY]
     if name == "redundant_externals":
-        defs = topo.union_all([ext.external_definitions(rows, tech, cells=cells)
-                               .select("vendor", "technology", "owner_node", "name", "matched_cell")
+        defs = topo.union_all([model.externals(tech).select("vendor", "technology", "owner_node", "name",
+                                                            "matched_cell")
                                for tech in (GSM, UMTS, LTE)])
         return audits.redundant_externals(defs), REDUNDANT_KEY
-    relations = rel.all_relations(rows)
     if name == "missing_one_way_relations":
-        return audits.missing_one_way_relations(relations), ONE_WAY_KEY
+        return audits.missing_one_way_relations(model.relations), ONE_WAY_KEY
     if name == "missing_cosite_relations":
-        return audits.missing_cosite_relations(cells, relations), COSITE_KEY
+        return audits.missing_cosite_relations(model.cells, model.relations), COSITE_KEY
     raise ValueError(f"unknown audit {name!r}")
 
 
@@ -143,11 +141,9 @@ def run_audits(spark: SparkSession, t: NetworkTables, as_of=None, history: dict
     written tables.
     """
     as_of = as_of if as_of is not None else current_load_date(t.cm_loads)
-    rows = snapshot.with_class(snapshot.current_rows(t.mo_records, t.cm_loads, distinct=True))
-    rows = state.write_version(rows, spark, "audit_run", "snapshot")
     run = new_run_dir(spark, "audit_run")
     summaries = []
-    for name, (found, key) in audit_findings(rows, t.lte_frequency_bands).items():
+    for name, (found, key) in audit_findings(NetworkModel(spark, t)).items():
         prev = (history or {}).get(name)
         aged = state.write_version(state.reconcile_findings(found, prev, key, as_of), spark, "audit_run", name, run)
         summaries.append(aged.agg(F.count(F.lit(1)).alias("findings"), F.max("age").alias("oldest_age"))
@@ -168,6 +164,6 @@ def merge_cell_registry(spark: SparkSession, t: NetworkTables, existing: DataFra
     if existing is None:
         prev_rows = snapshot.with_class(snapshot.rows_of_loads(t.mo_records, snapshot.latest_successful_load(t.cm_loads)))
         existing = state.insert_new(None, topo.all_cells(prev_rows), REGISTRY_KEY, "cell_pk")
-    current = topo.all_cells(snapshot.with_class(_current_distinct(t)))
+    current = NetworkModel(spark, t).cells
     merged = state.insert_new(existing, current, REGISTRY_KEY, "cell_pk")
     return state.write_version(merged, spark, "cell_registry_merge", "cells")

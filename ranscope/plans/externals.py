@@ -212,15 +212,15 @@ def external_definitions(rows: DataFrame, technology: str, vendors=None, cells:
 VENDOR_REPORT_CLASSES = {(HUAWEI, GSM): ("GEXT2GCELL",)}
 
 
-def vendor_externals(rows: DataFrame, technology: str, vendor: str) -> DataFrame:
+def vendor_externals(rows: DataFrame, technology: str, vendor: str, cells: DataFrame | None = None) -> DataFrame:
     """Definitions of one vendor and target technology, in the per-technology layout."""
     classes = VENDOR_REPORT_CLASSES.get((vendor, technology))
-    return external_definitions(rows, technology, [vendor], classes=classes).select(*columns(technology))
+    return external_definitions(rows, technology, [vendor], cells, classes=classes).select(*columns(technology))
 
 
-def zte_externals(rows: DataFrame) -> DataFrame:
+def zte_externals(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """ZTE definitions of every target technology, one row per (technology, owner_node, name)."""
-    cells = topo.all_cells(rows)
+    cells = topo.all_cells(rows) if cells is None else cells
     out = []
     for tech in (GSM, UMTS, LTE):
         d = external_definitions(rows, tech, [ZTE], cells)

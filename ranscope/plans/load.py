@@ -44,14 +44,17 @@ def consolidate(rows: DataFrame) -> DataFrame:
     return snapshot.with_class(rows.dropDuplicates())
 
 
-def network_tables(rows: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
-    """Every topology table of one consolidated snapshot, by table name."""
-    cells = topo.all_cells(rows)
-    tables = {"nodes": topo.all_nodes(rows), "sites": topo.all_sites(rows), "cells": cells,
-              "relations": rel.all_relations(rows)}
+def network_tables(rows: DataFrame, cells: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:
+    """The topology tables of one consolidated snapshot besides its cells, by table name.
+
+    ``cells`` is the snapshot's written cells table: relations and external
+    definitions resolve their ends against it instead of rebuilding it.
+    """
+    tables = {"nodes": topo.all_nodes(rows), "sites": topo.all_sites(rows),
+              "relations": rel.all_relations(rows, cells)}
     for tech in (GSM, UMTS, LTE):
         name = tech.lower()
-        tables[f"{name}_cells_data"] = prm.cell_params(rows, tech, bands)
+        tables[f"{name}_cells_data"] = prm.cell_params(rows, tech, bands, cells)
         tables[f"{name}_external_cells"] = ext.external_definitions(rows, tech, cells=cells)
     return tables
 
@@ -87,7 +90,8 @@ def daily_load(spark: SparkSession, files: DataFrame, records: DataFrame, loads:
     staged = snapshot.filter_supported(staged, supported).drop("technology")
     consolidated = keep("mo_records", consolidate(staged), "vendor", "cls")
 
-    for name, df in network_tables(consolidated, bands).items():
+    cells = keep("cells", topo.all_cells(consolidated))
+    for name, df in network_tables(consolidated, cells, bands).items():
         keep(name, df)
 
     previous = snapshot.with_class(snapshot.rows_of_loads(records, snapshot.latest_successful_load(loads)))

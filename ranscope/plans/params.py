@@ -73,11 +73,19 @@ def _finish(df: DataFrame, vendor: str, technology: str, values: dict) -> DataFr
             .select(*columns(technology)))
 
 
-def _cells(rows: DataFrame, vendor: str, technology: str) -> DataFrame:
-    """Topology of one vendor and technology: (cell, site, node)."""
-    fn = {ERICSSON: topo.cells_ericsson, HUAWEI: topo.cells_huawei, ZTE: topo.cells_zte,
-          NOKIA: topo.cells_nokia}[vendor]
-    return (fn(rows).where(F.col("technology") == technology)
+def _cells(rows: DataFrame, vendor: str, technology: str, cells: DataFrame | None = None) -> DataFrame:
+    """Topology of one vendor and technology: (cell, site, node).
+
+    ``cells`` is the topology's cells table when it is already built;
+    otherwise the vendor's cells are extracted from ``rows``.
+    """
+    if cells is None:
+        fn = {ERICSSON: topo.cells_ericsson, HUAWEI: topo.cells_huawei, ZTE: topo.cells_zte,
+              NOKIA: topo.cells_nokia}[vendor]
+        cells = fn(rows)
+    else:
+        cells = cells.where(F.col("vendor") == vendor)
+    return (cells.where(F.col("technology") == technology)
             .groupBy("cell").agg(F.min("site").alias("site"), F.min("node").alias("node")))
 
 
@@ -88,9 +96,9 @@ def _sentinel_zero(value: Column) -> Column:
 
 # ---------------------------------------------------------------- 2G
 
-def gsm_params_ericsson(rows: DataFrame) -> DataFrame:
+def gsm_params_ericsson(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, ERICSSON, "INTERNAL_CELL", keep=["load_id", "params"], cell="CELL_NAME")
-    c = c.join(_cells(rows, ERICSSON, GSM), "cell", "left")
+    c = c.join(_cells(rows, ERICSSON, GSM, cells), "cell", "left")
     v = {"ci": attr("CI"), "bcc": attr("BCC"), "ncc": attr("NCC"), "bsic": bsic(attr("NCC"), attr("BCC")),
          "bcch": attr("BCCHNO"), "lac": attr("LAC"), "mcc": attr("MCC"), "mnc": attr("MNC"),
          "cgi": cgi(attr("MCC"), attr("MNC"), attr("LAC"), attr("CI")),
@@ -100,7 +108,7 @@ def gsm_params_ericsson(rows: DataFrame) -> DataFrame:
     return _finish(c, ERICSSON, GSM, v)
 
 
-def gsm_params_huawei(rows: DataFrame) -> DataFrame:
+def gsm_params_huawei(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     gcell = topo.objects(rows, HUAWEI, "GCELL", keep=FILE_KEY + ["params"], cell_id="CELLID", cell="CELLNAME")
     trx = (topo.objects(rows, HUAWEI, "GTRX", cell_id="CELLID", freq="FREQ", main="ISMAINBCCH")
            .where(F.upper("main") == "YES")
@@ -109,7 +117,7 @@ def gsm_params_huawei(rows: DataFrame) -> DataFrame:
                         azimuth="ANTAANGLE", height="ALTITUDE")
            .groupBy(*FILE_KEY, "cell_id").agg(*[F.min(c).alias(c) for c in ("lat", "lon", "azimuth", "height")]))
     c = (gcell.join(trx, FILE_KEY + ["cell_id"], "left").join(lcs, FILE_KEY + ["cell_id"], "left")
-         .join(_cells(rows, HUAWEI, GSM), "cell", "left"))
+         .join(_cells(rows, HUAWEI, GSM, cells), "cell", "left"))
     v = {"ci": attr("CI"), "bcc": attr("BCC"), "ncc": attr("NCC"), "bsic": bsic(attr("NCC"), attr("BCC")),
          "bcch": F.col("bcch"), "lac": attr("LAC"), "mcc": attr("MCC"), "mnc": attr("MNC"),
          "cgi": cgi(attr("MCC"), attr("MNC"), attr("LAC"), attr("CI")),
@@ -120,9 +128,9 @@ def gsm_params_huawei(rows: DataFrame) -> DataFrame:
     return _finish(c, HUAWEI, GSM, v)
 
 
-def gsm_params_zte(rows: DataFrame) -> DataFrame:
+def gsm_params_zte(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, ZTE, "GsmCell", keep=["load_id", "params"], cell="userLabel")
-    c = c.join(_cells(rows, ZTE, GSM), "cell", "left")
+    c = c.join(_cells(rows, ZTE, GSM, cells), "cell", "left")
     v = {"ci": attr("cellIdentity"), "bcc": attr("bcc"), "ncc": attr("ncc"), "bsic": bsic(attr("ncc"), attr("bcc")),
          "bcch": attr("bcchFrequency"), "lac": attr("lac"), "mcc": attr("mcc"), "mnc": attr("mnc"),
          "cgi": cgi(attr("mcc"), attr("mnc"), attr("lac"), attr("cellIdentity")),
@@ -131,7 +139,7 @@ def gsm_params_zte(rows: DataFrame) -> DataFrame:
     return _finish(c, ZTE, GSM, v)
 
 
-def gsm_params_nokia(rows: DataFrame) -> DataFrame:
+def gsm_params_nokia(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     bts = topo.objects(rows, NOKIA, "BTS", keep=["load_id", "params"], dn="DISTNAME", name="name", cid="cellId")
     bts = bts.withColumn("cell", qualified_name(F.col("name"), F.col("cid")))
     trx = (topo.objects(rows, NOKIA, "TRX", keep=["load_id"], trx_dn="DISTNAME", freq="initialFrequency",
@@ -139,7 +147,7 @@ def gsm_params_nokia(rows: DataFrame) -> DataFrame:
            .where(F.col("mark") == NOKIA_PREFERRED_TRX)
            .groupBy("load_id", dn_parent(F.col("trx_dn")).alias("dn"))
            .agg(F.min(F.col("freq").try_cast("int")).alias("bcch")))
-    c = bts.join(trx, ["load_id", "dn"], "left").join(_cells(rows, NOKIA, GSM), "cell", "left")
+    c = bts.join(trx, ["load_id", "dn"], "left").join(_cells(rows, NOKIA, GSM, cells), "cell", "left")
     lac, ncc, bcc = attr("locationAreaIdLAC"), attr("bsIdentityCodeNCC"), attr("bsIdentityCodeBCC")
     v = {"ci": attr("cellId"), "bcc": bcc, "ncc": ncc, "bsic": bsic(ncc, bcc), "bcch": F.col("bcch"), "lac": lac,
          "mcc": attr("locationAreaIdMCC"), "mnc": attr("locationAreaIdMNC"),
@@ -150,13 +158,13 @@ def gsm_params_nokia(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- 3G
 
-def umts_params_ericsson(rows: DataFrame) -> DataFrame:
+def umts_params_ericsson(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, ERICSSON, "UtranCell", keep=["load_id", "params"], cell="UtranCell_id",
                      s2="SubNetwork_2_id", rnc="MeContext_id")
     rnc = (topo.objects(rows, ERICSSON, "RncFunction", keep=["load_id"], s2="SubNetwork_2_id", rnc="MeContext_id",
                         mcc="mcc", mnc="mnc")
            .groupBy("load_id", "s2", "rnc").agg(F.min("mcc").alias("mcc"), F.min("mnc").alias("mnc")))
-    c = c.join(rnc, ["load_id", "s2", "rnc"], "left").join(_cells(rows, ERICSSON, UMTS), "cell", "left")
+    c = c.join(rnc, ["load_id", "s2", "rnc"], "left").join(_cells(rows, ERICSSON, UMTS, cells), "cell", "left")
     v = {"cell_id": attr("cId"), "ci": attr("cId"), "lac": attr("lac"), "rac": attr("rac"), "sac": attr("sac"),
          "mcc": F.col("mcc"), "mnc": F.col("mnc"), "scrambling_code": attr("primaryScramblingCode"),
          "uarfcn_dl": attr("uarfcnDl"), "uarfcn_ul": attr("uarfcnUl"),
@@ -166,11 +174,11 @@ def umts_params_ericsson(rows: DataFrame) -> DataFrame:
     return _finish(c, ERICSSON, UMTS, v)
 
 
-def umts_params_huawei(rows: DataFrame) -> DataFrame:
+def umts_params_huawei(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, HUAWEI, "UCELL", keep=FILE_KEY + ["params"], cell_id="CELLID", cell="CELLNAME")
     pcpich = (topo.objects(rows, HUAWEI, "UPCPICH", cell_id="CELLID", cpich="PCPICHPOWER")
               .groupBy(*FILE_KEY, "cell_id").agg(F.min(F.col("cpich").try_cast("double")).alias("cpich")))
-    c = c.join(pcpich, FILE_KEY + ["cell_id"], "left").join(_cells(rows, HUAWEI, UMTS), "cell", "left")
+    c = c.join(pcpich, FILE_KEY + ["cell_id"], "left").join(_cells(rows, HUAWEI, UMTS, cells), "cell", "left")
     v = {"cell_id": attr("CELLID"), "ci": attr("CELLID"), "localcellid": attr("LOCELL"), "lac": attr("LAC"),
          "rac": attr("RAC"), "sac": attr("SAC"), "scrambling_code": attr("PSCRAMBCODE"),
          "uarfcn_dl": attr("UARFCNDOWNLINK"), "uarfcn_ul": attr("UARFCNUPLINK"), "cpich_power": F.col("cpich"),
@@ -178,9 +186,9 @@ def umts_params_huawei(rows: DataFrame) -> DataFrame:
     return _finish(c, HUAWEI, UMTS, v)
 
 
-def umts_params_zte(rows: DataFrame) -> DataFrame:
+def umts_params_zte(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, ZTE, "UtranCellFDD", keep=["load_id", "params"], cell="userLabel")
-    c = c.join(_cells(rows, ZTE, UMTS), "cell", "left")
+    c = c.join(_cells(rows, ZTE, UMTS, cells), "cell", "left")
     v = {"cell_id": attr("cId"), "ci": attr("cId"), "lac": attr("lac"), "rac": attr("rac"), "sac": attr("sac"),
          "mcc": attr("mcc"), "mnc": attr("mnc"), "scrambling_code": attr("primaryScramblingCode"),
          "uarfcn_dl": attr("uarfcnDl"), "uarfcn_ul": attr("uarfcnUl"),
@@ -189,9 +197,10 @@ def umts_params_zte(rows: DataFrame) -> DataFrame:
     return _finish(c, ZTE, UMTS, v)
 
 
-def umts_params_nokia(rows: DataFrame) -> DataFrame:
+def umts_params_nokia(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, NOKIA, "WCEL", keep=["load_id", "params"], name="name", cid="CId")
-    c = c.withColumn("cell", qualified_name(F.col("name"), F.col("cid"))).join(_cells(rows, NOKIA, UMTS), "cell", "left")
+    c = (c.withColumn("cell", qualified_name(F.col("name"), F.col("cid")))
+         .join(_cells(rows, NOKIA, UMTS, cells), "cell", "left"))
     v = {"cell_id": attr("CId"), "ci": attr("CId"), "lac": attr("LAC"), "rac": attr("RAC"), "sac": attr("SAC"),
          "mcc": attr("WCELMCC"), "mnc": attr("WCELMNC"), "scrambling_code": attr("PriScrCode"),
          "uarfcn_dl": attr("UARFCN"), "cpich_power": attr("PtxPrimaryCPICH"),
@@ -201,10 +210,10 @@ def umts_params_nokia(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- 4G
 
-def lte_params_ericsson(rows: DataFrame) -> DataFrame:
+def lte_params_ericsson(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, ERICSSON, "EUtranCellFDD", keep=["load_id", "params"], label="userLabel",
                      cid="EUtranCellFDD_id")
-    c = c.withColumn("cell", F.coalesce("label", "cid")).join(_cells(rows, ERICSSON, LTE), "cell", "left")
+    c = c.withColumn("cell", F.coalesce("label", "cid")).join(_cells(rows, ERICSSON, LTE, cells), "cell", "left")
     v = {"ci": attr("cellId"), "dl_earfcn": attr("earfcndl"), "ul_earfcn": attr("earfcnul"), "tac": attr("tac"),
          "pci": pci(attr("physicalLayerSubCellId"), attr("physicalLayerCellIdGroup")),
          "latitude": scaled_latitude(attr("latitude")), "longitude": scaled_longitude(attr("longitude")),
@@ -212,7 +221,7 @@ def lte_params_ericsson(rows: DataFrame) -> DataFrame:
     return _finish(c, ERICSSON, LTE, v)
 
 
-def lte_params_huawei(rows: DataFrame, bands: DataFrame) -> DataFrame:
+def lte_params_huawei(rows: DataFrame, bands: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """CELL with the file's TAC and eNodeB id; the uplink EARFCN follows the band plan."""
     c = topo.objects(rows, HUAWEI, "CELL", keep=FILE_KEY + ["params"], cell="CELLNAME", band="FREQBAND",
                      dl="DLEARFCN")
@@ -224,7 +233,7 @@ def lte_params_huawei(rows: DataFrame, bands: DataFrame) -> DataFrame:
                                     "ul_earfcn_low"))
     c = (c.withColumn("band_no", F.col("band").try_cast("int")).withColumn("dl_no", F.col("dl").try_cast("int"))
          .join(tac, FILE_KEY, "left").join(enb, FILE_KEY, "left").join(plan, "band_no", "left")
-         .join(_cells(rows, HUAWEI, LTE), "cell", "left"))
+         .join(_cells(rows, HUAWEI, LTE, cells), "cell", "left"))
     in_band = (F.col("dl_no") >= F.col("dl_earfcn_low")) & (F.col("dl_no") <= F.col("dl_earfcn_high"))
     ul = F.when(in_band, F.col("ul_earfcn_low") + F.col("dl_no") - F.col("dl_earfcn_low"))
     v = {"ci": attr("CELLID"), "dl_earfcn": F.col("dl_no"), "ul_earfcn": ul, "mcc": F.col("mcc"),
@@ -235,32 +244,36 @@ def lte_params_huawei(rows: DataFrame, bands: DataFrame) -> DataFrame:
     return _finish(c, HUAWEI, LTE, v)
 
 
-def lte_params_zte(rows: DataFrame) -> DataFrame:
+def lte_params_zte(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, ZTE, "EUtranCellFDD", keep=["load_id", "params"], cell="userLabel")
-    c = c.join(_cells(rows, ZTE, LTE), "cell", "left")
+    c = c.join(_cells(rows, ZTE, LTE, cells), "cell", "left")
     v = {"ci": attr("cellLocalId"), "dl_earfcn": attr("earfcnDl"), "ul_earfcn": attr("earfcnUl"), "tac": attr("tac"),
          "pci": attr("pci"), "cell_range": attr("cellRadius"),
          "latitude": attr("latitude"), "longitude": attr("longitude")}
     return _finish(c, ZTE, LTE, v)
 
 
-def lte_params_nokia(rows: DataFrame) -> DataFrame:
+def lte_params_nokia(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     c = topo.objects(rows, NOKIA, "LNCEL", keep=["load_id", "params"], name="name", cid="eutraCelId")
-    c = c.withColumn("cell", qualified_name(F.col("name"), F.col("cid"))).join(_cells(rows, NOKIA, LTE), "cell", "left")
+    c = (c.withColumn("cell", qualified_name(F.col("name"), F.col("cid")))
+         .join(_cells(rows, NOKIA, LTE, cells), "cell", "left"))
     v = {"ci": attr("eutraCelId"), "dl_earfcn": attr("earfcnDL"), "ul_earfcn": attr("earfcnUL"), "tac": attr("tac"),
          "pci": attr("phyCellId"), "mcc": attr("mcc"), "mnc": attr("mnc"),
          "rach_root_sequence": attr("rootSeqIndex"), "dl_bandwidth": attr("dlChBw"), "ul_bandwidth": attr("ulChBw")}
     return _finish(c, NOKIA, LTE, v)
 
 
-def cell_params(rows: DataFrame, technology: str, bands: DataFrame | None = None) -> DataFrame:
-    """Parameters of every vendor's cells of one technology."""
+def cell_params(rows: DataFrame, technology: str, bands: DataFrame | None = None,
+                cells: DataFrame | None = None) -> DataFrame:
+    """Parameters of every vendor's cells of one technology (``cells``: the built cells table, if any)."""
     if technology == GSM:
-        parts = [gsm_params_ericsson(rows), gsm_params_huawei(rows), gsm_params_zte(rows), gsm_params_nokia(rows)]
+        parts = [gsm_params_ericsson(rows, cells), gsm_params_huawei(rows, cells), gsm_params_zte(rows, cells),
+                 gsm_params_nokia(rows, cells)]
     elif technology == UMTS:
-        parts = [umts_params_ericsson(rows), umts_params_huawei(rows), umts_params_zte(rows),
-                 umts_params_nokia(rows)]
+        parts = [umts_params_ericsson(rows, cells), umts_params_huawei(rows, cells), umts_params_zte(rows, cells),
+                 umts_params_nokia(rows, cells)]
     else:
-        huawei = [lte_params_huawei(rows, bands)] if bands is not None else []
-        parts = [lte_params_ericsson(rows), *huawei, lte_params_zte(rows), lte_params_nokia(rows)]
+        huawei = [lte_params_huawei(rows, bands, cells)] if bands is not None else []
+        parts = [lte_params_ericsson(rows, cells), *huawei, lte_params_zte(rows, cells),
+                 lte_params_nokia(rows, cells)]
     return topo.union_all(parts)

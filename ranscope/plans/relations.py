@@ -275,9 +275,13 @@ def relations_nokia_4g3g(rows: DataFrame) -> DataFrame:
     return _nokia_relations(rows, [("LNADJW", LTE, UMTS)])
 
 
-def all_relations(rows: DataFrame) -> DataFrame:
-    """Relations of every vendor and technology, resolved ends only."""
-    cells = topo.all_cells(rows)
+def all_relations(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Relations of every vendor and technology, resolved ends only.
+
+    ``cells`` is the topology's cells of every vendor (built from ``rows``
+    when not given; pass the written cells table to avoid rebuilding them).
+    """
+    cells = topo.all_cells(rows) if cells is None else cells
     parts = [relations_ericsson_2g(rows, cells).where(F.col("target_known")).select(*RELATION_COLUMNS),
              relations_ericsson_3g3g(rows), relations_ericsson_3g_external(rows),
              relations_huawei_2g2g(rows), relations_huawei_2g_irat(rows), relations_huawei_3g3g(rows),
