@@ -102,7 +102,8 @@ def cells_nokia(spark, folder):
 # ------------------------------------------------------------------ baseline
 
 def _current_distinct(t: NetworkTables) -> DataFrame:
-    return snapshot.current_rows(t.mo_records, t.cm_loads, distinct=True)
+    """Distinct objects of the current load: the network model's snapshot, partitioned by vendor and class."""
+    return NetworkModel(t.spark, t).snapshot
 
 
 def select_baseline_parameters(spark, folder):
@@ -137,13 +138,22 @@ def network_baseline(spark, folder):
 
 def baseline_discrepancies(spark, folder):
     t = _tables(spark, folder)
-    counts = _counts(t)
-    return bl.baseline_discrepancies(counts, bl.network_baseline(counts), t.process_config)
+    return bl.baseline_discrepancies(_counts(t), None, t.process_config)
+
+
+def _current_all_classes(t: NetworkTables) -> DataFrame:
+    """Distinct current objects read straight from the staged table.
+
+    Jobs that read every class scan the staged table once and deduplicate;
+    jobs that read a few classes use the model's snapshot, whose class
+    partitions they prune.
+    """
+    return snapshot.current_rows(t.mo_records, t.cm_loads, distinct=True)
 
 
 def global_parameter_baseline(spark, folder):
     t = _tables(spark, folder)
-    long = bl.unpivot_parameters(_current_distinct(t), t.process_config, t.parameter_ignore_list,
+    long = bl.unpivot_parameters(_current_all_classes(t), t.process_config, t.parameter_ignore_list,
                                  with_technology=True)
     return bl.global_baseline(long)
 
@@ -345,7 +355,7 @@ def node_discrepancies(spark, folder):
 
 def normalized_param_discrepancies(spark, folder):
     t = _tables(spark, folder)
-    long = bl.unpivot_parameters(_current_distinct(t), t.process_config, t.parameter_ignore_list,
+    long = bl.unpivot_parameters(_current_all_classes(t), t.process_config, t.parameter_ignore_list,
                                  with_technology=True)
     return aud.normalized_param_discrepancies(NetworkModel(spark, t).params(topo.UMTS), bl.global_baseline(long))
 

@@ -80,7 +80,7 @@ def unpivot_parameters(rows: DataFrame, config: DataFrame, ignore: DataFrame,
     empty and no-value entries are NULL and kept.
     """
     classes = baseline_classes(config)
-    objs = rows.withColumn("mo", normalized_mo(F.col("mo"), F.col("format"))) if normalise else rows
+    objs = rows.withColumn("mo", _class_of(rows)) if normalise else rows
     objs = objs.join(F.broadcast(classes), ["vendor", "mo"])
     keep = ["vendor", "technology", "filename", "mo"]
     long = _long(objs, ignore, keep)
@@ -88,6 +88,11 @@ def unpivot_parameters(rows: DataFrame, config: DataFrame, ignore: DataFrame,
     return long.select(*cols)
 
 
+def _class_of(rows: DataFrame) -> Column:
+    """Normalised class: the snapshot's ``cls`` partition column when present (so joins on it prune partitions)."""
+    return F.col("cls") if "cls" in rows.columns else normalized_mo(F.col("mo"), F.col("format"))
+
+
 def _own_scope() -> Column:
     """Scope read from the object itself (ERICSSON and ZTE)."""
     return (F.when((F.col("vendor") == ERICSSON) & (F.col("technology") == GSM), attr("BSC_NAME"))
@@ -96,7 +101,7 @@ def _own_scope() -> Column:
 
 def huawei_file_scopes(rows: DataFrame) -> DataFrame:
     """(load_id, filename, scope_tech, nename): controller of 2G/3G files, TAC of 4G files."""
-    cls = normalized_mo(F.col("mo"), F.col("format"))
+    cls = _class_of(rows)
     hw = rows.where(F.col("vendor") == HUAWEI)
     ctrl = (hw.where(cls == "SYS").select("load_id", "filename", attr("SYSOBJECTID").alias("nename"))
             .withColumn("scope_tech", F.array(F.lit(GSM), F.lit(UMTS))))
@@ -117,7 +122,7 @@ def parameter_value_counts(rows: DataFrame, config: DataFrame, ignore: DataFrame
     if technologies:
         classes = classes.where(F.col("technology").isin(*technologies))
     objs = (rows.where(F.col("vendor").isin(*vendors))
-            .withColumn("mo", normalized_mo(F.col("mo"), F.col("format")))
+            .withColumn("mo", _class_of(rows))
             .join(F.broadcast(classes), ["vendor", "mo"])
             .withColumn("own_scope", _own_scope()))
     long = (_long(objs, ignore, ["vendor", "technology", "load_id", "filename", "dump_time", "mo", "own_scope"])
@@ -146,15 +151,24 @@ def network_baseline(counts: DataFrame) -> DataFrame:
                     (-F.col("best.neg")).alias("occurrence"), "date_time"))
 
 
-def baseline_discrepancies(counts: DataFrame, baseline: DataFrame, config: DataFrame) -> DataFrame:
+def baseline_discrepancies(counts: DataFrame, baseline: DataFrame | None, config: DataFrame) -> DataFrame:
     """Distinct values that differ, as text, from their scope's baseline value.
 
     Every distinct non-NULL value of a scope is already a row of ``counts``, so
-    the audit joins the two aggregates instead of re-reading the objects.
+    the audit never re-reads the objects. Without a written ``baseline`` the
+    mode is taken over a window of each key's counts (the same rule as
+    :func:`network_baseline`), so the counts are computed once, not once for
+    the mode and once for the comparison. A window holds the distinct values
+    of one parameter in one scope, never the objects.
     """
     tech = baseline_classes(config).select("vendor", "mo", "technology")
-    diff = (counts.join(baseline.select(*BASELINE_KEY, "bvalue"), BASELINE_KEY)
-            .where(F.col("pvalue") != F.col("bvalue")))
+    if baseline is None:
+        w = Window.partitionBy(*BASELINE_KEY)
+        mode = F.min(F.struct((-F.col("occurrence")).alias("neg"), F.col("pvalue").alias("pvalue"))).over(w)
+        with_mode = counts.withColumn("bvalue", mode["pvalue"])
+    else:
+        with_mode = counts.join(baseline.select(*BASELINE_KEY, "bvalue"), BASELINE_KEY)
+    diff = with_mode.where(F.col("pvalue") != F.col("bvalue"))
     return (diff.join(F.broadcast(tech), ["vendor", "mo"])
             .select("vendor", "technology", "nename", "mo", "parameter", "bvalue",
                     F.col("pvalue").alias("nvalue"))

@@ -54,14 +54,15 @@ def complete_load(spark: SparkSession, t: NetworkTables, status: str = "SUCCESS"
 
 
 def _current_distinct(t: NetworkTables) -> DataFrame:
-    return snapshot.current_rows(t.mo_records, t.cm_loads, distinct=True)
+    """Distinct objects of the current load, read from the network model's written snapshot."""
+    return NetworkModel(t.spark, t).snapshot
 
 
 def reconcile_baseline_findings(t: NetworkTables, as_of=None) -> DataFrame:
     """Today's baseline findings aged against the previous findings table."""
     as_of = as_of if as_of is not None else current_load_date(t.cm_loads)
     counts = bl.parameter_value_counts(_current_distinct(t), t.process_config, t.parameter_ignore_list)
-    current = bl.baseline_discrepancies(counts, bl.network_baseline(counts), t.process_config)
+    current = bl.baseline_discrepancies(counts, None, t.process_config)
     return state.reconcile_findings(current, t.baseline_findings_prev, bl.FINDING_KEY, as_of)
 
 
