@@ -15,6 +15,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows of the dump inbox hold whole files: keep Arrow batches of the
+    # file readers to a few files each.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    # The streaming intake keeps one entry per distinct leaf file; RocksDB
+    # holds that state on disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
