@@ -91,8 +91,9 @@ class NetworkModel:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(tmp)
             tfs, htmp = _fs(self.spark, tmp)
-            if not fs.rename(htmp, hpath):
-                tfs.delete(htmp, True)  # another job put the same table in place first
+            # Another job may have put the same table in place meanwhile; then this copy is dropped.
+            if fs.exists(hpath) or not fs.rename(htmp, hpath):
+                tfs.delete(htmp, True)
         return self.spark.read.parquet(path)
 
     @cached_property
