@@ -260,19 +260,19 @@ def _nokia_relations(rows: DataFrame, classes: list[tuple[str, str, str]], cells
     return _out(union_all(out), NOKIA)
 
 
-def relations_nokia_2g(rows: DataFrame) -> DataFrame:
+def relations_nokia_2g(rows: DataFrame, nokia_cells: DataFrame | None = None) -> DataFrame:
     """ADCE (2G) and ADJW (3G) relations of 2G cells."""
-    return _nokia_relations(rows, [("ADCE", GSM, GSM), ("ADJW", GSM, UMTS)])
+    return _nokia_relations(rows, [("ADCE", GSM, GSM), ("ADJW", GSM, UMTS)], nokia_cells)
 
 
-def relations_nokia_3g(rows: DataFrame) -> DataFrame:
+def relations_nokia_3g(rows: DataFrame, nokia_cells: DataFrame | None = None) -> DataFrame:
     """ADJS (3G intra-frequency), ADJI (3G inter-frequency) and ADJG (2G) relations of 3G cells."""
-    return _nokia_relations(rows, [("ADJS", UMTS, UMTS), ("ADJI", UMTS, UMTS), ("ADJG", UMTS, GSM)])
+    return _nokia_relations(rows, [("ADJS", UMTS, UMTS), ("ADJI", UMTS, UMTS), ("ADJG", UMTS, GSM)], nokia_cells)
 
 
-def relations_nokia_4g3g(rows: DataFrame) -> DataFrame:
+def relations_nokia_4g3g(rows: DataFrame, nokia_cells: DataFrame | None = None) -> DataFrame:
     """LNADJW relations of 4G cells to 3G cells."""
-    return _nokia_relations(rows, [("LNADJW", LTE, UMTS)])
+    return _nokia_relations(rows, [("LNADJW", LTE, UMTS)], nokia_cells)
 
 
 def all_relations(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
@@ -282,9 +282,10 @@ def all_relations(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     when not given; pass the written cells table to avoid rebuilding them).
     """
     cells = topo.all_cells(rows) if cells is None else cells
+    nokia = _nokia_cells(rows)  # built once for the three fourth-vendor extractors
     parts = [relations_ericsson_2g(rows, cells).where(F.col("target_known")).select(*RELATION_COLUMNS),
              relations_ericsson_3g3g(rows), relations_ericsson_3g_external(rows),
              relations_huawei_2g2g(rows), relations_huawei_2g_irat(rows), relations_huawei_3g3g(rows),
              relations_huawei_3g_irat(rows), relations_huawei_4g(rows), relations_zte(rows),
-             relations_nokia_2g(rows), relations_nokia_3g(rows), relations_nokia_4g3g(rows)]
+             relations_nokia_2g(rows, nokia), relations_nokia_3g(rows, nokia), relations_nokia_4g3g(rows, nokia)]
     return union_all(parts).distinct()
