@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -192,12 +191,11 @@ def connected_classes(links: DataFrame) -> DataFrame:
         links = written(parent.select(F.col("parent").alias("low"), "high").union(passed_on).distinct(), "links")
     tree = links.select(F.col("high").alias("node"), F.col("low").alias("root"))
     while True:
-        up = tree.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        raised = written(tree.join(up, "root", "left").select("node", F.coalesce("above", "root").alias("root"),
-                                                              F.col("above").isNotNull().alias("moved")), "parents")
-        tree = raised.select("node", "root")
-        if raised.filter("moved").isEmpty():
+        # Parents that have parents themselves: few, so a parent of very many nodes is no hot key here.
+        above = written(tree.select("root").distinct().join(tree.select(F.col("node").alias("root"), F.col("root").alias("above")), "root"), "parents")
+        if above.isEmpty():
             break
+        tree = written(tree.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root")), "roots")
     return tree.union(tree.select(F.col("root").alias("node"), "root").distinct())
 
 
@@ -212,9 +210,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     belongs to the class of its text.
 
     In each bucket the members are compared with the bucket's leader, not with
-    each other. Those the leader does not link are compared with further
-    leaders, four times as many each time, until every member is linked to a
-    leader or has met all others. No bucket is gathered in a task or capped.
+    each other. Those that are not in the leader's class by then are compared
+    with further leaders, four times as many each time, until the bucket holds
+    one class or all its classes have met. No bucket is gathered in a task or
+    capped.
     """
     rows = written(_text_bands(docs, id_col, text_col), "text_bands")
     nodes = rows.groupBy("text_key").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
@@ -230,23 +229,33 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     .join(wanted, F.col("__id").eqNullSafe(F.col("id")) & (F.col("__key") == F.col("text_key")))
                     .groupBy("text_key").agg(F.first("words").alias("words")), "candidate_texts")
 
-    links, leaders = [], 1
-    while not left.isEmpty():
-        slot = F.pmod(F.xxhash64("member", F.lit(leaders)), F.lit(leaders))
-        chosen = written(left.groupBy("bucket", slot.alias("slot")).agg(F.min("member").alias("leader")).drop("slot"), "leaders")
-        met = left.join(chosen, "bucket").filter("leader <> member")
-        pairs = met.select(F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member")).distinct()
+    def with_class(table: DataFrame, node: str) -> DataFrame:
+        return table.join(linked, F.col(node) == F.col("node"), "left").withColumn("class", F.coalesce("root", node)).drop("node", "root")
+
+    def judge(pairs: DataFrame) -> DataFrame:
         judged = written(_similar(pairs, texts), "judged_pairs")
-        links.append(judged.filter("linked").select(F.col("leader").alias("low"), F.col("member").alias("high")))
-        done = (met.withColumns({"low": F.least("leader", "member"), "high": F.greatest("leader", "member")})
-                .join(links[-1], ["low", "high"], "left_semi").select("bucket", "member")
-                .union(chosen.select("bucket", F.col("leader").alias("member"))).distinct())
-        rest = left.join(done, ["bucket", "member"], "left_anti")
-        several = rest.groupBy("bucket").count().filter("count > 1").select("bucket")
-        left = written(rest.join(several, "bucket", "left_semi"), "bucket_members")
+        return judged.filter("linked").select(F.col("leader").alias("low"), F.col("member").alias("high"))
+
+    # First each text meets only the lowest leader of all its buckets, which settles most copies.
+    first = left.groupBy("bucket").agg(F.min("member").alias("leader"))
+    links = judge(left.join(first, "bucket").filter("leader < member").groupBy("member").agg(F.min("leader").alias("leader")))
+    linked = written(connected_classes(links), "linked_texts")
+    left, leaders = with_class(left, "member"), 1
+    while True:
+        several = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
+        left = written(left.join(several.select("bucket"), "bucket", "left_semi"), "bucket_members")
+        if left.isEmpty():
+            break
+        slot = F.pmod(F.xxhash64("member", F.lit(leaders)), F.lit(leaders))
+        chosen = written(left.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("member", "class")).alias("leader"))
+                         .select("bucket", F.col("leader.member").alias("leader"), F.col("leader.class").alias("leader_class")), "leaders")
+        links = links.union(judge(left.join(chosen, "bucket").filter("class <> leader_class").select(
+            F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member")).distinct()))
+        linked = written(connected_classes(links), "linked_texts")
+        # The leaders have met all others: they and the classes they are in by now are done in this bucket.
+        done = with_class(chosen.select("bucket", "leader"), "leader").select("bucket", "class").distinct()
+        left = with_class(left.drop("class"), "member").join(done, ["bucket", "class"], "left_anti")
         leaders *= 4
-    linked = (connected_classes(reduce(DataFrame.union, links)) if links
-              else nodes.select(F.col("text_key").alias("node"), F.col("text_key").alias("root")).limit(0))
 
     per_text = (rows.groupBy("text_key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
                 .join(linked, F.col("text_key") == F.col("node"), "left")
