@@ -21,6 +21,7 @@ import bisect
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ BLOCK = 256
 # A text is cut before a blank that a visible character follows: byte-level pieces never cross such a place.
 PIECE = re.compile(r" (?=\S)")
 MEMO_ENTRIES = 1 << 20
+# How byte-level vocabularies write a blank.
+BLANK_MARK = "\u0120"
 
 
 class PieceTokenizer:
@@ -47,22 +50,43 @@ class PieceTokenizer:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.pieces: dict[str, bytes] = {}
+        self.begins_blank = np.zeros(self.library.get_vocab_size(), bool)
+        self.begins_blank[[i for token, i in self.library.get_vocab().items() if token.startswith(BLANK_MARK)]] = True
+        # Ids by piece: of those that begin a text, and of those behind a blank (kept without it).
+        self.first: dict[str, bytes] = {}
+        self.behind: dict[str, bytes] = {}
+
+    def _learn_first(self, pieces: list[str]) -> None:
+        for piece, made in zip(pieces, self.library.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
+            self.first[piece] = array("I", made.ids).tobytes()
+
+    def _learn_behind(self, pieces: list[str]) -> None:
+        """Pieces are encoded many in one text; each begins at a token that begins with the blank before it."""
+        rest = [p for p in pieces if " " in p or "<" in p]
+        for piece, made in zip(rest, self.library.encode_batch_fast([" " + p for p in rest], add_special_tokens=False), strict=True):
+            self.behind[piece] = array("I", made.ids).tobytes()
+        plain = [p for p in pieces if " " not in p and "<" not in p]
+        groups = [plain[at:at + 1000] for at in range(0, len(plain), 1000)]
+        for group, made in zip(groups, self.library.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(made.ids, "<u4")
+            starts = (4 * np.nonzero(self.begins_blank[ids])[0]).tolist()
+            packed = ids.tobytes()
+            for piece, start, end in zip(group, starts, [*starts[1:], len(packed)], strict=True):
+                self.behind[piece] = packed[start:end]
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Ids of each whole text as little-endian 32-bit integers."""
-        if len(self.pieces) >= MEMO_ENTRIES:
-            self.pieces.clear()
-        known, split = self.pieces, []
-        for text in texts:
-            first, *rest = PIECE.split(text)
-            split.append([first, *[" " + p for p in rest]])
-        new = list({p for pieces in split for p in pieces if p not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for piece, made in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[piece] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        """Ids of each whole text as 32-bit integers."""
+        if len(self.first) + len(self.behind) >= MEMO_ENTRIES:
+            self.first.clear()
+            self.behind.clear()
+        split = [PIECE.split(text) for text in texts]
+        heads = [pieces[0] for pieces in split]
+        self._learn_first(list(set(heads).difference(self.first)))
+        for pieces in split:
+            pieces[0] = ""
+        self.behind[""] = b""
+        self._learn_behind(list(set().union(*split).difference(self.behind)))
+        return [self.first[head] + b"".join(map(self.behind.__getitem__, pieces)) for head, pieces in zip(heads, split, strict=True)]
 
 
 _tokenizers: dict[str, PieceTokenizer] = {}
