@@ -55,8 +55,9 @@ def first_entries(params: Column) -> Column:
     """
     indexed = F.transform(params, lambda p, i: F.struct(p["name"].alias("name"), i.alias("pos"),
                                                         p["value"].alias("value")))
-    ordered = F.array_sort(indexed)
-    return F.filter(ordered, lambda p, i: (i == 0) | (p["name"] != F.get(ordered, i - 1)["name"]))
+    # The sorted list is the argument of a lambda, so it is sorted once and not again for every entry.
+    return F.get(F.transform(F.array(F.array_sort(indexed)), lambda ordered: F.filter(
+        ordered, lambda p, i: (i == 0) | (p["name"] != F.get(ordered, i - 1)["name"]))), 0)
 
 
 def try_int(value: Column) -> Column:

@@ -338,7 +338,7 @@ def _level_discrepancies(spark, folder, level, with_config):
     t = _tables(spark, folder)
     m = NetworkModel(spark, t)
     return aud.discrepancies(m.snapshot, t.managed_objects, level, t.process_config if with_config else None,
-                             cells=m.cells)
+                             cells=m.cells, ignore=t.parameter_ignore_list)
 
 
 def cell_discrepancies(spark, folder):

@@ -34,7 +34,7 @@ BASELINE_KEY = ["vendor", "nename", "mo", "parameter"]
 FINDING_KEY = ["vendor", "technology", "nename", "mo", "parameter", "bvalue", "nvalue"]
 
 
-def _included(name: Column) -> Column:
+def included(name: Column) -> Column:
     return ~F.upper(name).isin(*EXCLUDED_PARAMETERS)
 
 
@@ -43,7 +43,7 @@ def baseline_classes(config: DataFrame) -> DataFrame:
     return config.where(F.col("process")).select("vendor", "technology", "mo").distinct()
 
 
-def _ignored(ignore: DataFrame) -> DataFrame:
+def ignored(ignore: DataFrame) -> DataFrame:
     return ignore.select("mo", "parameter").distinct()
 
 
@@ -57,9 +57,9 @@ def select_baseline_parameters(records: DataFrame, config: DataFrame, ignore: Da
     names = (records.join(F.broadcast(classes.select("vendor", "mo").distinct()), ["vendor", "mo"], "left_semi")
              .select("vendor", "mo", F.explode(F.array_distinct(F.transform("params", lambda p: p["name"])))
                      .alias("parameter"))
-             .where(F.col("parameter").isNotNull() & _included(F.col("parameter")))
+             .where(F.col("parameter").isNotNull() & included(F.col("parameter")))
              .distinct())
-    return (names.join(F.broadcast(_ignored(ignore)), ["mo", "parameter"], "left_anti")
+    return (names.join(F.broadcast(ignored(ignore)), ["mo", "parameter"], "left_anti")
             .join(F.broadcast(classes), ["vendor", "mo"])
             .select("vendor", "technology", "mo", "parameter"))
 
@@ -68,8 +68,8 @@ def _long(objects: DataFrame, ignore: DataFrame, keep: list[str]) -> DataFrame:
     """One row per object and attribute (first entry of a name), value cleaned."""
     exploded = objects.select(*keep, F.explode(first_entries(F.col("params"))).alias("p"))
     long = (exploded.select(*keep, F.col("p.name").alias("parameter"), clean_value(F.col("p.value")).alias("value"))
-            .where(_included(F.col("parameter"))))
-    return long.join(F.broadcast(_ignored(ignore)), ["mo", "parameter"], "left_anti")
+            .where(included(F.col("parameter"))))
+    return long.join(F.broadcast(ignored(ignore)), ["mo", "parameter"], "left_anti")
 
 
 def unpivot_parameters(rows: DataFrame, config: DataFrame, ignore: DataFrame,

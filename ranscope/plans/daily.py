@@ -129,7 +129,7 @@ def audit_findings_one(model: NetworkModel, name: str):
                                for tech in (GSM, UMTS, LTE)])
         return audits.redundant_externals(defs), REDUNDANT_KEY
     if name == "missing_one_way_relations":
-        return audits.missing_one_way_relations(model.relations), ONE_WAY_KEY
+        return audits.missing_one_way_relations(model.relations, model.cells), ONE_WAY_KEY
     if name == "missing_cosite_relations":
         return audits.missing_cosite_relations(model.cells, model.relations), COSITE_KEY
     raise ValueError(f"unknown audit {name!r}")

@@ -105,10 +105,10 @@ SPECS = [
           mcc="mcc", mnc="mnc", lac="tac", ci="localCellId", dl_earfcn="earfcndl"),
     _spec(HUAWEI, LTE, "EUTRANEXTERNALCELL", OWNER_FILE, "CELLNAME",
           mcc="MCC", mnc="MNC", lac="TAC", ci="CELLID", pci="PHYCELLID", dl_earfcn="DLEARFCN"),
-    _spec(HUAWEI, LTE, "GEXTLTECELL", OWNER_FILE, "CELLNAME",
-          mcc="MCC", mnc="MNC", lac="TAC", ci="CELLID", pci="PCI", dl_earfcn="FREQ"),
-    _spec(HUAWEI, LTE, "ULTECELL", OWNER_FILE, "CELLNAME",
-          mcc="MCC", mnc="MNC", lac="TAC", ci="CELLID", pci="PCI", dl_earfcn="EARFCN"),
+    _spec(HUAWEI, LTE, "GEXTLTECELL", OWNER_FILE, "EXTLTECELLNAME",
+          mcc="MCC", mnc="MNC", lac="TAC", ci="CELLID", pci="PCID", dl_earfcn="FREQ"),
+    _spec(HUAWEI, LTE, "ULTECELL", OWNER_FILE, "LTECELLNAME",
+          mcc="MCC", mnc="MNC", lac="TAC", ci="CELLID", pci="CELLPHYID", dl_earfcn="EARFCN"),
     _spec(ZTE, LTE, "ExternalEUtranCellFDD", OWNER_SUBNETWORK, "userLabel",
           mcc="mcc", mnc="mnc", pci="pci", dl_earfcn="earfcnDl"),
     _spec(NOKIA, LTE, "ADJL", OWNER_DN, "name",
@@ -118,7 +118,7 @@ SPECS = [
 ]
 
 # Ericsson 4G definitions carry the PCI as a group and a cell id within it.
-ERICSSON_LTE_PCI = ("localCellId", "physicalLayerCellIdGroup")
+ERICSSON_LTE_PCI = ("physicalLayerSubCellId", "physicalLayerCellIdGroup")
 
 
 def columns(technology: str) -> list[str]:
@@ -174,7 +174,7 @@ def _attach_owner(defs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def match_cells(defs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Adds matched_cell: the definition's name when a cell of that technology and name exists.
+    """Adds matched_cell: the real cell of that technology with the definition's name.
 
     Definitions of the fourth vendor are written ``name(id)``; they also
     match a cell called ``name``.
@@ -186,7 +186,7 @@ def match_cells(defs: DataFrame, cells: DataFrame) -> DataFrame:
                                                 F.regexp_replace("name", r"\([0-9]*\)\s*$", "")))
            .join(exact, ["technology", "name"], "left")
            .join(base, ["technology", "base_name"], "left"))
-    return out.withColumn("matched_cell", F.when(F.coalesce("exact", "by_base").isNotNull(), F.col("name")))
+    return out.withColumn("matched_cell", F.coalesce("exact", "by_base"))
 
 
 def external_definitions(rows: DataFrame, technology: str, vendors=None, cells: DataFrame | None = None,

@@ -238,7 +238,7 @@ def lte_params_huawei(rows: DataFrame, bands: DataFrame, cells: DataFrame | None
     ul = F.when(in_band, F.col("ul_earfcn_low") + F.col("dl_no") - F.col("dl_earfcn_low"))
     v = {"ci": attr("CELLID"), "dl_earfcn": F.col("dl_no"), "ul_earfcn": ul, "mcc": F.col("mcc"),
          "mnc": F.col("mnc"), "tac": F.col("tac"), "pci": attr("PHYCELLID"), "cell_range": attr("CELLRADIUS"),
-         "ecgi": F.concat_ws("-", F.col("mcc"), F.col("mnc"), F.col("enb_id"), attr("CELLID")),
+         "ecgi": F.concat("mcc", F.lit("-"), "mnc", F.lit("-"), "enb_id", F.lit("-"), attr("CELLID")),
          "rach_root_sequence": attr("ROOTSEQUENCEIDX"), "dl_bandwidth": attr("DLBANDWIDTH"),
          "ul_bandwidth": attr("ULBANDWIDTH")}
     return _finish(c, HUAWEI, LTE, v)
@@ -248,7 +248,7 @@ def lte_params_zte(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame
     c = topo.objects(rows, ZTE, "EUtranCellFDD", keep=["load_id", "params"], cell="userLabel")
     c = c.join(_cells(rows, ZTE, LTE, cells), "cell", "left")
     v = {"ci": attr("cellLocalId"), "dl_earfcn": attr("earfcnDl"), "ul_earfcn": attr("earfcnUl"), "tac": attr("tac"),
-         "pci": attr("pci"), "cell_range": attr("cellRadius"),
+         "mcc": attr("mcc"), "mnc": attr("mnc"), "pci": attr("pci"), "cell_range": attr("cellRadius"),
          "latitude": attr("latitude"), "longitude": attr("longitude")}
     return _finish(c, ZTE, LTE, v)
 

@@ -163,28 +163,27 @@ def relations_huawei_3g_irat(rows: DataFrame) -> DataFrame:
     gsm = _resolve_huawei(_huawei_file_pairs(rows, "U2GNCELL", "CELLID", "GSMCELLINDEX"), ucell,
                           [_huawei_targets(rows, "UEXT2GCELL", "GSMCELLINDEX", "GSMCELLNAME")], GSM)
     lte = _resolve_huawei(_huawei_file_pairs(rows, "ULTENCELL", "CELLID", "LTECELLINDEX"), ucell,
-                          [_huawei_targets(rows, "ULTECELL", "LTECELLINDEX", "CELLNAME")], LTE)
+                          [_huawei_targets(rows, "ULTECELL", "LTECELLINDEX", "LTECELLNAME")], LTE)
     return _out(gsm.unionByName(lte), HUAWEI)
 
 
-# 4G relation classes of the second vendor and the external class of their target.
+# 4G relation classes of the second vendor, the external class of their target and what identifies it there.
 HUAWEI_LTE_RELATIONS = (
-    ("EUTRANINTRAFREQNCELL", "EUTRANEXTERNALCELL", LTE),
-    ("EUTRANINTERFREQNCELL", "EUTRANEXTERNALCELL", LTE),
-    ("UTRANNCELL", "UTRANEXTERNALCELL", UMTS),
-    ("GERANNCELL", "GERANEXTERNALCELL", GSM),
+    ("EUTRANINTRAFREQNCELL", "EUTRANEXTERNALCELL", LTE, ("MCC", "MNC", "ENODEBID", "CELLID")),
+    ("EUTRANINTERFREQNCELL", "EUTRANEXTERNALCELL", LTE, ("MCC", "MNC", "ENODEBID", "CELLID")),
+    ("UTRANNCELL", "UTRANEXTERNALCELL", UMTS, ("MCC", "MNC", "RNCID", "CELLID")),
+    ("GERANNCELL", "GERANEXTERNALCELL", GSM, ("MCC", "MNC", "LAC", "GERANCELLID")),
 )
-HUAWEI_LTE_TARGET_KEY = ("MCC", "MNC", "ENODEBID", "CELLID")
 
 
 def relations_huawei_4g(rows: DataFrame) -> DataFrame:
-    """4G relations from CELL (by LOCALCELLID) to the external cell with the same PLMN, eNodeB and cell id."""
+    """4G relations from CELL (by LOCALCELLID) to the external cell with the same PLMN, node or area, and cell id."""
     cell = (topo.objects(rows, HUAWEI, "CELL", src="LOCALCELLID", source_cell="CELLNAME")
             .where(F.col("src").isNotNull()).withColumn("source_technology", F.lit(LTE))
             .withColumn("source_node", F.lit(None).cast("string")))
-    key = {k.lower(): k for k in HUAWEI_LTE_TARGET_KEY}
     out = []
-    for rel_cls, ext_cls, tech in HUAWEI_LTE_RELATIONS:
+    for rel_cls, ext_cls, tech, names in HUAWEI_LTE_RELATIONS:
+        key = {k.lower(): k for k in names}
         rel = topo.objects(rows, HUAWEI, rel_cls, src="LOCALCELLID", **key)
         ext = (topo.objects(rows, HUAWEI, ext_cls, target_cell="CELLNAME", **key)
                .groupBy(*FILE_KEY, *key).agg(F.min("target_cell").alias("target_cell")))
@@ -208,19 +207,27 @@ def zte_target_technology(cls: Column) -> Column:
             .when(cls.isin("ExternalGsmCell", "GsmCell"), F.lit(GSM)))
 
 
-def relations_zte(rows: DataFrame) -> DataFrame:
-    """Relations from 2G, 3G and 4G cells; the target is the last element of adjacentCell."""
+def relations_zte(rows: DataFrame, by_label: bool = False) -> DataFrame:
+    """Relations from 2G, 3G and 4G cells; the target is the last element of adjacentCell.
+
+    Local cell ids repeat under every site, so a relation belongs to each cell
+    of the file with its id. With ``by_label`` a relation that carries its
+    source cell's label belongs to that cell alone.
+    """
     sn = topo.zte_controllers(rows).select("load_id", "sn2", F.col("controller").alias("node"))
     out = []
     for rel_cls, cell_cls, id_attr, tech in ZTE_RELATION_SOURCES:
-        rel = topo.objects(rows, ZTE, rel_cls, sn2="SubNetwork_2_id", cid=id_attr, adjacent="adjacentCell")
+        rel = topo.objects(rows, ZTE, rel_cls, sn2="SubNetwork_2_id", cid=id_attr, adjacent="adjacentCell", label="userLabel")
         cells = (topo.objects(rows, ZTE, cell_cls, sn2="SubNetwork_2_id", cid=id_attr, source_cell="userLabel")
                  .where(F.col("cid").isNotNull()))
         if tech == LTE:
             cells = cells.withColumn("source_node", F.lit(None).cast("string"))
         else:
             cells = cells.join(sn, ["load_id", "sn2"], "left").withColumnRenamed("node", "source_node")
-        r = (rel.join(cells, FILE_KEY + ["sn2", "cid"])
+        r = rel.join(cells, FILE_KEY + ["sn2", "cid"])
+        if by_label:
+            r = r.where(F.col("label").isNull() | (F.col("label") == F.col("source_cell")))
+        r = (r
              .withColumn("target_cell", dn_last_value(F.col("adjacent")))
              .withColumn("target_technology", zte_target_technology(dn_last_class(F.col("adjacent"))))
              .withColumn("source_technology", F.lit(tech)))
@@ -286,6 +293,6 @@ def all_relations(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     parts = [relations_ericsson_2g(rows, cells).where(F.col("target_known")).select(*RELATION_COLUMNS),
              relations_ericsson_3g3g(rows), relations_ericsson_3g_external(rows),
              relations_huawei_2g2g(rows), relations_huawei_2g_irat(rows), relations_huawei_3g3g(rows),
-             relations_huawei_3g_irat(rows), relations_huawei_4g(rows), relations_zte(rows),
+             relations_huawei_3g_irat(rows), relations_huawei_4g(rows), relations_zte(rows, by_label=True),
              relations_nokia_2g(rows, nokia), relations_nokia_3g(rows, nokia), relations_nokia_4g3g(rows, nokia)]
     return union_all(parts).distinct()

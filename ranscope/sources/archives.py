@@ -36,10 +36,6 @@ TAR_MAGIC_OFFSET = 257
 # Member that marks a zip as an office workbook: a document, not an archive.
 WORKBOOK_PART = "xl/workbook.xml"
 
-# Archives nested deeper than this are kept as leaves (guards against
-# self-including archives).
-MAX_DEPTH = 16
-
 LEAF_SCHEMA = "source_path string, member_path string, size bigint, digest string, received timestamp, content binary"
 LEAF_ARROW_SCHEMA = pa.schema([("source_path", pa.string()), ("member_path", pa.string()), ("size", pa.int64()),
                                ("digest", pa.string()), ("received", pa.timestamp("us", tz="UTC")),
@@ -86,28 +82,31 @@ def _members(kind: str, data: bytes):
                     yield info.name, t.extractfile(info).read()
 
 
-def leaves(path: str, data: bytes, depth: int = 0):
+def leaves(path: str, data: bytes, within: frozenset[bytes] = frozenset()):
     """(member_path, bytes) of every leaf file inside one delivered file.
 
     A file that claims an archive type but does not decode is kept as a leaf,
     so that format detection rejects it instead of the whole batch failing.
-    A zip that is an office workbook is a leaf too.
+    A zip that is an office workbook is a leaf too, and so is an archive that
+    lies inside itself; ``within`` holds the digests of the archives around.
     """
-    kind = archive_kind(data) if depth < MAX_DEPTH else None
-    if kind is None or (kind == "zip" and is_workbook(data)):
+    kind = archive_kind(data)
+    digest = hashlib.sha256(data).digest() if kind else b""
+    if kind is None or digest in within or (kind == "zip" and is_workbook(data)):
         yield path, data
         return
+    within = within | {digest}
     try:
         if kind == "gzip":
             inner = gzip.decompress(data)
-            yield from leaves(path[:-3] if path.endswith(".gz") else path, inner, depth + 1)
+            yield from leaves(path[:-3] if path.endswith(".gz") else path, inner, within)
             return
         members = list(_members(kind, data))
     except (OSError, EOFError, zipfile.BadZipFile, tarfile.TarError):
         yield path, data
         return
     for name, content in members:
-        yield from leaves(_member_path(path, name), content, depth + 1)
+        yield from leaves(_member_path(path, name), content, within)
 
 
 def _expand_batches(batches):

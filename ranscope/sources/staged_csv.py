@@ -17,7 +17,8 @@ from ranscope.sources.formats import utf8_text
 FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A whole well-formed line, and the fields of one.
 WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
-FIELDS = rf"(?:^|,)({FIELD})"
+# A comma is put before the line, so an empty first field is found like any other.
+FIELDS = rf",({FIELD})"
 
 
 def _unquote(f: Column) -> Column:
@@ -27,7 +28,7 @@ def _unquote(f: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(FIELDS), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELDS), 1)
 
 
 def csv_lines(leaves: DataFrame) -> DataFrame:

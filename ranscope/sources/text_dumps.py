@@ -75,8 +75,9 @@ def ingest_cnai(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # One command: 'ADD C:...;' or 'SET C:...;' on a line of its own.
 MML_COMMAND = r"^(ADD|SET) ([^:\s]+):(.*);\s*$"
-# One 'NAME=value' pair; a quoted value may hold blanks and commas.
-MML_PAIR = r'(?:^|,)\s*([^=,\s]+)=("[^"]*"|[^,]*)'
+# One 'NAME=value' pair. Pairs are separated by a comma and a blank: a bare value may hold
+# commas, a quoted one both.
+MML_PAIR = r'(?:^|,\s)\s*([^=,\s]+)=("[^"]*"|[^,]*(?:,(?!\s)[^,]*)*)'
 
 
 def _unquote(v: Column) -> Column:

@@ -99,11 +99,16 @@ def _relations(spark, pairs):
                                  ", ".join(f"{c} string" for c in RELATION_COLUMNS))
 
 
+def _cells_of(relations):
+    ends = [relations.select(F.col(f"{e}_technology").alias("technology"), F.col(f"{e}_cell").alias("cell")) for e in ("source", "target")]
+    return ends[0].union(ends[1])
+
+
 def test_symmetric_graph_has_no_one_way_findings(spark):
     sym = _relations(spark, [("A", "B"), ("B", "A"), ("A", "C"), ("C", "A")])
-    assert audits.missing_one_way_relations(sym).count() == 0
+    assert audits.missing_one_way_relations(sym, _cells_of(sym)).count() == 0
     one_way = _relations(spark, [("A", "B"), ("B", "A"), ("A", "C")])
-    assert [(r["source_cell"], r["target_cell"]) for r in audits.missing_one_way_relations(one_way).collect()] == [
+    assert [(r["source_cell"], r["target_cell"]) for r in audits.missing_one_way_relations(one_way, _cells_of(one_way)).collect()] == [
         ("A", "C")]
 
 
