@@ -291,7 +291,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, path: st
     return path
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
     """``id, start, n_tokens, ids_crc32`` per document, decoded from the files of ``write_token_files``.
 
     ``start`` counts the ids of all documents before; ``ids_crc32`` is the
@@ -312,8 +312,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(sums, pa.int64())],
                                                  ["part", "id", "n_tokens", "ids_crc32"])
 
-    tokens = spark.read.parquet(f"{path}/tokens")
-    id_type = tokens.schema["id"].dataType.simpleString()
+    # Without documents there are no files to read a schema from.
+    tokens = spark.read.schema(f"id {id_type}, n_tokens long, bits binary, checkpoints array<long>, part int").parquet(f"{path}/tokens")
     decoded = tokens.select("part", "id", "n_tokens", "bits", "checkpoints").mapInArrow(
         run, f"part int, id {id_type}, n_tokens long, ids_crc32 long")
     # Running sums inside each part, shifted by the sums of the parts before: one row per part.
