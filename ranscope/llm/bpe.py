@@ -30,7 +30,7 @@ WORD_END = "</w>"
 END_MARK = "\ue000"
 # A text is cut before a blank that a visible character follows: no token crosses such a place.
 PIECE = re.compile(r" (?=\S)")
-MEMO_ENTRIES = 1 << 20
+MEMO_ENTRIES = 1 << 17
 
 
 class PairEncoder:
@@ -127,8 +127,8 @@ class TextCodec:
     """Whole texts to ids and back, as the tokenizer file defines them.
 
     The file's own normaliser and splitter prepare each distinct piece of
-    text; the merges are done by ``PairEncoder``. Results are kept per piece,
-    up to ``MEMO_ENTRIES`` of them.
+    text; the merges are done by ``PairEncoder``. Results are kept per piece:
+    the latest ``MEMO_ENTRIES`` and, of those before, what is used again.
     """
 
     def __init__(self, path: str):
@@ -143,6 +143,7 @@ class TextCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
         # Decoding: all token strings, each with the blank that follows it, in one buffer with their offsets.
         strings = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
@@ -154,6 +155,15 @@ class TextCodec:
         self.decimals = [str(i) for i in range(len(strings))]
 
     def _piece(self, piece: str) -> bytes:
+        if len(self.pieces) >= MEMO_ENTRIES:
+            self.older, self.pieces = self.pieces, {}
+        made = self.older.get(piece)
+        if made is None:
+            made = np.array(self._encode_piece(piece), np.int32).tobytes()
+        self.pieces[piece] = made
+        return made
+
+    def _encode_piece(self, piece: str) -> list[int]:
         ids: list[int] = []
         for part in self.special_split.split(piece) if self.special_split and "<" in piece else (piece,):
             if part in self.special:
@@ -162,10 +172,7 @@ class TextCodec:
                 normal = self.normalizer.normalize_str(part) if self.normalizer else part
                 for word, _ in self.splitter.pre_tokenize_str(normal):
                     ids += self.encoder.encode(word)
-        if len(self.pieces) >= MEMO_ENTRIES:
-            self.pieces.clear()
-        self.pieces[piece] = made = np.array(ids, np.int32).tobytes()
-        return made
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         known = self.pieces.get

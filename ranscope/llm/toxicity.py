@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ranscope.llm.common import whole_text, written
 
 LETTERS = re.compile(r"[^\W\d_]+")
-MEMO_ENTRIES = 1 << 20
+MEMO_ENTRIES = 1 << 18
 
 
 def word_terms(word: str) -> list[str]:
