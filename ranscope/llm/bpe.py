@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -30,7 +30,23 @@ WORD_END = "</w>"
 END_MARK = "\ue000"
 # A text is cut before a blank that a visible character follows: no token crosses such a place.
 PIECE = re.compile(r" (?=\S)")
-MEMO_ENTRIES = 1 << 17
+MEMO_ENTRIES = 1 << 18
+
+
+class Memo(dict):
+    """Results of ``make`` by argument: the latest ``MEMO_ENTRIES`` and, of those before, what is used again."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str):
+        if len(self) >= MEMO_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        self[key] = value = self.make(key) if value is None else value
+        return value
 
 
 class PairEncoder:
@@ -127,8 +143,7 @@ class TextCodec:
     """Whole texts to ids and back, as the tokenizer file defines them.
 
     The file's own normaliser and splitter prepare each distinct piece of
-    text; the merges are done by ``PairEncoder``. Results are kept per piece:
-    the latest ``MEMO_ENTRIES`` and, of those before, what is used again.
+    text; the merges are done by ``PairEncoder``, once for each distinct word.
     """
 
     def __init__(self, path: str):
@@ -142,8 +157,7 @@ class TextCodec:
         self.encoder = PairEncoder(vocab, merges)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.pieces: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words, self.pieces = Memo(self.encoder.encode), Memo(self._piece)
 
         # Decoding: all token strings, each with the blank that follows it, in one buffer with their offsets.
         strings = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
@@ -155,15 +169,6 @@ class TextCodec:
         self.decimals = [str(i) for i in range(len(strings))]
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= MEMO_ENTRIES:
-            self.older, self.pieces = self.pieces, {}
-        made = self.older.get(piece)
-        if made is None:
-            made = np.array(self._encode_piece(piece), np.int32).tobytes()
-        self.pieces[piece] = made
-        return made
-
-    def _encode_piece(self, piece: str) -> list[int]:
         ids: list[int] = []
         for part in self.special_split.split(piece) if self.special_split and "<" in piece else (piece,):
             if part in self.special:
@@ -171,12 +176,11 @@ class TextCodec:
             elif part:
                 normal = self.normalizer.normalize_str(part) if self.normalizer else part
                 for word, _ in self.splitter.pre_tokenize_str(normal):
-                    ids += self.encoder.encode(word)
-        return ids
+                    ids += self.words[word]
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        known = self.pieces.get
-        return np.frombuffer(b"".join([known(p) or self._piece(p) for p in PIECE.split(text)]), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, PIECE.split(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 of the token strings joined by blanks."""
