@@ -36,6 +36,7 @@ MAX_CODE_BITS = 18
 BLOCK = 256
 # A text is cut before a blank that a visible character follows: byte-level pieces never cross such a place.
 PIECE = re.compile(r" (?=\S)")
+OTHER_BLANK = re.compile(r" (?!\S)")
 MEMO_ENTRIES = 1 << 20
 # How byte-level vocabularies write a blank.
 BLANK_MARK = "\u0120"
@@ -79,7 +80,8 @@ class PieceTokenizer:
         if len(self.first) + len(self.behind) >= MEMO_ENTRIES:
             self.first.clear()
             self.behind.clear()
-        split = [PIECE.split(text) for text in texts]
+        # Where all blanks are such places, the plain split is the same and faster.
+        split = [PIECE.split(text) if OTHER_BLANK.search(text) else text.split(" ") for text in texts]
         heads = [pieces[0] for pieces in split]
         self._learn_first(list(set(heads).difference(self.first)))
         for pieces in split:
@@ -212,11 +214,12 @@ class CodeBook:
         byte_start = np.cumsum(n_bytes) - n_bytes
         # Bit offset of each token in the buffer: documents begin at byte borders.
         at = ends - size + np.repeat(byte_start * 8 - before[first], counts)
-        window = self.codes[ids] << (32 - size - (at & 7))
-        cell, out = at >> 3, np.zeros(int(n_bytes.sum()) + 4, np.float64)
-        for k in range(4):
-            out += np.bincount(cell + k, weights=(window >> (24 - 8 * k)) & 255, minlength=len(out))
-        data = out.astype(np.uint8).tobytes()
+        # Each code lies in one 32-bit cell or in two; sums of disjoint bits are exact in floats.
+        window = self.codes[ids].astype(np.uint64) << (64 - size - (at & 31)).astype(np.uint64)
+        cell, cells = at >> 5, int(n_bytes.sum()) // 4 + 2
+        out = np.bincount(cell, weights=window >> np.uint64(32), minlength=cells)
+        out += np.bincount(cell + 1, weights=window & np.uint64(0xFFFFFFFF), minlength=cells)
+        data = out.astype(">u4").tobytes()
         bits = [data[s:s + n] for s, n in zip(byte_start.tolist(), n_bytes.tolist(), strict=True)]
         marks = [at[f:e:BLOCK] - s * 8 for f, e, s in zip(first.tolist(), last.tolist(), byte_start.tolist(), strict=True)]
         return bits, marks
@@ -259,7 +262,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, path: st
     spark = docs.sparkSession
     path = path or new_run_dir(spark, "token_files")
     width = id_width(tokenizer)
-    ids = written(token_ids(docs, tokenizer, end_id, id_col, text_col), "token_ids")
+    ids = written(token_ids(docs, tokenizer, end_id, id_col, text_col), "token_ids", "lz4_raw")
 
     counted = id_counts(ids, width).toPandas()  # one row per vocabulary entry at most
     counts = np.zeros(int(counted["token"].max() if len(counted) else 0) + 1, np.int64)
