@@ -195,9 +195,8 @@ def relations_huawei_4g(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- third vendor
 
-ZTE_RELATION_SOURCES = (("GsmRelation", "GsmCell", "GsmCell_id", GSM),
-                        ("UtranRelation", "UtranCellFDD", "UtranCellFDD_id", UMTS),
-                        ("EUtranRelation", "EUtranCellFDD", "EUtranCellFDD_id", LTE))
+ZTE_RELATION_SOURCES = (("GsmRelation", "GsmCell", GSM), ("UtranRelation", "UtranCellFDD", UMTS),
+                        ("EUtranRelation", "EUtranCellFDD", LTE))
 
 
 def zte_target_technology(cls: Column) -> Column:
@@ -207,31 +206,25 @@ def zte_target_technology(cls: Column) -> Column:
             .when(cls.isin("ExternalGsmCell", "GsmCell"), F.lit(GSM)))
 
 
-def relations_zte(rows: DataFrame, by_label: bool = False) -> DataFrame:
+def relations_zte(rows: DataFrame) -> DataFrame:
     """Relations from 2G, 3G and 4G cells; the target is the last element of adjacentCell.
 
-    Local cell ids repeat under every site, so a relation belongs to each cell
-    of the file with its id. With ``by_label`` a relation that carries its
-    source cell's label belongs to that cell alone.
+    The source is the cell of the same file with the relation's userLabel:
+    local cell ids repeat under every site and do not identify it.
     """
-    sn = topo.zte_controllers(rows).select("load_id", "sn2", F.col("controller").alias("node"))
+    nodes = topo.zte_controllers(rows).select("load_id", "sn2", F.col("controller").alias("source_node"))
     out = []
-    for rel_cls, cell_cls, id_attr, tech in ZTE_RELATION_SOURCES:
-        rel = topo.objects(rows, ZTE, rel_cls, sn2="SubNetwork_2_id", cid=id_attr, adjacent="adjacentCell", label="userLabel")
-        cells = (topo.objects(rows, ZTE, cell_cls, sn2="SubNetwork_2_id", cid=id_attr, source_cell="userLabel")
-                 .where(F.col("cid").isNotNull()))
+    for rel_cls, cell_cls, tech in ZTE_RELATION_SOURCES:
+        rel = topo.objects(rows, ZTE, rel_cls, source_cell="userLabel", adjacent="adjacentCell")
+        cells = topo.objects(rows, ZTE, cell_cls, sn2="SubNetwork_2_id", source_cell="userLabel").distinct()
         if tech == LTE:
             cells = cells.withColumn("source_node", F.lit(None).cast("string"))
         else:
-            cells = cells.join(sn, ["load_id", "sn2"], "left").withColumnRenamed("node", "source_node")
-        r = rel.join(cells, FILE_KEY + ["sn2", "cid"])
-        if by_label:
-            r = r.where(F.col("label").isNull() | (F.col("label") == F.col("source_cell")))
-        r = (r
-             .withColumn("target_cell", dn_last_value(F.col("adjacent")))
-             .withColumn("target_technology", zte_target_technology(dn_last_class(F.col("adjacent"))))
-             .withColumn("source_technology", F.lit(tech)))
-        out.append(r)
+            cells = cells.join(nodes, ["load_id", "sn2"], "left")
+        out.append(rel.join(cells, FILE_KEY + ["source_cell"])
+                   .withColumn("target_cell", dn_last_value(F.col("adjacent")))
+                   .withColumn("target_technology", zte_target_technology(dn_last_class(F.col("adjacent"))))
+                   .withColumn("source_technology", F.lit(tech)))
     return _out(union_all(out), ZTE)
 
 
@@ -293,6 +286,6 @@ def all_relations(rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     parts = [relations_ericsson_2g(rows, cells).where(F.col("target_known")).select(*RELATION_COLUMNS),
              relations_ericsson_3g3g(rows), relations_ericsson_3g_external(rows),
              relations_huawei_2g2g(rows), relations_huawei_2g_irat(rows), relations_huawei_3g3g(rows),
-             relations_huawei_3g_irat(rows), relations_huawei_4g(rows), relations_zte(rows, by_label=True),
+             relations_huawei_3g_irat(rows), relations_huawei_4g(rows), relations_zte(rows),
              relations_nokia_2g(rows, nokia), relations_nokia_3g(rows, nokia), relations_nokia_4g3g(rows, nokia)]
     return union_all(parts).distinct()

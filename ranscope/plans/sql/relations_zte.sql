@@ -9,19 +9,16 @@ WITH cur AS (
 ),
 sn AS (SELECT DISTINCT load_id, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'SubNetwork_2_id')[1].value), ''), '####') AS sn2, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'userLabel')[1].value), ''), '####') AS node FROM cur
        WHERE vendor = 'ZTE' AND cls = 'SubNetwork_2' AND nullif(nullif(trim(list_filter(params, lambda p: p.name = 'userDefinedNetworkType')[1].value), ''), '####') = 'AN' AND nullif(nullif(trim(list_filter(params, lambda p: p.name = 'userLabel')[1].value), ''), '####') IS NOT NULL),
-r AS (SELECT load_id, filename, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'SubNetwork_2_id')[1].value), ''), '####') AS sn2, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'adjacentCell')[1].value), ''), '####') AS adjacent,
-             CASE cls WHEN 'GsmRelation' THEN 'GsmCell' WHEN 'UtranRelation' THEN 'UtranCellFDD' ELSE 'EUtranCellFDD' END AS src_cls,
-             coalesce(nullif(nullif(trim(list_filter(params, lambda p: p.name = 'GsmCell_id')[1].value), ''), '####'), '') || '|' || coalesce(nullif(nullif(trim(list_filter(params, lambda p: p.name = 'UtranCellFDD_id')[1].value), ''), '####'), '') || '|' || coalesce(nullif(nullif(trim(list_filter(params, lambda p: p.name = 'EUtranCellFDD_id')[1].value), ''), '####'), '') AS ids,
-             CASE cls WHEN 'GsmRelation' THEN nullif(nullif(trim(list_filter(params, lambda p: p.name = 'GsmCell_id')[1].value), ''), '####') WHEN 'UtranRelation' THEN nullif(nullif(trim(list_filter(params, lambda p: p.name = 'UtranCellFDD_id')[1].value), ''), '####') ELSE nullif(nullif(trim(list_filter(params, lambda p: p.name = 'EUtranCellFDD_id')[1].value), ''), '####') END AS cid
+r AS (SELECT load_id, filename, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'userLabel')[1].value), ''), '####') AS label, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'adjacentCell')[1].value), ''), '####') AS adjacent,
+             CASE cls WHEN 'GsmRelation' THEN 'GsmCell' WHEN 'UtranRelation' THEN 'UtranCellFDD' ELSE 'EUtranCellFDD' END AS src_cls
       FROM cur WHERE vendor = 'ZTE' AND cls IN ('GsmRelation', 'UtranRelation', 'EUtranRelation')),
-c AS (SELECT load_id, filename, cls, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'SubNetwork_2_id')[1].value), ''), '####') AS sn2, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'userLabel')[1].value), ''), '####') AS cell,
-             CASE cls WHEN 'GsmCell' THEN nullif(nullif(trim(list_filter(params, lambda p: p.name = 'GsmCell_id')[1].value), ''), '####') WHEN 'UtranCellFDD' THEN nullif(nullif(trim(list_filter(params, lambda p: p.name = 'UtranCellFDD_id')[1].value), ''), '####') ELSE nullif(nullif(trim(list_filter(params, lambda p: p.name = 'EUtranCellFDD_id')[1].value), ''), '####') END AS cid
+c AS (SELECT load_id, filename, cls, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'SubNetwork_2_id')[1].value), ''), '####') AS sn2, nullif(nullif(trim(list_filter(params, lambda p: p.name = 'userLabel')[1].value), ''), '####') AS cell
       FROM cur WHERE vendor = 'ZTE' AND cls IN ('GsmCell', 'UtranCellFDD', 'EUtranCellFDD')),
 j AS (
   SELECT c.cls, c.cell, CASE WHEN c.cls <> 'EUtranCellFDD' THEN sn.node END AS node,
          regexp_extract(r.adjacent, '([^=,]*)$', 1) AS target_cell,
          regexp_extract(r.adjacent, '(?:^|,)([^=,]*)=[^=,]*$', 1) AS tcls
-  FROM r JOIN c ON c.load_id = r.load_id AND c.filename = r.filename AND c.sn2 = r.sn2 AND c.cid = r.cid AND c.cls = r.src_cls
+  FROM r JOIN c ON c.load_id = r.load_id AND c.filename = r.filename AND c.cell = r.label AND c.cls = r.src_cls
   LEFT JOIN sn ON sn.load_id = c.load_id AND sn.sn2 = c.sn2
   WHERE strpos(r.adjacent, '=') > 0
 )
