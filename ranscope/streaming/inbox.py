@@ -45,6 +45,15 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def file_stream(spark: SparkSession, source: str, files_per_trigger: int) -> DataFrame:
+    """Stream of the delivered files in ``source``, a Parquet file or a folder of them."""
+    reader = spark.readStream.schema(INBOX_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    if _is_folder(spark, source):
+        return reader.parquet(source)
+    parent, name = source.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
 def stream_folder(spark: SparkSession, source: str) -> str:
     """Stable folder of one inbox's stream (checkpoint and output) below the shared folder."""
     tag = hashlib.sha256(source.encode()).hexdigest()[:16]
@@ -62,12 +71,7 @@ def run_format_counts(spark: SparkSession, source: str, folder: str | None = Non
     """
     folder = folder or stream_folder(spark, source)
     out = f"{folder}/counts"
-    reader = spark.readStream.schema(INBOX_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if _is_folder(spark, source):
-        stream = reader.parquet(source)
-    else:
-        parent, name = source.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(parent)
+    stream = file_stream(spark, source, files_per_trigger)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
