@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranscope.functions.classes import normalized_mo
-from ranscope.operators import quality, snapshot, state
+from ranscope.operators import quality, snapshot, state, versions
 from ranscope.plans import baseline as bl
+from ranscope.plans import exports, radio_codes
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
 from ranscope.plans import load as daily_load
@@ -26,8 +27,9 @@ from ranscope.plans import relations as rel
 from ranscope.plans import topology as topo
 from ranscope.plans import trees
 from ranscope.session import new_run_dir
-from ranscope.sources import archives, catalog, formats, inbox, staged_csv, text_dumps, workbooks, xml_dumps
+from ranscope.sources import archives, catalog, formats, inbox, object_exports, staged_csv, text_dumps, workbook_csv, workbooks, xml_dumps
 from ranscope.streaming import inbox as inbox_stream
+from ranscope.streaming.configuration import run_live_configuration
 from ranscope.tables import NetworkTables
 
 
@@ -318,11 +320,9 @@ lte_params_nokia = _params(prm.lte_params_nokia)
 
 def _audit(name):
     def job(spark, folder, as_of=None):
-        t = _tables(spark, folder)
-        as_of = as_of if as_of is not None else daily.current_load_date(t.cm_loads)
-        return daily.aged_audit(NetworkModel(spark, t), name, as_of)
+        return daily.aged_audit(_tables(spark, folder), name, as_of)
     job.__name__ = name
-    job.__doc__ = f"Findings of the {name.replace('_', ' ')} audit, aged from the current load's date."
+    job.__doc__ = f"Findings of the {name.replace('_', ' ')} audit, aged against its last run."
     return job
 
 
@@ -383,7 +383,7 @@ def baseline_run(spark, folder, as_of=None):
 
 
 def audit_run(spark, folder, as_of=None):
-    return daily.run_audits(spark, _tables(spark, folder), as_of)
+    return daily.run_audits(_tables(spark, folder), as_of)
 
 
 def cell_registry_merge(spark, folder):
@@ -506,15 +506,67 @@ def inbox_stream_format_counts(spark, folder):
 # ------------------------------------------------------------------ consolidation and the daily load
 
 def consolidate_vendor_formats(spark, folder):
-    """Current staged objects of every format merged into one table partitioned by vendor and class."""
-    t = _tables(spark, folder)
-    merged = daily_load.consolidate(snapshot.current_rows(t.mo_records, t.cm_loads, distinct=False))
+    """Staged objects of every load and format merged into one table partitioned by vendor and class."""
+    merged = daily_load.consolidate(_tables(spark, folder).mo_records)
     return state.write_partitioned(merged, spark, "consolidate_vendor_formats", "mo_records", ["vendor", "cls"])
 
 
-def daily_configuration_load(spark, folder, as_of=None):
-    """Daily load from the inbox to topology, parameters, relations and externals; (table, rows) written."""
+def load_inbox(spark, folder, as_of=None) -> dict[str, DataFrame]:
+    """Daily load from the inbox to topology, parameters, relations and externals; the tables written, by name."""
     t = _tables(spark, folder)
     as_of = as_of if as_of is not None else daily.registry_time(t.cm_loads)
     return daily_load.daily_load(spark, t.dump_files, t.mo_records, t.cm_loads, t.supported_technologies,
-                                 t.lte_frequency_bands, as_of)
+                                 t.lte_frequency_bands, as_of, versions.folder_of(spark, "loaded_cells", t.folder))
+
+
+def daily_configuration_load(spark, folder, as_of=None):
+    """The daily load, reported as (table, rows) of everything written."""
+    return daily_load.table_sizes(load_inbox(spark, folder, as_of))
+
+
+# ------------------------------------------------------------------ element exports and workbooks
+
+def _export_objects(spark, folder, job):
+    """Objects of all element exports, written once; unreadable and unknown files go to the rejects."""
+    run = new_run_dir(spark, job)
+    parsed = state.write_version(object_exports.parse_exports(_tables(spark, folder).export_files), spark, job, "parsed", run)
+    state.write_version(parsed.where(F.col("error").isNotNull()).select("filename", F.col("error").alias("reason")),
+                        spark, job, "rejected", run)
+    return object_exports.export_objects(parsed)
+
+
+def ingest_object_exports(spark, folder):
+    """One row per managed object of the northbound and configuration-synchronisation exports."""
+    return _export_objects(spark, folder, "ingest_object_exports")
+
+
+def configuration_change_log(spark, folder):
+    """What was added, removed and changed between consecutive exports of each network element."""
+    return exports.configuration_changes(_export_objects(spark, folder, "configuration_change_log"))
+
+
+def live_configuration_stream(spark, folder):
+    """Current configuration of every network element, from a Structured Streaming read of the exports."""
+    return run_live_configuration(spark, f"{folder.rstrip('/')}/export_files.parquet")
+
+
+def cell_global_identities(spark, folder):
+    """Global identities of 3G and 4G cells per operator; more than one holder is a conflict."""
+    merged = exports.merged_configuration(None, _export_objects(spark, folder, "cell_global_identities"))
+    return exports.cell_global_identities(exports.configuration_rows(merged))
+
+
+def workbook_csv_staging(spark, folder):
+    """Data rows of all workbooks under one header per class, also written as headed CSV."""
+    run = new_run_dir(spark, "workbook_csv_staging")
+    books = workbook_csv.latest_workbooks(_tables(spark, folder).export_files)
+    rows = state.write_version(workbooks.sheet_rows(books), spark, "workbook_csv_staging", "sheet_rows", run)
+    staged = state.write_version(workbook_csv.staged_rows(rows), spark, "workbook_csv_staging", "staged", run)
+    workbook_csv.write_csv(staged, f"{run}/csv")
+    return staged
+
+
+def radio_code_conflicts(spark, folder):
+    """Neighbouring cells on one frequency that share a scrambling code, physical cell id or BSIC."""
+    m = _model(spark, folder)
+    return radio_codes.radio_code_conflicts(m.relations, {tech: m.params(tech) for tech in radio_codes.CODES})

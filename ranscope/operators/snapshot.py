@@ -21,6 +21,11 @@ def current_load(loads: DataFrame) -> DataFrame:
     return loads.where(F.col("is_current_load")).select("load_id")
 
 
+def successful_loads(loads: DataFrame) -> DataFrame:
+    """``load_id`` of every load with status SUCCESS."""
+    return loads.where(F.col("load_status") == "SUCCESS").select("load_id").distinct()
+
+
 def latest_successful_load(loads: DataFrame) -> DataFrame:
     """``load_id`` of the most recently started load with status SUCCESS."""
     return (loads.where(F.col("load_status") == "SUCCESS")
@@ -48,22 +53,43 @@ def with_class(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cls", normalized_mo(F.col("mo"), F.col("format")))
 
 
-def filter_supported(records: DataFrame, supported: DataFrame, classes: DataFrame | None = None
-                     ) -> DataFrame:
-    """Rows of enabled (vendor, technology) pairs.
+# Controller, site and cell classes that only one technology of a vendor has.
+TECHNOLOGY_CLASSES = {
+    "ERICSSON": {"GSM": ("BSC", "SITE", "INTERNAL_CELL"), "UMTS": ("RncFunction", "NodeBFunction", "UtranCell"),
+                 "LTE": ("ENodeBFunction", "EUtranCellFDD")},
+    "HUAWEI": {"GSM": ("BSCBASIC", "BTS", "GCELL"), "UMTS": ("URNCBASIC", "UNODEB", "UCELL"),
+               "LTE": ("ENODEBFUNCTION", "CELL", "eNodeBFunction", "Cell")},
+    "ZTE": {"GSM": ("BtsSiteManager", "GsmCell"), "UMTS": ("NodeBFunction", "UtranCellFDD"),
+            "LTE": ("ENBFunction", "EUtranCellFDD")},
+    "NOKIA": {"GSM": ("BSC", "BCF", "BTS"), "UMTS": ("RNC", "WBTS", "WCEL"), "LTE": ("LNBTS", "LNCEL")},
+}
+
+
+def with_technology(records: DataFrame, supported: DataFrame) -> DataFrame:
+    """Adds ``technology`` and ``unsupported``, the reason why a row belongs to no enabled technology.
 
-    The technology of a row comes from its class in ``classes``
-    (vendor, technology, mo); without it, from the file name
-    (``<vendor>_<gsm|umts|lte>_...``), which is how the dump tools name files.
+    A controller, site or cell tells its technology by its class. Other
+    classes (relations, external cells, subnetworks) occur in several and
+    belong to those of their dump file; of several enabled ones the first in
+    alphabetical order is named.
     """
-    enabled = (supported.where(F.col("enabled"))
-               .select(F.upper("vendor").alias("vendor"), F.upper("technology").alias("technology"))
-               .distinct())
-    if classes is not None:
-        tagged = with_class(records).join(
-            F.broadcast(classes.select("vendor", "technology", F.col("mo").alias("cls")).distinct()),
-            ["vendor", "cls"], "inner")
-    else:
-        tech = F.upper(F.regexp_extract(F.lower("filename"), r"(?:^|/)[a-z]+_(gsm|umts|lte)_", 1))
-        tagged = records.withColumn("technology", F.when(tech != "", tech))
-    return tagged.join(F.broadcast(enabled), ["vendor", "technology"], "left_semi")
+    own = F.lit(None).cast("string")
+    for vendor, technologies in TECHNOLOGY_CLASSES.items():
+        for technology, classes in technologies.items():
+            own = F.when((F.col("vendor") == vendor) & F.col("_cls").isin(*classes), F.lit(technology)).otherwise(own)
+    key = ["load_id", "vendor", "filename"]
+    rows = records.withColumn("_cls", normalized_mo(F.col("mo"), F.col("format"))).withColumn("_own", own).drop("_cls")
+    of_file = rows.where(F.col("_own").isNotNull()).groupBy(*key).agg(F.collect_set("_own").alias("_file"))
+    enabled = (supported.where(F.col("enabled")).groupBy(F.upper("vendor").alias("vendor"))
+               .agg(F.collect_set(F.upper("technology")).alias("_enabled")))
+    found = F.when(F.col("_own").isNotNull(), F.array("_own")).otherwise(F.col("_file"))
+    return (rows.join(of_file, key, "left").join(enabled, "vendor", "left")
+            .withColumn("technology", F.array_min(F.array_intersect(found, "_enabled")))
+            .withColumn("unsupported", F.when(found.isNull(), F.lit("file without a class of a known technology"))
+                        .when(F.col("technology").isNull(), F.lit("vendor and technology not enabled")))
+            .select(*records.columns, "technology", "unsupported"))
+
+
+def filter_supported(records: DataFrame, supported: DataFrame) -> DataFrame:
+    """Rows of enabled (vendor, technology) pairs, with their ``technology``."""
+    return with_technology(records, supported).where(F.col("unsupported").isNull()).drop("unsupported")

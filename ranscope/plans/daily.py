@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranscope.operators import loads as load_ops
-from ranscope.operators import snapshot, state
+from ranscope.operators import state, versions
 from ranscope.plans import audits
+from ranscope.plans.load import register_cells
 from ranscope.plans.model import NetworkModel
 from ranscope.plans import baseline as bl
-from ranscope.plans import externals as ext
-from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
 from ranscope.plans import topology as topo
 from ranscope.plans.topology import GSM, LTE, UMTS
@@ -106,15 +105,13 @@ AUDITS = ("inconsistent_gsm_externals", "inconsistent_umts_externals", "inconsis
           "missing_one_way_relations", "missing_cosite_relations", "redundant_externals")
 
 
-def audit_findings(model: NetworkModel) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every audit of one network model: name -> (findings, key columns)."""
-    return {name: audit_findings_one(model, name) for name in AUDITS}
-
-
-def aged_audit(model: NetworkModel, name: str, as_of, previous: DataFrame | None = None) -> DataFrame:
-    """One audit's findings aged against its previous findings (none on a first run)."""
-    found, key = audit_findings_one(model, name)
-    return state.reconcile_findings(found, previous, key, as_of)
+def aged_audit(t: NetworkTables, name: str, as_of=None) -> DataFrame:
+    """One audit's findings aged against its last run before ``as_of``, kept for the next run."""
+    as_of = as_of if as_of is not None else current_load_date(t.cm_loads)
+    day = f"{as_of:%Y-%m-%d}"
+    found, key = audit_findings_one(NetworkModel(t.spark, t), name)
+    folder = versions.folder_of(t.spark, name, t.folder)
+    return versions.write(state.reconcile_findings(found, versions.latest(t.spark, folder, before=day), key, as_of), folder, f"{day}-")
 
 
 def audit_findings_one(model: NetworkModel, name: str):
@@ -135,36 +132,14 @@ def audit_findings_one(model: NetworkModel, name: str):
     raise ValueError(f"unknown audit {name!r}")
 
 
-def run_audits(spark: SparkSession, t: NetworkTables, as_of=None, history: dict | None = None) -> DataFrame:
-    """Daily audits, each aged against its history and written as a table.
-
-    Returns one row per audit with the number of findings, read from the
-    written tables.
-    """
-    as_of = as_of if as_of is not None else current_load_date(t.cm_loads)
-    run = new_run_dir(spark, "audit_run")
-    summaries = []
-    for name, (found, key) in audit_findings(NetworkModel(spark, t)).items():
-        prev = (history or {}).get(name)
-        aged = state.write_version(state.reconcile_findings(found, prev, key, as_of), spark, "audit_run", name, run)
-        summaries.append(aged.agg(F.count(F.lit(1)).alias("findings"), F.max("age").alias("oldest_age"))
-                         .select(F.lit(name).alias("audit"), "findings", "oldest_age"))
+def run_audits(t: NetworkTables, as_of=None) -> DataFrame:
+    """Daily audits, each aged against its last run; one row per audit with the number of findings."""
+    summaries = [aged_audit(t, name, as_of).agg(F.count(F.lit(1)).alias("findings"), F.max("age").alias("oldest_age"))
+                 .select(F.lit(name).alias("audit"), "findings", "oldest_age") for name in AUDITS]
     return topo.union_all(summaries)
 
 
-REGISTRY_KEY = ["vendor", "technology", "cell"]
-
-
-def merge_cell_registry(spark: SparkSession, t: NetworkTables, existing: DataFrame | None = None) -> DataFrame:
-    """Register the cells of the current load under stable surrogate keys.
-
-    ``existing`` is the registry kept so far; without it, the registry is
-    seeded from the latest successful load before the current one. Unseen
-    cells are appended; nothing is updated or deleted.
-    """
-    if existing is None:
-        prev_rows = snapshot.with_class(snapshot.rows_of_loads(t.mo_records, snapshot.latest_successful_load(t.cm_loads)))
-        existing = state.insert_new(None, topo.all_cells(prev_rows), REGISTRY_KEY, "cell_pk")
-    current = NetworkModel(spark, t).cells
-    merged = state.insert_new(existing, current, REGISTRY_KEY, "cell_pk")
-    return state.write_version(merged, spark, "cell_registry_merge", "cells")
+def merge_cell_registry(spark: SparkSession, t: NetworkTables) -> DataFrame:
+    """Register the cells of the current load in the folder's lasting registry and return it."""
+    return register_cells(spark, versions.folder_of(spark, "cell_registry", t.folder), t.mo_records, t.cm_loads,
+                          NetworkModel(spark, t).cells)

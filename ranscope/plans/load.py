@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranscope.operators import loads as load_ops
-from ranscope.operators import snapshot, state
+from ranscope.operators import snapshot, state, versions
 from ranscope.plans import externals as ext
 from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
@@ -59,25 +59,34 @@ def network_tables(rows: DataFrame, cells: DataFrame, bands: DataFrame) -> dict[
     return tables
 
 
+def register_cells(spark: SparkSession, folder: str, records: DataFrame, loads: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the cells not yet known to the lasting registry in ``folder``; return its new version.
+
+    The first version starts from the cells of every successful load in
+    ``records``. Nothing is updated or deleted, so a cell keeps its key while
+    it is missing from loads.
+    """
+    known = versions.latest(spark, folder)
+    if known is None:
+        earlier = snapshot.with_class(snapshot.rows_of_loads(records, snapshot.successful_loads(loads)))
+        known = state.insert_new(None, topo.all_cells(earlier), REGISTRY_KEY, "cell_pk")
+    return versions.write(state.insert_new(known, cells, REGISTRY_KEY, "cell_pk"), folder)
+
+
 def daily_load(spark: SparkSession, files: DataFrame, records: DataFrame, loads: DataFrame,
-               supported: DataFrame, bands: DataFrame, as_of) -> DataFrame:
-    """Run the daily load; returns (table, rows) for every table written.
+               supported: DataFrame, bands: DataFrame, as_of, registry_folder: str) -> dict[str, DataFrame]:
+    """Run the daily load; returns every table written, by name.
 
     ``files`` is the dump inbox, ``records`` the staged objects of earlier
-    loads (their latest successful load seeds the cell registry), ``loads``
-    the load registry, ``supported`` the enabled vendor and technology pairs
-    and ``bands`` the LTE band plan.
+    loads (they seed the cell registry), ``loads`` the load registry,
+    ``supported`` the enabled vendor and technology pairs, ``bands`` the LTE
+    band plan and ``registry_folder`` the place of the lasting cell registry.
     """
     run = new_run_dir(spark, JOB)
     written: dict[str, DataFrame] = {}
 
     def keep(name: str, df: DataFrame, *partition_by: str) -> DataFrame:
-        path = f"{run}/{name}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = versions.write(df, f"{run}/{name}", partition_by=partition_by)
         return written[name]
 
     registry = keep("cm_loads_running", load_ops.register_load(loads, as_of))
@@ -85,20 +94,23 @@ def daily_load(spark: SparkSession, files: DataFrame, records: DataFrame, loads:
 
     parsed = keep("parsed", inbox.parse_leaves(inbox.leaves_with_format(files)))
     staged, rejects = inbox.split_staged(parsed)
-    keep("rejected", rejects)
-    staged = staged.withColumn("load_id", F.lit(load_id).cast("bigint"))
-    staged = snapshot.filter_supported(staged, supported).drop("technology")
-    consolidated = keep("mo_records", consolidate(staged), "vendor", "cls")
+    staged = keep("staged", snapshot.with_technology(staged.withColumn("load_id", F.lit(load_id).cast("bigint")), supported))
+    unsupported = staged.where(F.col("unsupported").isNotNull()).select("filename", F.col("unsupported").alias("reason"))
+    keep("rejected", rejects.union(unsupported).groupBy("filename", "reason").agg(F.count(F.lit(1)).alias("objects")))
+    enabled = staged.where(F.col("unsupported").isNull()).drop("technology", "unsupported")
+    consolidated = keep("mo_records", consolidate(enabled), "vendor", "cls")
 
     cells = keep("cells", topo.all_cells(consolidated))
     for name, df in network_tables(consolidated, cells, bands).items():
         keep(name, df)
 
-    previous = snapshot.with_class(snapshot.rows_of_loads(records, snapshot.latest_successful_load(loads)))
-    known = state.insert_new(None, topo.all_cells(previous), REGISTRY_KEY, "cell_pk")
-    keep("cell_registry", state.insert_new(known, written["cells"], REGISTRY_KEY, "cell_pk"))
+    written["cell_registry"] = register_cells(spark, registry_folder, records, loads, cells)
 
     keep("cm_loads", load_ops.complete_load(registry, "SUCCESS", as_of))
-    summaries = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-                 for name, df in written.items()]
-    return topo.union_all(summaries)
+    return written
+
+
+def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, rows) of every table."""
+    return topo.union_all([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+                           for name, df in tables.items()])

@@ -16,15 +16,13 @@ model writes, below the shared folder:
 A table is built only when it is not there yet. Its folder is keyed by a
 fingerprint of the input tables (path, size, modification time, file count)
 and of the extraction code, so a new load, a changed table or changed code
-gives a new folder and nothing stale is read. Tables are written to a
-private folder and renamed into place, so concurrent jobs never read a
-partial table.
+gives a new folder and nothing stale is read. A table counts once its write
+has finished, so concurrent jobs never read a partial table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from functools import cached_property
 from importlib import resources
 
@@ -32,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranscope.operators import snapshot as snap
+from ranscope.operators import versions
 from ranscope.plans import externals as ext
 from ranscope.plans import params as prm
 from ranscope.plans import relations as rel
@@ -81,20 +80,9 @@ class NetworkModel:
         self.base = f"{shared_dir(spark)}/ranscope/model/{input_fingerprint(spark, paths)}"
 
     def _table(self, name: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = f"{self.base}/{name}"
-        fs, hpath = _fs(self.spark, path)
-        if not fs.exists(hpath):
-            df = build()
-            tmp = f"{self.base}/_building/{name}-{uuid.uuid4().hex}"
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(tmp)
-            tfs, htmp = _fs(self.spark, tmp)
-            # Another job may have put the same table in place meanwhile; then this copy is dropped.
-            if fs.exists(hpath) or not fs.rename(htmp, hpath):
-                tfs.delete(htmp, True)
-        return self.spark.read.parquet(path)
+        folder = f"{self.base}/{name}"
+        built = versions.latest(self.spark, folder)
+        return built if built is not None else versions.write(build(), folder, partition_by=partition_by)
 
     @cached_property
     def snapshot(self) -> DataFrame:

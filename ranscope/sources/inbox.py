@@ -15,28 +15,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranscope.functions.attrs import has_attr, raw_attr
 from ranscope.sources import archives, formats, staged_csv, text_dumps, workbooks, xml_dumps
 
 MO_COLUMNS = ["vendor", "format", "filename", "dump_time", "mo", "params"]
 REJECT_COLUMNS = ["filename", "reason"]
 
-# Vendor of a dump format; bulk configuration files come from two vendors and
-# are told apart by the file name the export tool gives them.
-FORMAT_VENDOR = {"cnaiv2": "ERICSSON", "mml": "HUAWEI", "gexport": "HUAWEI", "rnp": "HUAWEI",
-                 "raml20": "NOKIA", "cfgsyn": "HUAWEI"}
-VENDOR_PREFIXES = ("ERICSSON", "HUAWEI", "ZTE", "NOKIA")
+# Vendor of each dump format but bulk configuration, which two vendors write.
+FORMAT_VENDOR = {"cnaiv2": "ERICSSON", "mml": "HUAWEI", "gexport": "HUAWEI", "rnp": "HUAWEI", "raml20": "NOKIA",
+                 "xlsx": "ZTE"}
+# How each of them spells the element that groups a network element's objects.
+BULKCM_CONTEXT = {"ERICSSON": "MeContext id=", "ZTE": "meContext id="}
+PARSED_FORMATS = (*FORMAT_VENDOR, "bulkcm")
 
+GROUPING = "element without attributes, groups others"
 
-def vendor_of(fmt: Column, filename: Column) -> Column:
-    """Vendor of a leaf: from the format, else from the file name's leading vendor word."""
-    base = F.upper(F.regexp_extract(filename, r"([^/]+)$", 1))
-    by_name = F.lit(None).cast("string")
-    for v in reversed(VENDOR_PREFIXES):
-        by_name = F.when(base.startswith(v), F.lit(v)).otherwise(by_name)
-    by_format = F.lit(None).cast("string")
-    for f, v in FORMAT_VENDOR.items():
-        by_format = F.when(fmt == f, F.lit(v)).otherwise(by_format)
-    return F.coalesce(by_format, by_name)
+
+def bulkcm_vendor(content: Column) -> Column:
+    """Vendor of a bulk configuration file, from its element names; NULL when it has neither vendor's."""
+    vendor = F.lit(None).cast("string")
+    for name, element in BULKCM_CONTEXT.items():
+        vendor = F.when(F.contains(content.cast("string"), F.lit(element)), F.lit(name)).otherwise(vendor)
+    return vendor
+
+
+def innermost_subnetwork(params: Column) -> Column:
+    """``params`` with SubNetwork_2_id, the innermost subnetwork, also for objects under a single one."""
+    alone = has_attr("SubNetwork_id") & ~has_attr("SubNetwork_2_id")
+    entry = F.struct(F.lit("SubNetwork_2_id").alias("name"), raw_attr("SubNetwork_id").alias("value"))
+    return F.when(alone, F.concat(F.array(entry), params)).otherwise(params)
 
 
 def leaves_with_format(files: DataFrame) -> DataFrame:
@@ -48,54 +55,56 @@ def of_format(leaves: DataFrame, fmt: str) -> DataFrame:
     return leaves.where(F.col("format") == fmt)
 
 
-def vendor_workbook_leaves(leaves: DataFrame) -> DataFrame:
-    """Workbook leaves (.xlsx / .xlsm) that are not planning workbooks."""
+def is_vendor_workbook() -> Column:
+    """Whether a leaf is a workbook (.xlsx / .xlsm) other than a planning workbook."""
     name = F.lower(F.col("member_path"))
-    return leaves.where((name.endswith(".xlsx") | name.endswith(".xlsm")) & (F.col("format") != "rnp"))
+    return (name.endswith(".xlsx") | name.endswith(".xlsm")) & (F.col("format") != "rnp")
+
+
+def vendor_workbook_leaves(leaves: DataFrame) -> DataFrame:
+    return leaves.where(is_vendor_workbook())
+
+
+def _parsed(df: DataFrame, fmt: str, error: Column | None = None, vendor: str | None = None) -> DataFrame:
+    """Staging layout plus ``error`` of one parser's rows."""
+    time = F.col("dump_time") if "dump_time" in df.columns else F.lit(None).cast("timestamp").alias("dump_time")
+    return df.select(F.lit(vendor or FORMAT_VENDOR[fmt]).alias("vendor"), F.lit(fmt).alias("format"), "filename", time, "mo",
+                     F.col("params").cast(text_dumps.PARAMS_TYPE).alias("params"),
+                     (F.lit(None) if error is None else error).cast("string").alias("error"))
 
 
-def _mo(df: DataFrame, fmt: str) -> DataFrame:
-    out = df if "dump_time" in df.columns else df.withColumn("dump_time", F.lit(None).cast("timestamp"))
-    return out.withColumn("format", F.lit(fmt)).select(
-        vendor_of(F.lit(fmt), F.col("filename")).alias("vendor"), "format", "filename", "dump_time", "mo",
-        F.col("params").cast(text_dumps.PARAMS_TYPE).alias("params"))
+def _rejected(df: DataFrame, filename: str, reason: Column) -> DataFrame:
+    return df.select(*[F.lit(None).cast("string").alias(c) for c in ("vendor", "format")], F.col(filename).alias("filename"),
+                     F.lit(None).cast("timestamp").alias("dump_time"), F.lit(None).cast("string").alias("mo"),
+                     F.lit(None).cast(text_dumps.PARAMS_TYPE).alias("params"), reason.alias("error"))
 
 
 def parse_leaves(leaves: DataFrame) -> DataFrame:
     """Every parsed object and every reject of the leaves, in one table.
 
     Columns: the staging layout plus ``error`` (NULL for objects, the reason
-    for rejected files, objects and unknown formats).
+    for rejected files and objects). A leaf that no parser reads is a reject.
     """
-    parts = []
-    for fmt in ("bulkcm", "gexport", "raml20"):
-        parsed = xml_dumps.parse_xml(of_format(leaves, fmt), fmt)
-        parts.append(parsed.select(vendor_of(F.lit(fmt), F.col("filename")).alias("vendor"),
-                                   F.lit(fmt).alias("format"), "filename", "dump_time", "mo", "params", "error"))
-    cnai = text_dumps.cnai_objects(of_format(leaves, "cnaiv2"))
-    parts.append(cnai.select(F.lit("ERICSSON").alias("vendor"), F.lit("cnaiv2").alias("format"), "filename",
-                             F.lit(None).cast("timestamp").alias("dump_time"), "mo", "params",
-                             F.when(F.col("mo").isNull(), F.lit("object without .class")).alias("error")))
-    mml = text_dumps.ingest_mml(of_format(leaves, "mml"))
-    parts.append(_mo(mml, "mml").withColumn("error", F.lit(None).cast("string")))
-    book_rows, book_rejects = workbooks.ingest_vendor_workbooks(
-        workbooks.sheet_rows(vendor_workbook_leaves(leaves)))
-    parts.append(_mo(book_rows, "xlsx").withColumn("error", F.lit(None).cast("string")))
-    plan_rows, plan_rejects = workbooks.ingest_planning_workbooks(
-        workbooks.sheet_rows(of_format(leaves, "rnp")))
-    parts.append(_mo(plan_rows, "rnp").withColumn("error", F.lit(None).cast("string")))
-    for rej in (book_rejects, plan_rejects):
-        parts.append(rej.select(F.lit(None).cast("string").alias("vendor"), F.lit(None).cast("string")
-                                .alias("format"), "filename", F.lit(None).cast("timestamp").alias("dump_time"),
-                                F.lit(None).cast("string").alias("mo"),
-                                F.lit(None).cast(text_dumps.PARAMS_TYPE).alias("params"),
-                                F.col("reason").alias("error")))
-    unknown = leaves.where(F.col("format") == formats.UNKNOWN)
-    parts.append(unknown.select(F.lit(None).cast("string").alias("vendor"), F.lit(formats.UNKNOWN).alias("format"),
-                                F.col("member_path").alias("filename"), F.lit(None).cast("timestamp")
-                                .alias("dump_time"), F.lit(None).cast("string").alias("mo"),
-                                F.lit(None).cast(text_dumps.PARAMS_TYPE).alias("params"),
-                                F.lit("unknown format").alias("error")))
+    bulk = of_format(leaves, "bulkcm").withColumn("_vendor", bulkcm_vendor(F.col("content")))
+    parts = [_rejected(bulk.where(F.col("_vendor").isNull()), "member_path", F.lit("bulk configuration of unknown vendor"))]
+    for vendor in BULKCM_CONTEXT:
+        parsed = xml_dumps.parse_xml(bulk.where(F.col("_vendor") == vendor), "bulkcm")
+        # Ids come first and the object's own id last of them: nothing after it, no attributes.
+        bare = F.element_at("params", -1)["name"] == F.concat("mo", F.lit("_id"))
+        parts.append(_parsed(parsed.withColumn("params", innermost_subnetwork(F.col("params"))), "bulkcm",
+                             F.coalesce("error", F.when(bare, F.lit(GROUPING))), vendor))
+    for fmt in ("gexport", "raml20"):
+        parts.append(_parsed(xml_dumps.parse_xml(of_format(leaves, fmt), fmt), fmt, F.col("error")))
+    parts.append(_parsed(text_dumps.cnai_objects(of_format(leaves, "cnaiv2")), "cnaiv2",
+                         F.when(F.col("mo").isNull(), F.lit("object without .class"))))
+    parts.append(_parsed(text_dumps.ingest_mml(of_format(leaves, "mml")), "mml"))
+    for fmt, books, read in (("xlsx", vendor_workbook_leaves(leaves), workbooks.ingest_vendor_workbooks),
+                             ("rnp", of_format(leaves, "rnp"), workbooks.ingest_planning_workbooks)):
+        objects, unreadable = read(workbooks.sheet_rows(books))
+        parts += [_parsed(objects, fmt), _rejected(unreadable, "filename", F.col("reason"))]
+    other = leaves.where(~F.col("format").isin(*PARSED_FORMATS) & ~is_vendor_workbook())
+    parts.append(_rejected(other, "member_path", F.when(F.col("format") == formats.UNKNOWN, F.lit("unknown format"))
+                           .otherwise(F.concat(F.lit("not loaded from the inbox: "), "format"))))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

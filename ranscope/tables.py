@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "mo_records", "dump_files", "cm_loads", "process_config", "parameter_ignore_list",
     "managed_objects", "supported_technologies", "lte_frequency_bands",
-    "baseline_prev", "baseline_findings_prev",
+    "baseline_prev", "baseline_findings_prev", "export_files",
 )
 
 
