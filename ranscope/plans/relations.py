@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.functions.attrs import attr
 from ranscope.functions.radio import dn_last_class, dn_last_value, dn_parent, name_id, text_after
 from ranscope.plans import topology as topo
 from ranscope.plans.topology import ERICSSON, FILE_KEY, GSM, HUAWEI, LTE, NOKIA, UMTS, ZTE, union_all

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.sources.workbooks import COVER_SHEET, NE_VERSION_LABEL, TEMPLATE_SHEETS, sheet_rows
+from ranscope.sources.workbooks import COVER_SHEET, NE_VERSION_LABEL, TEMPLATE_SHEETS
 
 KINDS = ("xlsx", "xlsm")
 # First data row of each kind: explanations stand between the header and it.

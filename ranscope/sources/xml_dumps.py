@@ -2,9 +2,9 @@
 
 An XML dump does not split, so each file is parsed whole by one task, with
 the standard library's streaming ``iterparse`` (elements are cleared as soon
-as they are emitted, so memory stays at one object, not one file). The parse
-runs Arrow-batched over the partitions of the leaf table; a file that fails
-to parse gives one reject row instead of objects.
+as they are emitted, and objects leave in bounded batches, so memory holds the
+file's bytes and not all its objects). A first pass proves the file well
+formed; one that is not gives one reject row instead of objects.
 
 Every parser yields MO rows ``(filename, dump_time, mo, params, error)``;
 ``params`` is the ordered list of (name, value) attributes.
@@ -15,6 +15,8 @@ from __future__ import annotations
 import io
 import sys
 import xml.etree.ElementTree as ET
+from itertools import batched
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -116,33 +118,27 @@ def raml_objects(data: bytes):
             elem.clear()
 
 
+OBJECTS_PER_BATCH = 1000
 PARSERS = {"bulkcm": bulkcm_objects, "gexport": gexport_objects, "raml20": raml_objects}
 
 
-def _parse_batches(kind: str):
-    parse = PARSERS[kind]
+def _file_rows(filename: str, data: bytes, parse):
+    """Rows of one file: its objects, or one reject unless it is well formed to its end."""
+    try:
+        expat.ParserCreate().Parse(data, True)
+    except (expat.ExpatError, LookupError, ValueError) as exc:
+        yield {"filename": filename, "error": f"unparseable: {exc}"}
+        return
+    for dump_time, mo, params in parse(data):
+        yield {"filename": filename, "dump_time": dump_time, "mo": mo, "params": [{"name": n, "value": v} for n, v in params]}
+
 
+def _parse_batches(kind: str):
     def run(batches):
         for batch in batches:
-            out = {name: [] for name in PARSED_ARROW_SCHEMA.names}
-
-            def add(filename, dump_time, mo, params, error):
-                out["filename"].append(filename)
-                out["dump_time"].append(dump_time)
-                out["mo"].append(mo)
-                out["params"].append(None if params is None else [{"name": n, "value": v} for n, v in params])
-                out["error"].append(error)
-
-            for filename, content in zip(batch.column("member_path").to_pylist(),
-                                         batch.column("content").to_pylist()):
-                try:
-                    objects = list(parse(content or b""))
-                except ET.ParseError as exc:
-                    add(filename, None, None, None, f"unparseable: {exc}")
-                    continue
-                for dump_time, mo, params in objects:
-                    add(filename, dump_time, mo, params, None)
-            yield pa.RecordBatch.from_pydict(out, schema=PARSED_ARROW_SCHEMA)
+            for filename, content in zip(batch.column("member_path"), batch.column("content"), strict=True):
+                for rows in batched(_file_rows(filename.as_py(), content.as_py() or b"", PARSERS[kind]), OBJECTS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(rows), schema=PARSED_ARROW_SCHEMA)
     return run
 
 
