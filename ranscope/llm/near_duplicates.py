@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranscope.llm.common import BLANKS, whole_text, written
@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 # 21 bands of 6 components: texts of similarity 0.8 share a band with probability 0.998, of 0.9 with 1 - 1e-7.
 BANDS = 21
 ROWS = 6
+# Keeps rounding from turning down a pair whose similarity is exactly the threshold.
+SLACK = 1e-6
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -130,14 +132,23 @@ def shingles(text: str) -> Counter:
     return Counter(zip(*[words[k:] for k in range(min(WORDS, len(words)))], strict=False))
 
 
+def _slices(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``size`` bytes of text, at least one row each."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size)))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _text_bands(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, text_key, buckets``; the key is the hash of the canonical words, texts without words have no buckets."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in _slices(batch, 2):
                 texts = part.column(2)
                 filled = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
                 buckets = np.empty(len(texts), object)
@@ -172,6 +183,63 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(run, "leader binary, member binary, linked boolean"))
 
 
+def _shingle_rows(texts: DataFrame) -> DataFrame:
+    """``text_key, shingle, weight, total, plain`` for every distinct shingle of ``texts`` (text_key, words).
+
+    ``total`` is the weight of the whole text, ``plain`` says that none of its shingles repeats.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch, 1):
+                row, shingle, weight = _weighted_shingles(part.column(1))
+                total = np.bincount(row, weight, part.num_rows).astype(np.int64)
+                plain = total == np.bincount(row, minlength=part.num_rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), pa.array(shingle.view(np.int64)), pa.array(weight.astype(np.int64)),
+                     pa.array(total[row]), pa.array(plain[row])], ["text_key", "shingle", "weight", "total", "plain"])
+
+    return texts.select("text_key", "words").mapInArrow(run, "text_key binary, shingle long, weight long, total long, plain boolean")
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``text_key, shingle, before, total, plain``: the shingles by which ``texts`` can find all their similar texts.
+
+    Shingles are put in one order for all texts, the rarest first. Of the
+    shingles that two texts share, take the first: all that lie before it
+    are missing in the other text. ``before`` is their weight. In similar
+    texts it is at most a fifth of the whole, so later shingles aren't needed,
+    nor are those that no other text has.
+    """
+    rows = written(_shingle_rows(texts), "shingles")
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rarest_first = Window.partitionBy("text_key").orderBy(F.coalesce("n", F.lit(1)), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.join(common, "shingle", "left")
+            .withColumn("before", F.sum("weight").over(rarest_first) - F.col("weight"))
+            .filter(F.col("n").isNotNull() & (F.col("before") <= (1 - SIMILARITY) * F.col("total") + SLACK))
+            .select("text_key", "shingle", "before", "total", "plain"))
+
+
+def possible_links(rare: DataFrame) -> DataFrame:
+    """``leader, member, leader_class, member_class, common``: pairs of different classes that may be similar.
+
+    ``rare`` has the columns of :func:`rare_shingles` and ``class``. No similar
+    pair is missing. With shares u and v of two texts outside each other, their
+    similarity is at most 1 / (1 + u / (1 - u) + v / (1 - v)); without repeated
+    shingles, their sizes also tell how many they must share.
+    """
+    several = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
+    rare = written(rare.join(several.select("shingle"), "shingle", "left_semi")
+                   .withColumn("apart", F.col("before") / (F.col("total") - F.col("before"))), "rare_shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    shared = SIMILARITY / (1 + SIMILARITY) * (F.col("a.total") + F.col("b.total")) - SLACK
+    enough = (F.col("a.total") - F.col("a.before") >= shared) & (F.col("b.total") - F.col("b.before") >= shared)
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.text_key") < F.col("b.text_key"))
+                   & (F.col("a.class") != F.col("b.class")) & (F.col("a.apart") + F.col("b.apart") <= 1 / SIMILARITY - 1 + SLACK)
+                   & (~F.col("a.plain") | ~F.col("b.plain") | enough))
+            .groupBy(F.col("a.text_key").alias("leader"), F.col("b.text_key").alias("member"))
+            .agg(F.first("a.class").alias("leader_class"), F.first("b.class").alias("member_class"), F.count(F.lit(1)).alias("common")))
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (columns ``low``, ``high`` with low < high).
 
@@ -209,17 +277,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts of fewer than five words are one shingle. Ids may repeat: each row
     belongs to the class of its text.
 
-    In each bucket the members are compared with the bucket's leader, not with
-    each other. Those that are not in the leader's class by then are compared
-    with further leaders, four times as many each time, until the bucket holds
-    one class or all its classes have met. No bucket is gathered in a task or
-    capped.
+    Each text is first compared with one other: the most central text of its
+    buckets, which gathers most copies at once. Where a bucket still holds
+    several classes, their texts are compared if they share a shingle so rare
+    that they may be similar (:func:`possible_links`), whether they share a
+    bucket or not. No bucket is gathered in a task or capped.
     """
     rows = written(_text_bands(docs, id_col, text_col), "text_bands")
     nodes = rows.groupBy("text_key").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
     members = nodes.select(F.explode("buckets").alias("bucket"), F.col("text_key").alias("member"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    left = written(members.join(shared, "bucket", "left_semi"), "bucket_members")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # A text is the more central, the more texts lie in its buckets.
+    left = written(members.join(shared, "bucket").groupBy("member").agg(F.sum("n").alias("central"), F.collect_list("bucket").alias("buckets"))
+                   .select("member", "central", F.explode("buckets").alias("bucket")), "bucket_members")
 
     # The words of every text in a shared bucket, fetched once by the id of one row that has them.
     wanted = left.select(F.col("member").alias("text_key")).distinct().join(nodes.select("text_key", "id"), "text_key")
@@ -234,28 +304,28 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def judge(pairs: DataFrame) -> DataFrame:
         judged = written(_similar(pairs, texts), "judged_pairs")
-        return judged.filter("linked").select(F.col("leader").alias("low"), F.col("member").alias("high"))
+        return judged.filter("linked").select(F.least("leader", "member").alias("low"), F.greatest("leader", "member").alias("high"))
 
-    # First each text meets only the lowest leader of all its buckets, which settles most copies.
-    first = left.groupBy("bucket").agg(F.min("member").alias("leader"))
-    links = judge(left.join(first, "bucket").filter("leader < member").groupBy("member").agg(F.min("leader").alias("leader")))
+    central = left.groupBy("bucket").agg(F.max(F.struct("central", "member")).alias("leader"))
+    first = left.join(central, "bucket").groupBy("member").agg(F.max("leader").alias("leader")).select("member", F.col("leader.member").alias("leader"))
+    links = judge(first.filter("leader <> member"))
+    linked = written(connected_classes(links), "linked_texts")
+
+    left = written(with_class(left.select("bucket", "member"), "member"), "bucket_members")
+    several = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
+    open_texts = written(left.join(several.select("bucket"), "bucket", "left_semi").select(F.col("member").alias("text_key"), "class").distinct(), "open_texts")
+    rare = rare_shingles(texts.join(open_texts, "text_key", "left_semi"))
+    pairs = written(possible_links(rare.join(open_texts, "text_key")), "possible_links")
+    # Of two classes, the pair with most in common goes first: if it is linked, the others needn't be compared.
+    best = written(pairs.groupBy(F.least("leader_class", "member_class"), F.greatest("leader_class", "member_class"))
+                   .agg(F.max(F.struct("common", "leader", "member")).alias("pair")).select("pair.leader", "pair.member"), "best_pairs")
+    links = links.union(judge(best))
+    linked = written(connected_classes(links), "linked_texts")
+    rest = pairs.select("leader", "member").join(best, ["leader", "member"], "left_anti")
+    for end in ("leader", "member"):
+        rest = with_class(rest, end).withColumnRenamed("class", f"{end}_class")
+    links = links.union(judge(rest.filter("leader_class <> member_class").select("leader", "member")))
     linked = written(connected_classes(links), "linked_texts")
-    left, leaders = with_class(left, "member"), 1
-    while True:
-        several = left.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
-        left = written(left.join(several.select("bucket"), "bucket", "left_semi"), "bucket_members")
-        if left.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("member", F.lit(leaders)), F.lit(leaders))
-        chosen = written(left.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("member", "class")).alias("leader"))
-                         .select("bucket", F.col("leader.member").alias("leader"), F.col("leader.class").alias("leader_class")), "leaders")
-        links = links.union(judge(left.join(chosen, "bucket").filter("class <> leader_class").select(
-            F.least("leader", "member").alias("leader"), F.greatest("leader", "member").alias("member")).distinct()))
-        linked = written(connected_classes(links), "linked_texts")
-        # The leaders have met all others: they and the classes they are in by now are done in this bucket.
-        done = with_class(chosen.select("bucket", "leader"), "leader").select("bucket", "class").distinct()
-        left = with_class(left.drop("class"), "member").join(done, ["bucket", "class"], "left_anti")
-        leaders *= 4
 
     per_text = (rows.groupBy("text_key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
                 .join(linked, F.col("text_key") == F.col("node"), "left")

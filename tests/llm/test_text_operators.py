@@ -65,6 +65,27 @@ def test_near_duplicate_classes_match_all_pairs(documents):
     assert Counter((r.doc_id, r.class_id) for r in near_duplicates.near_duplicate_classes(documents).collect()) == want
 
 
+def test_rare_shingles_find_every_similar_pair(spark):
+    """Altered copies around the threshold, of unequal lengths, some with repeated passages."""
+    rng = random.Random(5)
+    bases = [prose(7, 80).split(), prose(8, 30).split() * 3, ["again"] * 40 + prose(9, 40).split()]
+    texts = {}
+    for k in range(150):
+        words = list(rng.choice(bases))
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(30)}"
+        texts[f"{k:03}".encode()] = " ".join(words[:len(words) - rng.randrange(12)])
+    rows = spark.createDataFrame([(bytearray(k), t) for k, t in texts.items()], "text_key binary, words string")
+    rare = near_duplicates.rare_shingles(rows).withColumn("class", F.col("text_key"))
+    found = {(bytes(r.leader), bytes(r.member)) for r in near_duplicates.possible_links(rare).collect()}
+    counted = {k: near_duplicates.shingles(t) for k, t in texts.items()}
+    pairs = list(itertools.combinations(texts, 2))
+    similar = {(a, b) for a, b in pairs if near_duplicates.similarity(counted[a], counted[b]) >= 0.8}
+    assert len(similar) > 100
+    assert similar <= found
+    assert len(found) < len(pairs) / 2
+
+
 def test_dropping_near_duplicates_keeps_one_row_of_each_class(documents, no_documents):
     classes = near_duplicates.near_duplicate_classes(documents).select("class_key").distinct().count()
     kept = near_duplicates.drop_near_duplicates(documents)
