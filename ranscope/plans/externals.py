@@ -93,13 +93,16 @@ SPECS = [
     _spec(ZTE, UMTS, "ExternalUtranCellFDD", OWNER_SUBNETWORK, "userLabel",
           mcc="mcc", mnc="mnc", lac="lac", ci="cId", rac="rac", psc="primaryScramblingCode", uarfcn_dl="uarfcnDl"),
     _spec(NOKIA, UMTS, "ADJW", OWNER_DN, "name",
-          mcc="AdjwCMCC", mnc="AdjwCMNC", lac="AdjwCLAC", ci="AdjwCCI", psc="AdjwCScrCode", rnc_id="AdjwCRNCid"),
+          mcc="AdjwCMCC", mnc="AdjwCMNC", lac="AdjwCLAC", ci="AdjwCCI", psc="AdjwCScrCode",
+          uarfcn_dl="uarfcn", rnc_id="AdjwCRNCid"),
     _spec(NOKIA, UMTS, "ADJS", OWNER_DN, "name",
           mcc="AdjsMCC", mnc="AdjsMNC", lac="AdjsLAC", ci="AdjsCI", psc="AdjsScrCode", rnc_id="AdjsRNCid"),
     _spec(NOKIA, UMTS, "ADJI", OWNER_DN, "name",
-          mcc="AdjiMCC", mnc="AdjiMNC", lac="AdjiLAC", ci="AdjiCI", psc="AdjiScrCode", rnc_id="AdjiRNCid"),
+          mcc="AdjiMCC", mnc="AdjiMNC", lac="AdjiLAC", ci="AdjiCI", psc="AdjiScrCode",
+          uarfcn_dl="AdjiUARFCN", rnc_id="AdjiRNCid"),
     _spec(NOKIA, UMTS, "LNADJW", OWNER_DN, "name",
-          mcc="uMCC", mnc="uMNC", lac="uLAC", ci="uTargetCid", psc="uScrCode", rnc_id="uRNCid"),
+          mcc="uMCC", mnc="uMNC", lac="uLAC", ci="uTargetCid", psc="uScrCode", uarfcn_dl="uTargetFreq",
+          rnc_id="uRNCid"),
     # ---- 4G targets (lac carries the tracking area code)
     _spec(ERICSSON, LTE, "ExternalEUtranCellFDD", OWNER_ATTR, "ExternalEUtranCellFDD_id", "MeContext_id",
           mcc="mcc", mnc="mnc", lac="tac", ci="localCellId", dl_earfcn="earfcndl"),
@@ -117,6 +120,9 @@ SPECS = [
           mcc="adjlMCC", mnc="adjlMNC", lac="adjlLAC", ci="adjlCI", pci="adjlPhyCellId", dl_earfcn="adjlEarfcn"),
 ]
 
+# Neighbours on the frequency of the cell they hang under; they carry none of their own.
+INTRA_FREQUENCY = (NOKIA, "ADJS")
+
 # Ericsson 4G definitions carry the PCI as a group and a cell id within it.
 ERICSSON_LTE_PCI = ("physicalLayerSubCellId", "physicalLayerCellIdGroup")
 
@@ -149,6 +155,14 @@ def _project(rows: DataFrame, spec: ExternalSpec) -> DataFrame:
         *[_field(spec, o).alias(o) for o in outs])
 
 
+def _with_parent_frequency(defs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fills uarfcn_dl of intra-frequency neighbours from the WCEL above their DISTNAME."""
+    parents = (topo.objects(rows, NOKIA, "WCEL", keep=["load_id"], parent_dn="DISTNAME", uarfcn="UARFCN")
+               .groupBy("load_id", "parent_dn").agg(F.min(F.col("uarfcn").try_cast("int")).alias("uarfcn_dl")))
+    return (defs.drop("uarfcn_dl").withColumn("parent_dn", dn_ancestor(F.col("dn"), "WCEL"))
+            .join(parents, ["load_id", "parent_dn"], "left").drop("parent_dn"))
+
+
 def _attach_owner(defs: DataFrame, rows: DataFrame) -> DataFrame:
     """Fills owner_node of file-, subnetwork- and DN-owned definitions."""
     files = (topo.huawei_file_controller(rows).withColumnRenamed("controller", "file_owner")
@@ -193,17 +207,24 @@ def external_definitions(rows: DataFrame, technology: str, vendors=None, cells:
                          classes=None) -> DataFrame:
     """Definitions of one target technology, one row per (vendor, owner_node, name, lac, ci).
 
+    The fourth vendor defines a 3G neighbour once under each serving cell.
+    Where those give it different frequencies, each frequency has its own
+    row, so a wrong one isn't hidden behind a right one.
+
     ``rows`` are the current rows with ``cls``; ``cells`` the topology's
     cells of every vendor (computed from ``rows`` when not given).
     """
     specs = [s for s in SPECS if s.technology == technology and (vendors is None or s.vendor in vendors)
              and (classes is None or s.cls in classes)]
-    defs = union_all([_project(rows, s) for s in specs])
+    defs = union_all([_with_parent_frequency(_project(rows, s), rows) if (s.vendor, s.cls) == INTRA_FREQUENCY
+                      else _project(rows, s) for s in specs])
     defs = _attach_owner(defs, rows)
     cells = topo.all_cells(rows) if cells is None else cells
     defs = match_cells(defs, cells)
     fields = ["mcc", "mnc", "matched_cell"] + FIELDS[technology]
     key = ["vendor", "technology", "owner_node", "name", "lac", "ci"]
+    if technology == UMTS:
+        key.append(F.when(F.col("vendor") == NOKIA, F.col("uarfcn_dl")).alias("own_frequency"))
     return (defs.groupBy(*key).agg(*[F.min(c).alias(c) for c in fields])
             .select("vendor", "technology", *columns(technology)))
 

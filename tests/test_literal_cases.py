@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ranscope.functions.attrs import first_entries
 from ranscope.plans.audits import missing_one_way_relations, normalized_param_discrepancies
+from ranscope.plans.externals import external_definitions
 from ranscope.plans.relations import RELATION_COLUMNS
 from ranscope.sources.archives import leaves
 from ranscope.sources.staged_csv import load_staged_csv
@@ -61,3 +62,21 @@ def test_equal_numbers_are_no_discrepancy(spark):
                                       ("ERICSSON", "UMTS", "UtranCell", "maximumTransmissionPower", "430")],
                                      "vendor string, technology string, mo string, parameter string, bvalue string")
     assert [r.parameter for r in normalized_param_discrepancies(params, baseline).collect()] == ["maximumTransmissionPower"]
+
+
+def test_fourth_vendor_neighbours_have_a_frequency(spark):
+    rnc = "PLMN-PLMN/RNC-1"
+    target = {"name": "T(7)", "AdjsCI": "7", "AdjsLAC": "1"}
+    objects = [("RNC", {"DISTNAME": rnc, "name": "R"}),
+               ("WCEL", {"DISTNAME": f"{rnc}/WBTS-1/WCEL-1", "UARFCN": " 10700"}),
+               ("WCEL", {"DISTNAME": f"{rnc}/WBTS-1/WCEL-10", "UARFCN": "10750"}),
+               ("ADJS", {"DISTNAME": f"{rnc}/WBTS-1/WCEL-1/ADJS-1", **target}),
+               ("ADJS", {"DISTNAME": f"{rnc}/WBTS-1/WCEL-10/ADJS-1", **target}),
+               ("ADJS", {"DISTNAME": f"{rnc}/WBTS-1/WCEL-3/ADJS-1", "name": "no parent"}),
+               ("ADJI", {"DISTNAME": f"{rnc}/WBTS-1/WCEL-1/ADJI-1", "name": "I", "AdjiUARFCN": "2950"})]
+    rows = spark.createDataFrame([("L", "f", "NOKIA", "raml20", cls, cls, [Row(name=n, value=v) for n, v in a.items()]) for cls, a in objects],
+                                 "load_id string, filename string, vendor string, format string, mo string, cls string, "
+                                 "params array<struct<name string, value string>>")
+    cells = spark.createDataFrame([("UMTS", "T")], "technology string, cell string")
+    got = {(r.owner_node, r.name, r.matched_cell, r.uarfcn_dl) for r in external_definitions(rows, "UMTS", cells=cells).collect()}
+    assert got == {("R", "T(7)", "T", 10700), ("R", "T(7)", "T", 10750), ("R", "no parent", None, None), ("R", "I", None, 2950)}
