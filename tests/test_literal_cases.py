@@ -64,6 +64,15 @@ def test_equal_numbers_are_no_discrepancy(spark):
     assert [r.parameter for r in normalized_param_discrepancies(params, baseline).collect()] == ["maximumTransmissionPower"]
 
 
+def test_pilot_power_is_compared_where_it_has_a_class_of_its_own(spark):
+    params = spark.createDataFrame([("HUAWEI", "n", "s", "c", None, None, None, None, 360.0, None)],
+                                   "vendor string, node string, site string, cell string, scrambling_code int, uarfcn_dl int, "
+                                   "lac int, rac int, cpich_power double, maximum_transmission_power double")
+    baseline = spark.createDataFrame([("HUAWEI", "UMTS", "UPCPICH", "PCPICHPOWER", "330")],
+                                     "vendor string, technology string, mo string, parameter string, bvalue string")
+    assert [(r.cell, r.parameter, r.value) for r in normalized_param_discrepancies(params, baseline).collect()] == [("c", "PCPICHPOWER", "360.0")]
+
+
 def test_fourth_vendor_neighbours_have_a_frequency(spark):
     rnc = "PLMN-PLMN/RNC-1"
     target = {"name": "T(7)", "AdjsCI": "7", "AdjsLAC": "1"}
