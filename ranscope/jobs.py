@@ -398,7 +398,12 @@ def mo_class_tree(spark, folder):
 
 def network_tree(spark, folder):
     m = _model(spark, folder)
-    return trees.network_tree(topo.all_nodes(m.snapshot), topo.all_sites(m.snapshot), m.cells)
+    return trees.network_tree(m.nodes, m.sites, m.cells)
+
+
+def network_tree_items(spark, folder):
+    m = _model(spark, folder)
+    return trees.network_tree_items(m.nodes, m.sites, m.cells)
 
 
 def infer_mo_catalog(spark, folder):

@@ -9,7 +9,7 @@ model writes, below the shared folder:
 * ``snapshot``: the current load's distinct objects with their normalised
   class, partitioned by vendor and class, so each extractor reads only its
   class's files;
-* ``cells``, ``relations``, the external definitions and the typed cell
+* ``nodes``, ``sites``, ``cells``, ``relations``, the external definitions and the typed cell
   parameters of each technology, each built from the written snapshot and
   the written cells.
 
@@ -90,6 +90,14 @@ class NetworkModel:
         rows = snap.with_class(snap.current_rows(self.t.mo_records, self.t.cm_loads, distinct=True))
         return self._table("snapshot", lambda: rows, ("vendor", "cls"))
 
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return self._table("nodes", lambda: topo.all_nodes(self.snapshot))
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        return self._table("sites", lambda: topo.all_sites(self.snapshot))
+
     @cached_property
     def cells(self) -> DataFrame:
         return self._table("cells", lambda: topo.all_cells(self.snapshot))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ranscope.functions.attrs import first_entries
 from ranscope.plans.audits import missing_one_way_relations, normalized_param_discrepancies
 from ranscope.plans.externals import external_definitions
 from ranscope.plans.relations import RELATION_COLUMNS
+from ranscope.plans.trees import network_tree, network_tree_items
 from ranscope.sources.archives import leaves
 from ranscope.sources.staged_csv import load_staged_csv
 from ranscope.sources.text_dumps import ingest_mml
@@ -89,3 +91,24 @@ def test_fourth_vendor_neighbours_have_a_frequency(spark):
     cells = spark.createDataFrame([("UMTS", "T")], "technology string, cell string")
     got = {(r.owner_node, r.name, r.matched_cell, r.uarfcn_dl) for r in external_definitions(rows, "UMTS", cells=cells).collect()}
     assert got == {("R", "T(7)", "T", 10700), ("R", "T(7)", "T", 10750), ("R", "no parent", None, None), ("R", "I", None, 2950)}
+
+
+def test_every_site_and_cell_is_in_the_network_tree(spark):
+    key = "vendor string, technology string, "
+    nodes = spark.createDataFrame([("V", "UMTS", "R", "RNC")], key + "node string, node_type string")
+    sites = spark.createDataFrame([("V", "UMTS", "S", "R"), ("V", "UMTS", "lost", None), ("V", "LTE", "E", None)],
+                                  key + "site string, node string")
+    cells = spark.createDataFrame([("V", "UMTS", "a", "S", "R"), ("V", "UMTS", "b", None, "R"), ("V", "UMTS", "c", "unknown", "R"),
+                                   ("V", "UMTS", "d", "lost", None), ("V", "UMTS", "e", None, "unknown"), ("V", "LTE", "f", "E", None)],
+                                  key + "cell string, site string, node string")
+
+    def names(item):
+        return {item["label"]: [names(i) for i in item["branch"]]} if item["branch"] else item["label"]
+
+    trees = {r.root: (r.root_type, r.children, names(json.loads(r.tree))) for r in network_tree(nodes, sites, cells).collect()}
+    assert trees == {"R": ("RNC", 3, {"R(3)": [{"S(1)": ["a"]}, "b", "c"]}),
+                     "unplaced": ("UNPLACED", 2, {"unplaced(2)": ["e", {"lost(1)": ["d"]}]}),
+                     "E": ("ENODEB", 1, {"E(1)": ["f"]})}
+    items = {(r.cell or r.site or r.root, r.parent, r.children) for r in network_tree_items(nodes, sites, cells).collect()}
+    assert items == {("R", None, 3), ("S", "R", 1), ("a", "S", 0), ("b", "R", 0), ("c", "R", 0), ("unplaced", None, 2),
+                     ("lost", "unplaced", 1), ("d", "lost", 0), ("e", "unplaced", 0), ("E", None, 1), ("f", "E", 0)}
