@@ -41,6 +41,13 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[0][0] + m[0][2:], text)
 
 
+def appends(template: Template) -> Template:
+    """Declare that a template never changes earlier output, and that a turn's text needs only the turns just before it."""
+    template.appends = True
+    return template
+
+
+@appends
 def marked_turns(messages: list[Message]) -> str:
     """The library's template: role and text of each turn between marks."""
     return "".join(f"{TURN}{escape(role)}{BODY}{escape(text)}{END}\n" for role, text in messages)
@@ -50,8 +57,10 @@ def marked_turns(messages: list[Message]) -> str:
 class TurnRenderer:
     """Renders one conversation prefix by prefix.
 
-    The template sees at most ``history`` turns: the first one and the latest.
-    This bounds the work and memory of endless conversations.
+    The template sees all turns so far, as it may rewrite or count any of
+    them; the work grows with the square of a conversation's turns. One
+    declared with ``appends`` sees at most ``history`` turns, the first and
+    the latest, which bounds the work and memory of endless conversations.
     """
 
     template: Template
@@ -62,7 +71,7 @@ class TurnRenderer:
 
     def add(self, message: Message) -> tuple[int, str, bool]:
         """``(start, piece, rewritten)``: from offset ``start`` on, the output now reads ``piece``."""
-        if len(self.messages) >= self.history:
+        if getattr(self.template, "appends", False) and len(self.messages) >= self.history:
             self.messages = self.messages[:1] + self.messages[-(self.history // 2):]
             self.before = self.template(self.messages)
         self.messages.append(message)
@@ -86,8 +95,9 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, hi
     ``place`` gives the formatted conversation; where ``rewritten`` is true
     the template changed history from ``start`` on.
 
-    Conversations are dealt out by id and streamed in turn order, so one with
-    very many turns needs no more memory than a short one.
+    Conversations are dealt out by id and streamed in turn order. With a
+    template declared with ``appends``, one with very many turns needs no more
+    memory than a short one; other templates are given the whole conversation.
     """
     id_type = turns.schema["conv_id"].dataType.simpleString()
     turn_type = turns.schema["turn"].dataType.simpleString()

@@ -294,3 +294,17 @@ def test_templates_that_rewrite_history_are_detected():
         flags.append(rewritten)
     assert output == last_answer_whole(messages)
     assert flags == [False, True, True]
+
+
+def test_templates_may_rewrite_any_turn_of_a_long_conversation():
+    def earlier_answers_without_reasoning(messages):
+        last_user = max((i for i, (role, _) in enumerate(messages) if role == "user"), default=-1)
+        return "".join(f"[{i}/{role}:{text.split('|')[-1] if i < last_user else text}]" for i, (role, text) in enumerate(messages))
+
+    # Made-up turns: one question, 100 answers with reasoning, another question.
+    messages = [("user", "q"), *(("assistant", f"reasoning {k}|answer {k}") for k in range(100)), ("user", "more")]
+    renderer, output = chat_format.TurnRenderer(earlier_answers_without_reasoning), ""
+    for message in messages:
+        start, piece, rewritten = renderer.add(message)
+        output = output[:start] + piece
+    assert rewritten and output == earlier_answers_without_reasoning(messages)
