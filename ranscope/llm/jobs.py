@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranscope.llm import bpe, exact_dedup, length_histogram, source_mixing, token_files
+from ranscope.llm import bpe, exact_dedup, length_histogram, merkle, source_mixing, token_files
 from ranscope.llm.hidden_markov import score_texts
 from ranscope.llm.near_duplicates import near_duplicate_classes
 from ranscope.llm.quality_rules import judge_quality
@@ -75,3 +75,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; one in seven, chosen by a checksum of its id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(_documents(spark, folder), held_out)
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents, and which rows it finds changed.
+
+    For the check, texts of one document in three (by a checksum of its id)
+    are put in lower case after the manifest was made.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return merkle.tamper_check(_documents(spark, folder), ["doc_id", "source", "lang", "n_chars", "text"], "lang", "doc_id", changed)

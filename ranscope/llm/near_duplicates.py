@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import BLANKS, whole_text, written
+from ranscope.llm.common import BLANKS, UPPER, whole_text, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -28,8 +28,6 @@ ROWS = 6
 # Keeps rounding from turning down a pair whose similarity is exactly the threshold.
 SLACK = 1e-6
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def canonical_words(text: str) -> Column:
     """The words of a text, A to Z in lower case, joined by single blanks."""
