@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranscope.llm import bpe, exact_dedup, length_histogram, merkle, source_mixing, token_files
+from ranscope.llm import bpe, centroids, exact_dedup, length_histogram, merkle, source_mixing, token_files
 from ranscope.llm.hidden_markov import score_texts
 from ranscope.llm.near_duplicates import near_duplicate_classes
 from ranscope.llm.quality_rules import judge_quality
@@ -85,3 +85,11 @@ def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     return merkle.tamper_check(_documents(spark, folder), ["doc_id", "source", "lang", "n_chars", "text"], "lang", "doc_id", changed)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 finite components among 40, and how far it lies from the centroid."""
+    vectors = centroids.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding", size=64, scale=256)
+    found = centroids.cluster_vectors(vectors, size=64, k=40, order=centroids.first_by_digest(2))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        centroids.centroid_digest().alias("centroid_sha256"))
