@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranscope.llm import bpe, centroids, exact_dedup, length_histogram, merkle, source_mixing, token_files
+from ranscope.llm import bpe, centroids, exact_dedup, length_histogram, merkle, passages, source_mixing, token_files
 from ranscope.llm.hidden_markov import score_texts
 from ranscope.llm.near_duplicates import near_duplicate_classes
 from ranscope.llm.quality_rules import judge_quality
@@ -93,3 +93,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = centroids.cluster_vectors(vectors, size=64, k=40, order=centroids.first_by_digest(2))
     return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
                         centroids.centroid_digest().alias("centroid_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of earlier ones, and a digest of the others."""
+    return passages.cut_repeats(_documents(spark, folder)).select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

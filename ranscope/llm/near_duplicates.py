@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import BLANKS, UPPER, whole_text, written
+from ranscope.llm.common import BLANKS, UPPER, mix, text_slices, whole_text, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -35,13 +35,6 @@ def canonical_words(text: str) -> Column:
     return F.trim(F.regexp_replace(spaced, " {2,}", " "))
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Finaliser that spreads 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, hash and count of every distinct shingle of non-empty canonical texts."""
     words = pc.split_pattern(texts, " ")
@@ -59,8 +52,8 @@ def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndar
         shingle = shingle * np.uint64(0x9E3779B97F4A7C15) + word[k:len(word) - WORDS + 1 + k]
     row = np.repeat(np.arange(len(sizes)), sizes)
     inside = row[:len(shingle)] == row[WORDS - 1:]
-    row, shingle = row[:len(shingle)][inside], _mix(shingle[inside])
-    key = shingle ^ _mix(row.astype(np.uint64) + np.uint64(1))
+    row, shingle = row[:len(shingle)][inside], mix(shingle[inside])
+    key = shingle ^ mix(row.astype(np.uint64) + np.uint64(1))
     order = np.argsort(key)
     first = np.nonzero(np.concatenate([[True], np.diff(key[order]) != 0]))[0]
     return row[order[first]], shingle[order[first]], np.diff(np.append(first, len(order)))
@@ -80,9 +73,9 @@ def prob_minhash(row: np.ndarray, element: np.ndarray, weight: np.ndarray, rows:
     state = element
     while len(row):
         state = state + np.uint64(0x9E3779B97F4A7C15)
-        draw = _mix(state)
+        draw = mix(state)
         time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53) / weight
-        cell = row * components + (_mix(draw) % np.uint64(components)).astype(np.int64)
+        cell = row * components + (mix(draw) % np.uint64(components)).astype(np.int64)
         np.minimum.at(earliest, cell, time)
         won = earliest[cell] == time
         winner[cell[won]] = element[won]
@@ -96,7 +89,7 @@ def band_hashes(texts: pa.Array) -> np.ndarray:
     signature = prob_minhash(*_weighted_shingles(texts), len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
     bucket = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), signature.shape[:2])
     for k in range(ROWS):
-        bucket = _mix(bucket * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
+        bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
     return bucket.view(np.int64)
 
 
@@ -130,23 +123,13 @@ def shingles(text: str) -> Counter:
     return Counter(zip(*[words[k:] for k in range(min(WORDS, len(words)))], strict=False))
 
 
-def _slices(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about ``size`` bytes of text, at least one row each."""
-    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size)))
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def _text_bands(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, text_key, buckets``; the key is the hash of the canonical words, texts without words have no buckets."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, 2):
+            for part in text_slices(batch, 2):
                 texts = part.column(2)
                 filled = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
                 buckets = np.empty(len(texts), object)
@@ -188,7 +171,7 @@ def _shingle_rows(texts: DataFrame) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, 1):
+            for part in text_slices(batch, 1):
                 row, shingle, weight = _weighted_shingles(part.column(1))
                 total = np.bincount(row, weight, part.num_rows).astype(np.int64)
                 plain = total == np.bincount(row, minlength=part.num_rows)
