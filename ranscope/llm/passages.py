@@ -33,7 +33,7 @@ from ranscope.llm.common import BLANKS, mix, text_slices, whole_text, written
 
 WINDOW = 20
 # Words of an anchor; a window holds GRAMS of them.
-ANCHOR = 8
+ANCHOR = 6
 GRAMS = WINDOW - ANCHOR + 1
 # Reference passages (of up to WINDOW + GRAMS - 1 words) in one automaton, and places streamed past one copy of it.
 SHARD = 3000
@@ -157,7 +157,7 @@ def _anchors(texts: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(offsets, pa.array(start, pa.int32())), pa.ListArray.from_arrays(offsets, pa.array(count, pa.int32()))],
                     ["id", "text_key", "anchors", "starts", "counts"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key long, anchors array<long>, starts array<int>, counts array<int>")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key int, anchors array<long>, starts array<int>, counts array<int>")
 
 
 def _pieces(texts: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def _pieces(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same), anchor, start, first, pa.array(pieces, pa.string())],
                                                  ["id", "text_key", "anchor", "start", "first", "words"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key long, anchor long, start int, first boolean, words string")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key int, anchor long, start int, first boolean, words string")
 
 
 def window_bits(matches: Iterable[int]) -> int:
@@ -216,45 +216,67 @@ def stream_past(pieces: DataFrame, key: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(kept.column(k) for k in (4, 5, 6)), pa.array(found, pa.int64()), kept.column(3)],
                                              ["id", "text_key", "start", "found", "words"])
 
-    return both.mapInArrow(run, f"id {pieces.schema['id'].dataType.simpleString()}, text_key long, start int, found long, words string")
+    return both.mapInArrow(run, f"id {pieces.schema['id'].dataType.simpleString()}, text_key int, start int, found long, words string")
+
+
+def _at_several_places(places: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once. Only keys are counted, so long rows needn't be moved for it."""
+    several = written(places.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key), "keys_at_several_places")
+    return places.join(several, key, "left_semi")
 
 
 def _mark_first(places: DataFrame, key: str) -> DataFrame:
-    """``places`` of keys that occur at several ones, with ``first``: whether it is the key's earliest."""
+    """``places`` with ``first``: whether a row is the earliest place of its key."""
     place = F.struct("id", "text_key", "start")
-    earliest = (places.groupBy(F.col(key).alias("of")).agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-                .filter(~F.col("earliest").eqNullSafe(F.col("latest"))).drop("latest"))
+    earliest = places.groupBy(F.col(key).alias("of")).agg(F.min(place).alias("earliest"))
     return places.join(earliest, F.col(key) == F.col("of")).withColumn("first", place.eqNullSafe(F.col("earliest"))).drop("of", "earliest")
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, text_key, starts``: first words of all windows that also start earlier, for texts that have any.
+def _spans(repeats: DataFrame) -> DataFrame:
+    """``id, text_key, begins, ends``: the maximal spans of words covered by the windows found in each text."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins, ends = [], []
+            for row in batch.column(2):
+                start, found = (row.values.field(k).to_numpy(zero_copy_only=False) for k in range(2))
+                windows = np.unique(np.concatenate([start[(found >> j) & 1 == 1] + j for j in range(GRAMS)]))
+                apart = np.nonzero(np.diff(windows) > WINDOW)[0]
+                begins.append(windows[np.append(0, apart + 1)])
+                ends.append(windows[np.append(apart, len(windows) - 1)] + WINDOW)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(begins, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))],
+                                             ["id", "text_key", "begins", "ends"])
+
+    return repeats.mapInArrow(run, f"id {repeats.schema['id'].dataType.simpleString()}, text_key int, begins array<int>, ends array<int>")
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, text_key, begins, ends``: spans of words that lie in windows which also start earlier, for texts that have any.
 
     Places are ordered by id (null first), then by text for rows of one id,
     then by position. Rows equal in id and text count as one document.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_key"), plain_words(text_col).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(whole_text(text_col)).alias("text_key"), plain_words(text_col).alias("words"))
     anchors = written(_anchors(texts), "anchors")
-    several = written(anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().filter("count > 1").select("anchor"), "shared_anchors")
     runs = anchors.select("id", "text_key", F.explode(F.arrays_zip("anchors", "starts", "counts")).alias("r")).select(
         "id", "text_key", F.col("r.anchors").alias("anchor"), F.col("r.starts").alias("start"), F.col("r.counts").alias("n"))
-    runs = written(runs.join(several, "anchor", "left_semi"), "shared_runs")
+    runs = written(_at_several_places(runs, "anchor"), "shared_runs")
     per_text = _mark_first(runs, "anchor").groupBy("id", "text_key").agg(F.collect_set(F.struct("anchor", "start", "n", "first")).alias("runs"))
     per_text = per_text.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), "runs")
     pieces = written(_pieces(texts.join(per_text, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")))
                              .select("id", "text_key", "words", "runs")), "pieces")
     judged = written(stream_past(pieces, "anchor"), "judged_pieces")
 
-    # Windows that their anchor's first place doesn't have.
+    # Windows that their anchor's first place doesn't have: few of them occur twice.
     words = F.split("words", " ")
     numbers = F.sequence(F.lit(0), F.size(words) - WINDOW)
     left = judged.select("id", "text_key", "start", "words", F.explode(F.filter(numbers, lambda j: F.getbit("found", j) == 0)).alias("j"))
     left = left.select("id", "text_key", (F.col("start") + F.col("j")).alias("start"), F.array_join(F.slice(words, F.col("j") + 1, WINDOW), " ").alias("words"))
-    left = written(left.withColumn("window", F.unhex(F.md5(F.col("words").cast("binary")))), "open_windows")
+    left = written(left.withColumn("hash", F.xxhash64("words")), "open_windows")
+    left = written(_at_several_places(left, "hash").withColumn("window", F.unhex(F.md5(F.col("words").cast("binary")))).drop("hash"), "open_repeats")
     again = written(stream_past(_mark_first(left, "window"), "window"), "judged_windows")
 
     found = judged.select("id", "text_key", "start", "found").union(again.select("id", "text_key", "start", "found")).filter("found <> 0")
-    return found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "found")).alias("repeats"))
+    return _spans(found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "found")).alias("repeats")))
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,27 +286,22 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Null and empty texts have no words; texts shorter than a window stay whole.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    repeats = repeated_windows(docs, id_col, text_col).select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), "repeats")
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_key"), plain_words(text_col).alias("words"))
-    joined = texts.join(repeats, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left").select("id", "words", "repeats")
+    spans = written(repeated_spans(docs, id_col, text_col), "repeated_spans").withColumnsRenamed({"id": "__id", "text_key": "__key"})
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(whole_text(text_col)).alias("text_key"), plain_words(text_col).alias("words"))
+    joined = texts.join(spans, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left").select("id", "words", "begins", "ends")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 1):
                 sizes, removed, kept = [], [], []
-                for text, repeat in zip(part.column(1).to_pylist(), part.column(2), strict=True):
+                for text, begins, ends in zip(*(part.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
                     sizes.append(text.count(" ") + 1 if text else 0)
                     removed.append(0)
-                    if repeat.is_valid:
-                        edge = np.zeros(sizes[-1] + 1, np.int64)
-                        start, found = (repeat.values.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-                        for j in range(GRAMS):
-                            at = start[(found >> j) & 1 == 1] + j
-                            np.add.at(edge, at, 1)
-                            np.add.at(edge, at + WINDOW, -1)
-                        stays = np.cumsum(edge)[:-1] == 0
-                        removed[-1] = int((~stays).sum())
-                        text = " ".join(np.array(text.split(" "), object)[stays].tolist())
+                    if begins:
+                        words, stays = text.split(" "), []
+                        for begin, end in zip([0, *ends], [*begins, len(words)], strict=True):
+                            stays += words[begin:end]
+                        removed[-1], text = len(words) - len(stays), " ".join(stays)
                     kept.append(text)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                                                  ["id", "n_words", "n_removed", "text"])
