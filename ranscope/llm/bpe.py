@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import whole_text
+from ranscope.llm.common import MEMO_LENGTH, whole_text
 
 WORD_END = "</w>"
 # Stands for the word-end suffix inside token strings, so each is one character.
@@ -34,13 +34,18 @@ MEMO_ENTRIES = 1 << 18
 
 
 class Memo(dict):
-    """Results of ``make`` by argument: the latest ``MEMO_ENTRIES`` and, of those before, what is used again."""
+    """Results of ``make`` by argument: the latest ``MEMO_ENTRIES`` and, of those before, what is used again.
+
+    Arguments of more than ``MEMO_LENGTH`` characters are worked out each time.
+    """
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make, self.older = make, {}
 
     def __missing__(self, key: str):
+        if len(key) > MEMO_LENGTH:
+            return self.make(key)
         if len(self) >= MEMO_ENTRIES:
             self.older = dict(self)
             self.clear()
@@ -121,6 +126,8 @@ class PairEncoder:
                     pair = out[-1], token
                     fits = self.compatible.get(pair)
                     if fits is None:
+                        if len(self.compatible) >= MEMO_ENTRIES:
+                            self.compatible.clear()
                         fits = self.compatible[pair] = self._compatible(*pair)
                     if fits:
                         break

@@ -15,6 +15,8 @@ from ranscope.session import new_run_dir
 # The characters that separate words: blank, tab, line feed, vertical tab,
 # form feed and carriage return. Python's bytes.split() splits at the same six.
 BLANKS = " \t\n\x0b\x0c\r"
+# Longer strings aren't remembered by the workers: they rarely come again and would fill the memory.
+MEMO_LENGTH = 64
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -49,3 +51,17 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> It
         end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size)))
         yield batch.slice(at, end - at)
         at = end
+
+
+def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` (``id, key, kept``, one row per row of ``docs``) keeps, one of each repeated one.
+
+    Only ids and keys are compared. Rows to drop are usually few, so texts
+    stay where they are; just rows that occur several times are gathered.
+    """
+    named = written(verdicts.groupBy("id", "key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                    .filter("not kept or n > 1").select(F.col("id").alias("__id"), F.col("key").alias("__named"), "kept"), "dropped_rows")
+    keyed = docs.withColumn("__key", key)
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__named"))
+    repeated = keyed.join(named.filter("kept").drop("kept"), same, "left_semi").dropDuplicates([id_col, "__key"])
+    return keyed.join(named.drop("kept"), same, "left_anti").union(repeated).drop("__key")

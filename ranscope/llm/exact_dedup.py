@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import BLANKS, whole_text, written
+from ranscope.llm.common import BLANKS, keep_rows, whole_text, written
 
 
 def md5_bytes(text: Column) -> Column:
@@ -57,10 +57,5 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
-    def row_key(digest: Column) -> Column:
-        return F.concat_ws(":", digest, F.col(id_col).cast("string"))
-
-    stays = (exact_copies(docs, id_col, text_col).filter("kept")
-             .select(row_key(F.col("text_sha256")).alias("__row_key")))
-    keyed = docs.withColumn("__row_key", row_key(F.sha2(_content(text_col).cast("binary"), 256)))
-    return keyed.join(stays, "__row_key", "left_semi").dropDuplicates(["__row_key"]).drop("__row_key")
+    verdicts = exact_copies(docs, id_col, text_col).select(F.col(id_col).alias("id"), F.col("text_sha256").alias("key"), "kept")
+    return keep_rows(docs, F.sha2(_content(text_col).cast("binary"), 256), verdicts, id_col)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import BLANKS, UPPER, mix, text_slices, whole_text, written
+from ranscope.llm.common import BLANKS, UPPER, keep_rows, mix, text_slices, whole_text, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -321,14 +321,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each class, all columns as they were."""
-    def row_key(text_key: str, id_: str) -> Column:
-        return F.concat_ws(":", F.hex(text_key), F.col(id_).cast("string"))
-
-    # Several rows of a class may carry its smallest id: one of them stays.
-    stays = (near_duplicate_classes(docs, id_col, text_col).filter("kept")
-             .groupBy("class_key").agg(F.min("text_key").alias("text_key"), F.first("class_id").alias("class_id"))
-             .select(row_key("text_key", "class_id").alias("__row_key")))
-    keyed = (docs.withColumn("__text_key", F.unhex(F.md5(canonical_words(text_col).cast("binary"))))
-             .withColumn("__row_key", row_key("__text_key", id_col)))
-    return (keyed.join(stays, "__row_key", "left_semi").dropDuplicates(["__row_key"])
-            .drop("__row_key", "__text_key"))
+    rows = written(near_duplicate_classes(docs, id_col, text_col).select(F.col(id_col).alias("id"), F.col("text_key").alias("key"), "class_key", "kept"), "class_rows")
+    # Several rows of a class may carry its smallest id: one text of them stays.
+    stays = rows.filter("kept").groupBy("class_key").agg(F.min("key").alias("stays"))
+    verdicts = rows.join(stays, "class_key").select("id", "key", (F.col("kept") & (F.col("key") == F.col("stays"))).alias("kept"))
+    return keep_rows(docs, F.unhex(F.md5(canonical_words(text_col).cast("binary"))), verdicts, id_col)

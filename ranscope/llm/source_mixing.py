@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     own, and the last epoch stops at the block that fills the source's budget,
     which is met to within one block. ``mix_order`` in [0, 1) interleaves the
     blocks of all sources: sorting by (``mix_order``, id) gives the training
-    order. Documents without words are read once.
+    order. Documents without words are read once. Input columns with one of
+    the three names are replaced.
 
     Only sums per source and block are joined back to the documents; no
     source is gathered in one task.

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import whole_text, written
+from ranscope.llm.common import MEMO_LENGTH, whole_text, written
 from ranscope.session import new_run_dir
 
 MAX_CODE_BITS = 18
@@ -83,12 +83,19 @@ class PieceTokenizer:
         # Where all blanks are such places, the plain split is the same and faster.
         split = [PIECE.split(text) if OTHER_BLANK.search(text) else text.split(" ") for text in texts]
         heads = [pieces[0] for pieces in split]
-        self._learn_first(list(set(heads).difference(self.first)))
+        new_heads = list(set(heads).difference(self.first))
+        self._learn_first(new_heads)
         for pieces in split:
             pieces[0] = ""
         self.behind[""] = b""
-        self._learn_behind(list(set().union(*split).difference(self.behind)))
-        return [self.first[head] + b"".join(map(self.behind.__getitem__, pieces)) for head, pieces in zip(heads, split, strict=True)]
+        new_pieces = list(set().union(*split).difference(self.behind))
+        self._learn_behind(new_pieces)
+        ids = [self.first[head] + b"".join(map(self.behind.__getitem__, pieces)) for head, pieces in zip(heads, split, strict=True)]
+        for known, new in ((self.first, new_heads), (self.behind, new_pieces)):
+            for piece in new:
+                if len(piece) > MEMO_LENGTH:
+                    del known[piece]
+        return ids
 
 
 _tokenizers: dict[str, PieceTokenizer] = {}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import whole_text, written
+from ranscope.llm.common import MEMO_LENGTH, whole_text, written
 
 LETTERS = re.compile(r"[^\W\d_]+")
 MEMO_ENTRIES = 1 << 18
@@ -45,8 +45,9 @@ class TermFinder:
             terms = [self.vocabulary[t] for t in terms if t in self.vocabulary]
         if len(self.known) >= MEMO_ENTRIES:
             self.known.clear()
-        self.known[word] = made = tuple(terms)
-        return made
+        if len(word) <= MEMO_LENGTH:
+            self.known[word] = tuple(terms)
+        return tuple(terms)
 
     def __call__(self, text: str) -> set:
         found: set = set()
@@ -197,12 +198,8 @@ def toxicity(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: st
 
 def drop_toxic(docs: DataFrame, chain: Chain, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text the last category's model rejects, all columns as they were."""
-    at = docs.columns.index(text_col)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = TermFinder(chain.vocabulary)
-        for batch in batches:
-            p = chain.predict([np.fromiter(finder(t.as_py() or ""), np.int64) for t in batch.column(at)])
-            yield batch.filter(pa.array(p[:, -1] < threshold))
-
-    return docs.mapInArrow(run, docs.schema)
+    text_hash = F.unhex(F.md5(whole_text(text_col).cast("binary")))
+    keyed = docs.withColumn("__text_hash", text_hash)
+    judged = toxicity(keyed.select("__text_hash", F.col(text_col).alias("text")), chain, "__text_hash", "text", threshold)
+    rejected = written(judged.filter("toxic").select("__text_hash").distinct(), "rejected_texts")
+    return keyed.join(rejected, "__text_hash", "left_anti").drop("__text_hash")
