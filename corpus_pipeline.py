@@ -36,8 +36,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources repeated up to twice."""
-    return mix_sources(docs).select(docs.columns)
+    """Every document at least once, those of small sources repeated up to twice, in the order to train in."""
+    return mix_sources(docs).orderBy("mix_order", "doc_id").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
