@@ -183,7 +183,7 @@ def _attach_owner(defs: DataFrame, rows: DataFrame) -> DataFrame:
     owner = (F.when(kind == OWNER_ATTR, F.col("owner_node"))
              .when(kind == OWNER_FILE, F.col("file_owner"))
              .when(kind == OWNER_SUBNETWORK, F.col("sn_owner"))
-             .otherwise(F.coalesce("ctrl_owner", "enb_owner")))
+             .otherwise(F.coalesce("ctrl_owner", "enb_owner", "ctrl_dn", "enb_dn")))
     return d.withColumn("owner_node", owner)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranscope.functions.attrs import attr
+from ranscope.functions.classes import NORMALISED_FORMATS
 from ranscope.functions.radio import dn_parent, qualified_name, site_from_cell_name
 
 ERICSSON, HUAWEI, ZTE, NOKIA = "ERICSSON", "HUAWEI", "ZTE", "NOKIA"
@@ -31,8 +32,14 @@ FILE_KEY = ["load_id", "filename"]
 
 
 def objects(rows: DataFrame, vendor: str, cls: str, keep=FILE_KEY, **attrs: str) -> DataFrame:
-    """Rows of one vendor class with the named attributes read out (cleaned)."""
+    """Rows of one vendor class with the named attributes read out (cleaned).
+
+    ``cls`` is worked out from the class as written. Formats that write it
+    plainly are also filtered by the stored column, which reaches the scan.
+    """
     picked = rows.where((F.col("vendor") == vendor) & (F.col("cls") == cls))
+    if {"mo", "format"} <= set(rows.columns):
+        picked = picked.where((F.col("mo") == cls) | F.col("format").isin(*NORMALISED_FORMATS))
     return picked.select(*keep, *[attr(src).alias(dst) for dst, src in attrs.items()])
 
 

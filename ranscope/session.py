@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Names the shared folder in sessions that were started without spark.checkpoint.dir.
+SHARED_DIR = "spark.ranscope.sharedDir"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "ranscope",
                   extra: dict | None = None) -> SparkSession:
@@ -43,7 +47,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        # A running session doesn't take spark.checkpoint.dir itself any more.
+        spark.conf.set(SHARED_DIR, checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -54,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
     Stateful jobs write new table versions below it; they never write to a
     machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(SHARED_DIR, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:

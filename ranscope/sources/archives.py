@@ -13,10 +13,12 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import lzma
 import posixpath
 import sys
 import tarfile
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -60,6 +62,12 @@ def _member_path(container: str, member: str) -> str:
     return f"{folder}/{flat}" if folder else flat
 
 
+# What damaged, encrypted and oddly compressed archives raise.
+UNREADABLE = (OSError, EOFError, RuntimeError, ValueError, NotImplementedError, zlib.error, lzma.LZMAError, zipfile.BadZipFile, tarfile.TarError)
+# Leaves are handed on once so many bytes have gathered.
+PIECE_BYTES = 32 << 20
+
+
 def is_workbook(data: bytes) -> bool:
     """Whether zip bytes hold an office workbook (kept whole, read by the workbook readers)."""
     try:
@@ -102,7 +110,7 @@ def leaves(path: str, data: bytes, within: frozenset[bytes] = frozenset()):
             yield from leaves(path[:-3] if path.endswith(".gz") else path, inner, within)
             return
         members = list(_members(kind, data))
-    except (OSError, EOFError, zipfile.BadZipFile, tarfile.TarError):
+    except UNREADABLE:
         yield path, data
         return
     for name, content in members:
@@ -110,8 +118,11 @@ def leaves(path: str, data: bytes, within: frozenset[bytes] = frozenset()):
 
 
 def _expand_batches(batches):
+    def empty():
+        return {name: [] for name in LEAF_ARROW_SCHEMA.names}
+
     for batch in batches:
-        out = {name: [] for name in LEAF_ARROW_SCHEMA.names}
+        out, gathered = empty(), 0
         for path, content, received in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist(),
                                            batch.column("received").to_pylist()):
             for member, data in leaves(path, content or b""):
@@ -121,6 +132,10 @@ def _expand_batches(batches):
                 out["digest"].append(hashlib.sha256(data).hexdigest())
                 out["received"].append(received)
                 out["content"].append(data)
+                gathered += len(data)
+                if gathered >= PIECE_BYTES:
+                    yield pa.RecordBatch.from_pydict(out, schema=LEAF_ARROW_SCHEMA)
+                    out, gathered = empty(), 0
         yield pa.RecordBatch.from_pydict(out, schema=LEAF_ARROW_SCHEMA)
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from ranscope.sources.formats import utf8_text
 
 # One RFC 4180 field: quoted (doubled quotes inside) or bare (no quote, no comma).
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# No part gives characters back, so fields of any length are matched without recursion.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole well-formed line, and the fields of one.
-WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
+WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*+$"
 # A comma is put before the line, so an empty first field is found like any other.
 FIELDS = rf",({FIELD})"
 
