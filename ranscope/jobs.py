@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ranscope.functions.classes import normalized_mo
 from ranscope.operators import quality, snapshot, state, versions
 from ranscope.plans import baseline as bl
-from ranscope.plans import exports, radio_codes
+from ranscope.plans import attribute_names, exports, profiles, radio_codes
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
 from ranscope.plans import load as daily_load
@@ -575,3 +575,30 @@ def radio_code_conflicts(spark, folder):
     """Neighbouring cells on one frequency that share a scrambling code, physical cell id or BSIC."""
     m = _model(spark, folder)
     return radio_codes.radio_code_conflicts(m.relations, {tech: m.params(tech) for tech in radio_codes.CODES})
+
+
+def configuration_history(spark, folder):
+    """Every parameter value of the element exports with the period in which it was valid, kept as a table."""
+    history = exports.configuration_history(_export_objects(spark, folder, "configuration_history"))
+    return state.write_version(history, spark, "configuration_history", "history")
+
+
+def numeric_parameter_profiles(spark, folder):
+    """Range and typical values of numeric parameters over all loads; loads that are already summarised aren't read again."""
+    t = _tables(spark, folder)
+    table = versions.folder_of(spark, "numeric_summaries", t.folder)
+    summaries, changed = profiles.updated_summaries(versions.latest(spark, table), t.mo_records)
+    return profiles.merged_profiles(versions.write(summaries, table) if changed else summaries)
+
+
+def unify_attribute_names(spark, folder):
+    """Attributes of different classes and formats that mean the same; objects are also written under the common names."""
+    run = new_run_dir(spark, "unify_attribute_names")
+
+    def write(df, table):
+        return state.write_version(df, spark, "unify_attribute_names", table, run)
+
+    rows = _model(spark, folder).snapshot
+    pairs = write(attribute_names.same_meaning(write(attribute_names.described_cells(rows), "described_cells")), "pairs")
+    write(attribute_names.with_unified_names(rows, attribute_names.unified_names(pairs, write)), "objects")
+    return pairs

@@ -91,3 +91,32 @@ def cell_global_identities(configuration: DataFrame) -> DataFrame:
                .groupBy("technology", "identity").agg(F.count(F.lit(1)).alias("holders")))
     return cells.join(holders, ["technology", "identity"], "left").select(
         "technology", "node", "object_id", "cell", "mcc", "mnc", "identity", "holders")
+
+
+def configuration_history(objects: DataFrame) -> DataFrame:
+    """Every parameter value with the period in which it was valid: ``valid_from`` up to, not including, ``valid_to``.
+
+    An export is valid until the node's next one. A value that stays the same
+    from export to export gives one row; ``valid_to`` is null while it lasts.
+    """
+    times = Window.partitionBy("node").orderBy("exported_at")
+    exports = (objects.select("node", "exported_at").distinct()
+               .select("node", "exported_at", F.row_number().over(times).alias("n"), F.lead("exported_at").over(times).alias("until")))
+    values = (objects.select("node", "exported_at", "mo", "object_id", F.explode(_values(False)).alias("p"))
+              .groupBy("node", "exported_at", "mo", "object_id", F.col("p.parameter").alias("parameter")).agg(F.min("p.value").alias("value"))
+              .join(exports, ["node", "exported_at"]))
+    # Unbroken runs of one value: the export's number less the row's number is the same in each.
+    run = Window.partitionBy(*PARAMETER_KEY, "value").orderBy("n")
+    return (values.withColumn("run", F.col("n") - F.row_number().over(run)).groupBy(*PARAMETER_KEY, "value", "run")
+            .agg(F.min("exported_at").alias("valid_from"), F.max(F.struct("n", "until")).alias("last"))
+            .select(*PARAMETER_KEY, "value", "valid_from", F.col("last.until").alias("valid_to")))
+
+
+def configuration_at(history: DataFrame, at: Column) -> DataFrame:
+    """The whole configuration at one time: for each node, its latest export by then."""
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def values_at(history: DataFrame, times: DataFrame) -> DataFrame:
+    """``times`` (``node, at`` and any further columns) with the values that were valid then."""
+    return configuration_at(times.join(history, "node"), F.col("at"))
