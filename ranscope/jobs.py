@@ -29,7 +29,7 @@ from ranscope.plans import trees
 from ranscope.session import new_run_dir
 from ranscope.sources import archives, catalog, formats, inbox, object_exports, staged_csv, text_dumps, workbook_csv, workbooks, xml_dumps
 from ranscope.streaming import inbox as inbox_stream
-from ranscope.streaming.configuration import run_live_configuration
+from ranscope.streaming.configuration import run_live_baseline, run_live_configuration
 from ranscope.tables import NetworkTables
 
 
@@ -555,6 +555,11 @@ def live_configuration_stream(spark, folder):
     return run_live_configuration(spark, f"{folder.rstrip('/')}/export_files.parquet")
 
 
+def live_parameter_baseline(spark, folder):
+    """The most common value of every parameter in the streamed current configuration; deviating objects are written too."""
+    return run_live_baseline(spark, f"{folder.rstrip('/')}/export_files.parquet")[0]
+
+
 def cell_global_identities(spark, folder):
     """Global identities of 3G and 4G cells per operator; more than one holder is a conflict."""
     merged = exports.merged_configuration(None, _export_objects(spark, folder, "cell_global_identities"))

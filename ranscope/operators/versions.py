@@ -51,3 +51,22 @@ def latest(spark: SparkSession, folder: str, before: str | None = None) -> DataF
     """The newest finished version, or the newest whose label sorts before ``before``; None without one."""
     found = [p for p in finished(spark, folder) if before is None or p.rsplit("/", 1)[1] < before]
     return spark.read.parquet(found[-1]) if found else None
+
+
+def write_parts(df: DataFrame, folder: str) -> None:
+    """Replace the parts of a lasting table that occur in the column ``part`` of ``df``; all others stay as they are."""
+    write(df, folder, partition_by=("part",))
+
+
+def latest_parts(spark: SparkSession, folder: str, parts: list[int] | None = None) -> DataFrame | None:
+    """The newest finished state of each part (or of ``parts``), without the column ``part``; None without any."""
+    newest: dict[int, str] = {}
+    whole = set(finished(spark, folder))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/part=*")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(path) or []:
+        version, part = f"{folder}/{status.getPath().getParent().getName()}", status.getPath().getName()
+        number = int(part.removeprefix("part="))
+        if version in whole and (parts is None or number in parts):
+            newest[number] = max(newest.get(number, ""), f"{version}/{part}")
+    return spark.read.parquet(*newest.values()) if newest else None

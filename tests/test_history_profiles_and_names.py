@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from ranscope.operators.snapshot import with_class
 from ranscope.operators.state import write_version
 from ranscope.plans import attribute_names, exports, profiles
+from ranscope.streaming import configuration as live
 
 PARAMS = "params array<struct<name:string,value:string>>"
 
@@ -109,3 +112,41 @@ def test_renamed_and_ambiguous_attributes(spark):
     attributes = {r.cls: {p.name for x in renamed.where(F.col("cls") == r.cls).collect() for p in x.params} for r in renamed.select("cls").distinct().collect()}
     assert attributes == {"UCELL": {"CELLNAME", "LAC", "CODE", "POWER", "ODD"}, "UNODEB": {"LAC"},
                           "UEXT3GCELL": {"CELLNAME", "LAC", "CODE1", "CODE2", "CODE9", "POWER"}}
+
+
+def cfgsyn(node, at, *cells):
+    """A configuration export of one node; cells are dicts of attributes."""
+    data = "".join(f'<syndata productVersion="V" nermVersion="N" objId="{node},Cell={i}"><Cell><attributes>'
+                   + "".join(f"<{k}>{v}</{k}>" for k, v in c.items()) + "</attributes></Cell></syndata>" for i, c in enumerate(cells))
+    return f'<bulkcm_xml_baseline_syn>\n<fileHeader dateTime="2026-12-0{at}T02:00:00"/><node name="{node}">{data}</node></bulkcm_xml_baseline_syn>'.encode()
+
+
+DELIVERIES = [cfgsyn("E1", 1, {"Hyst": 1, "Mode": "a", "CellId": 7}, {"Hyst": 1}), cfgsyn("E2", 1, {"Hyst": 2, "Gone": 5}),
+              cfgsyn("E1", 2, {"Hyst": 2, "Mode": "b"}), cfgsyn("E2", 3, {"Hyst": 3}), cfgsyn("E3", 1, {"Hyst": 3}), cfgsyn("E1", 1, {"Hyst": 1}, {"Hyst": 1})]
+
+
+@pytest.mark.parametrize("order", list(itertools.islice(itertools.permutations(range(6)), 5, 720, 357)))
+def test_live_baseline_equals_a_full_recount(spark, tmp_path, order):
+    """Exports arrive one by one and in any order; older ones change nothing, vanished values no longer count."""
+    source, folder = str(tmp_path / "in"), str(tmp_path / "state")
+    for i in order:
+        row = [(f"exports/{i}.xml", bytearray(DELIVERIES[i]), day(9))]
+        spark.createDataFrame(row, "path string, content binary, received timestamp").coalesce(1).write.mode("append").parquet(source)
+        usual, other = live.run_live_baseline(spark, source, folder)
+        counts = Counter((r.mo, r.parameter, r.value) for r in live._configuration(spark, folder).collect() if r.parameter != "CellId")
+        want = {}
+        for (mo, parameter, value), n in counts.items():
+            want.setdefault((mo, parameter), []).append((-n, value))
+        assert {tuple(r) for r in usual.collect()} == {(*k, min(v)[1], -min(v)[0], -sum(n for n, _ in v)) for k, v in want.items()}
+    assert {(r.parameter, r.bvalue, r.occurrence, r.total) for r in usual.collect()} == {("Hyst", "3", 2, 3), ("Mode", "b", 1, 1)}
+    assert [(r.node, r.parameter, r.value, r.bvalue) for r in other.collect()] == [("E1", "Hyst", "2", "3")]
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_nodes(spark, tmp_path):
+    source, folder = str(tmp_path / "in"), tmp_path / "state"
+    for n, content in enumerate([*DELIVERIES[:2], DELIVERIES[4], DELIVERIES[2]]):
+        row = [(f"exports/{n}.xml", bytearray(content), day(9))]
+        spark.createDataFrame(row, "path string, content binary, received timestamp").coalesce(1).write.mode("append").parquet(source)
+        live.run_live_configuration(spark, source, str(folder))
+    written = [{p.name for p in v.glob("part=*")} for v in sorted((folder / "table").iterdir())]
+    assert [len(w) for w in written] == [1, 1, 1, 1] and written[0] == written[3] and len(set().union(*written)) == 3
