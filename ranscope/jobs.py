@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ranscope.functions.classes import normalized_mo
 from ranscope.operators import quality, snapshot, state, versions
 from ranscope.plans import baseline as bl
-from ranscope.plans import attribute_names, exports, profiles, radio_codes
+from ranscope.plans import attribute_names, exports, nearest_scope, profiles, radio_codes
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
 from ranscope.plans import load as daily_load
@@ -607,3 +607,10 @@ def unify_attribute_names(spark, folder):
     pairs = write(attribute_names.same_meaning(write(attribute_names.described_cells(rows), "described_cells")), "pairs")
     write(attribute_names.with_unified_names(rows, attribute_names.unified_names(pairs, write)), "objects")
     return pairs
+
+
+def nearest_scope_discrepancies(spark, folder):
+    """Cell parameters that differ from what is usual at their site, else at their controller, else in the network."""
+    t = _tables(spark, folder)
+    values = nearest_scope.placed_values(_model(spark, folder).snapshot, t.process_config, t.parameter_ignore_list)
+    return nearest_scope.nearest_scope_discrepancies(state.write_version(values, spark, "nearest_scope_discrepancies", "values"))

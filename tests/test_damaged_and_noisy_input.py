@@ -11,6 +11,7 @@ import zipfile
 
 from ranscope.operators.snapshot import with_class
 from ranscope.plans import topology
+from ranscope.plans import nearest_scope
 from ranscope.plans.audits import CELL_LEVEL, NODE_LEVEL, SITE_LEVEL, discrepancies
 from ranscope.sources.archives import expand_archives
 from ranscope.sources.staged_csv import load_staged_csv
@@ -89,3 +90,20 @@ def test_class_filter_reaches_the_scan(spark, tmp_path):
             plan = getattr(topology, f"{kind}_{vendor}")(rows)._jdf.queryExecution().executedPlan().toString()
             scans = [line for line in plan.splitlines() if "PushedFilters" in line]
             assert scans and all("EqualTo(mo," in line for line in scans), (vendor, kind)
+
+
+def test_values_are_compared_with_the_nearest_scope_that_has_a_usual_value(spark):
+    """Site s0 has six cells and a habit of its own; the other sites are too small and follow their controller."""
+    rows = [("SYS", {"SYSOBJECTID": "BSC-1"})]
+    for i in range(16):
+        site = 0 if i < 6 else i
+        hyst = 9 if 0 < i < 6 else 3 if i == 15 else 4
+        rows += [("GCELL", {"CELLID": i, "CELLNAME": f"c{i}", "HYST": hyst, "OWN": i, "OFF": 1, "SKIP": i % 3}),
+                 ("CELLBIND2BTS", {"CELLID": i, "BTSID": site})]
+        if site in (0, i):
+            rows.append(("BTS", {"BTSID": site, "BTSNAME": f"s{site}"}))
+    config = spark.createDataFrame([("HUAWEI", "GSM", "GCELL", True), ("HUAWEI", "GSM", "BTS", True)], "vendor string, technology string, mo string, process boolean")
+    ignore = spark.createDataFrame([("GCELL", "SKIP")], "mo string, parameter string")
+    values = nearest_scope.placed_values(staged(spark, rows).distinct(), config, ignore)
+    found = nearest_scope.nearest_scope_discrepancies(values).collect()
+    assert {tuple(r)[3:] for r in found} == {("BSC-1", "s0", "c0", "HYST", "4", "site", "9", 5, 6), ("BSC-1", "s15", "c15", "HYST", "3", "node", "4", 10, 16)}
