@@ -228,7 +228,8 @@ def _at_several_places(places: DataFrame, key: str) -> DataFrame:
 def _mark_first(places: DataFrame, key: str) -> DataFrame:
     """``places`` with ``first``: whether a row is the earliest place of its key."""
     place = F.struct("id", "text_key", "start")
-    earliest = places.groupBy(F.col(key).alias("of")).agg(F.min(place).alias("earliest"))
+    # Written first, so that the join below is one of two stored tables, whose hot keys Spark can split.
+    earliest = written(places.groupBy(F.col(key).alias("of")).agg(F.min(place).alias("earliest")), "earliest_places")
     return places.join(earliest, F.col(key) == F.col("of")).withColumn("first", place.eqNullSafe(F.col("earliest"))).drop("of", "earliest")
 
 
