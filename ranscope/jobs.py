@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ranscope.functions.classes import normalized_mo
 from ranscope.operators import quality, snapshot, state, versions
 from ranscope.plans import baseline as bl
-from ranscope.plans import attribute_names, exports, nearest_scope, profiles, radio_codes
+from ranscope.plans import attribute_names, code_plan, exports, nearby, nearest_scope, profiles, radio_codes
 from ranscope.plans import audits as aud
 from ranscope.plans import daily
 from ranscope.plans import load as daily_load
@@ -614,3 +614,26 @@ def nearest_scope_discrepancies(spark, folder):
     t = _tables(spark, folder)
     values = nearest_scope.placed_values(_model(spark, folder).snapshot, t.process_config, t.parameter_ignore_list)
     return nearest_scope.nearest_scope_discrepancies(state.write_version(values, spark, "nearest_scope_discrepancies", "values"))
+
+
+def missing_nearby_relations(spark, folder):
+    """The ten nearest cells of each 2G cell with a position that it has no relation to."""
+    run = new_run_dir(spark, "missing_nearby_relations")
+
+    def write(df, table):
+        return state.write_version(df, spark, "missing_nearby_relations", table, run)
+
+    m = _model(spark, folder)
+    return nearby.missing_nearby_relations(nearby.nearest_cells(write(nearby.located_cells(m.snapshot), "located"), write), m.relations)
+
+
+def scrambling_code_plan(spark, folder):
+    """New scrambling codes for 3G cells that share theirs with a nearby cell on the same frequency."""
+    run = new_run_dir(spark, "scrambling_code_plan")
+
+    def write(df, table):
+        return state.write_version(df, spark, "scrambling_code_plan", table, run)
+
+    configuration = live_configuration_stream(spark, folder)
+    cells = write(code_plan.umts_cells(configuration), "cells")
+    return code_plan.scrambling_code_plan(cells, code_plan.neighbourhoods(configuration, cells), write)
