@@ -10,7 +10,7 @@ fixed while every word of the corpus counts.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import whole_text, written
+from ranscope.llm.common import text_slices, whole_text, written
 
 FREQUENT_WORDS = 60_000
 CLASSES = 1024
 # The end of a text is counted like a word; no word is empty.
 END = b""
-SEGMENT = 128
+# Symbols of a text that are worked on one after another in training.
+PIECE = 512
 
 
 def split_words(text: str) -> list[bytes]:
@@ -142,106 +143,150 @@ class HiddenMarkov:
         out[order] = score
         return out
 
-    def expected_counts(self, segments: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions (symbols x states) of equally long segments (-1 fills up).
+    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions (symbols x states) of whole texts, none of them empty.
 
-        Segments that continue a text begin with the ``common`` state mix.
+        Long texts are cut into pieces that are worked on side by side. What
+        lies before and after a piece reaches it exactly, as the state it is
+        entered with and the weight of each state at its end.
         """
-        n, length = segments.shape
-        real = segments >= 0
-        emit = self.emit.astype(np.float32)[np.maximum(segments.T, 0)]
-        emit[~real.T] = 1
-        move = self.move.astype(np.float32)
-        ahead = np.empty_like(emit)
-        state = np.where(first[:, None], self.start, common).astype(np.float32)
-        scale = np.empty((length, n, 1), np.float32)
-        for t in range(length):
-            state = (state @ move if t else state) * emit[t]
-            scale[t, :, 0] = state.sum(axis=1)
-            state = state / scale[t]
-            ahead[t] = state
-        behind, moves = np.ones((n, len(move)), np.float32), np.zeros((len(move), len(move)))
-        for t in range(length - 1, -1, -1):
-            after = behind * emit[t] / scale[t]
-            ahead[t] *= behind
+        symbols = np.concatenate(texts)
+        sizes = np.array([len(t) for t in texts])
+        number = -(-sizes // PIECE)
+        last = np.zeros(number.sum(), bool)
+        last[np.cumsum(number) - 1] = True
+        first = np.roll(last, 1)
+        within = np.arange(len(last)) - np.repeat(np.cumsum(number) - number, number)
+        at = np.repeat(np.cumsum(sizes) - sizes, number) + within * PIECE
+        size = np.minimum(np.repeat(sizes, number) - within * PIECE, PIECE)
+
+        before = np.tile(self.start.astype(np.float32), (len(at), 1))
+        after = np.ones_like(before)
+        cut = np.nonzero(~(first & last))[0]
+        through = dict(zip(cut.tolist(), self._transfer(symbols, at[cut], size[cut], first[cut]), strict=True)) if len(cut) else {}
+        for j in np.nonzero(~first)[0].tolist():
+            state = before[j - 1] @ through[j - 1]
+            before[j] = state / state.sum()
+        for j in np.nonzero(~last)[0][::-1].tolist():
+            weight = through[j + 1] @ after[j + 1]
+            after[j] = weight / weight.sum()
+
+        totals = [np.zeros(len(self.start)), np.zeros(self.move.shape), np.zeros(self.emit.shape)]
+        for part in (slice(p, p + 1024) for p in range(0, len(at), 1024)):
+            for total, found in zip(totals, self._piece_counts(symbols, at[part], size[part], first[part], before[part], after[part]), strict=True):
+                total += found
+        return totals[0], totals[1] * self.move, totals[2]
+
+    def _transfer(self, symbols: np.ndarray, at: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Per piece, how likely it leads from each state before it to each state at its end, up to a factor."""
+        order, running, seen = side_by_side(symbols, at, size)
+        emit, move = self.emit.astype(np.float32), self.move.astype(np.float32)
+        # Nothing moves before the first symbol of a text.
+        through, done = np.where(first[order][:, None, None], np.eye(len(move), dtype=np.float32), move), 0
+        for t, n in enumerate(running):
+            ahead = (through[:n] @ move if t else through) * emit[seen[done:done + n]][:, None]
+            through[:n] = ahead / ahead.sum(axis=(1, 2), keepdims=True)
+            done += n
+        return through[np.argsort(order)]
+
+    def _piece_counts(self, symbols: np.ndarray, at: np.ndarray, size: np.ndarray, first: np.ndarray,
+                      before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves (still without their probabilities) and emissions of pieces."""
+        order, running, seen = side_by_side(symbols, at, size)
+        first, before, behind = first[order], before[order], after[order]
+        emit, move = self.emit.astype(np.float32)[seen], self.move.astype(np.float32)
+        begin = np.cumsum([0, *running])
+        ahead, scale = np.empty_like(emit), np.empty((len(seen), 1), np.float32)
+        state = np.where(first[:, None], before, before @ move)
+        for t, n in enumerate(running):
+            here = slice(begin[t], begin[t + 1])
+            state = (state[:n] @ move if t else state) * emit[here]
+            scale[here] = state.sum(axis=1, keepdims=True)
+            state /= scale[here]
+            ahead[here] = state
+        behind /= (ahead[begin[size[order] - 1] + np.arange(len(order))] * behind).sum(axis=1, keepdims=True)
+        moves = np.zeros(move.shape)
+        for t in range(len(running) - 1, -1, -1):
+            n, here = running[t], slice(begin[t], begin[t + 1])
+            arriving = behind[:n] * emit[here] / scale[here]
+            ahead[here] *= behind[:n]
             if t:
-                moves += (ahead[t - 1] * real[:, t, None]).T @ after
-                behind = after @ move.T
-        ahead[~real.T] = 0
-        flat, which = ahead.reshape(-1, len(move)), np.maximum(segments.T, 0).ravel()
-        emitted = np.stack([np.bincount(which, weights=flat[:, k], minlength=len(self.emit)) for k in range(len(move))], axis=1)
-        return ahead[0][first].sum(axis=0, dtype=np.float64), moves * self.move, emitted
-
-
-def cut_segments(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences cut into segments of ``SEGMENT`` symbols, and which of them begin a text."""
-    parts, first = [], []
-    for row in rows:
-        symbols = np.frombuffer(row, "<u2").astype(np.int32)
-        n = -(-len(symbols) // SEGMENT)
-        parts.append(np.pad(symbols, (0, n * SEGMENT - len(symbols)), constant_values=-1))
-        first += [True] + [False] * (n - 1)
-    return np.concatenate(parts).reshape(-1, SEGMENT), np.array(first)
-
-
-def first_model(training: DataFrame, symbols: int, states: int, texts: int = 500) -> HiddenMarkov:
-    """Starting point: states from groups of ``texts`` training texts, chosen by a hash, with similar words."""
-    rows = training.orderBy(F.xxhash64("row"), "row").select("symbols").limit(texts).toPandas()["symbols"]
-    bags = np.zeros((max(len(rows), 1), symbols), np.float32)
-    for i, row in enumerate(rows):
-        found, n = np.unique(np.frombuffer(row, "<u2"), return_counts=True)
-        bags[i, found] = n
-    unit = np.sqrt(bags / np.maximum(bags.sum(axis=1, keepdims=True), 1))
-    # Begin with texts far from each other, then group the others around them.
-    centres = [unit[0]]
-    for _ in range(states - 1):
-        centres.append(unit[np.argmin(np.max(unit @ np.array(centres).T, axis=1))])
-    centres = np.array(centres)
-    for _ in range(10):
-        group = np.argmax(unit @ centres.T, axis=1)
-        sums = np.array([unit[group == k].sum(axis=0) for k in range(states)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    whole = bags.sum(axis=0) + 0.01
-    emit = np.array([bags[group == k].sum(axis=0) for k in range(states)]) + 100 * whole / whole.sum()
-    move = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
-    return HiddenMarkov(np.full(states, 1 / states), move, (emit / emit.sum(axis=1, keepdims=True)).T.astype(np.float64))
+                moves += ahead[begin[t - 1]:begin[t - 1] + n].T @ arriving
+                behind[:n] = arriving @ move.T
+            else:
+                moves += before[~first].T @ arriving[~first]
+        emitted = np.stack([np.bincount(seen, weights=ahead[:, k], minlength=len(self.emit)) for k in range(len(move))], axis=1)
+        return ahead[:len(order)][first].sum(axis=0, dtype=np.float64), moves, emitted
 
 
-def baum_welch(training: DataFrame, model: HiddenMarkov, rounds: int) -> HiddenMarkov:
-    """``rounds`` of re-estimation, each over all training texts.
+def side_by_side(symbols: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """An order of pieces, longest first, how many of them reach each step, and their symbols step by step."""
+    order = np.argsort(-size, kind="stable")
+    running = np.searchsorted(-size[order], -np.arange(size.max()), side="left").tolist()
+    return order, running, np.concatenate([symbols[at[order[:n]] + t] for t, n in enumerate(running)])
+
 
-    Every task adds up the expected counts of its texts; the sums per symbol
-    are formed in Spark, and only the new parameters come to the driver.
+def sum_over_texts(training: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray], rows: int, columns: int) -> np.ndarray:
+    """The sum of ``count(texts)``, a ``rows`` x ``columns`` matrix, over all texts of ``training``.
+
+    Every task adds up its own texts and Spark the tasks' rows, so only one matrix comes to the driver.
     """
+    names = [f"s{k}" for k in range(columns)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((rows, columns))
+        for batch in batches:
+            for part in text_slices(batch, 0, 500_000):
+                total += count([np.frombuffer(row, "<u2").astype(np.int64) for row in part.column(0).to_pylist()])
+        used = np.nonzero(total.any(axis=1))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *map(pa.array, total[used].T.copy())], ["row", *names])
+
+    sums = (training.select("symbols").mapInArrow(run, "row int, " + ", ".join(f"{c} double" for c in names))
+            .groupBy("row").agg(*[F.sum(c).alias(c) for c in names]).toPandas().set_index("row"))
+    return sums.reindex(np.arange(rows), fill_value=0.0)[names].to_numpy()
+
+
+def first_model(training: DataFrame, frequencies: np.ndarray, states: int, rounds: int = 3) -> HiddenMarkov:
+    """Starting point: states from groups of all training texts with similar words.
+
+    One group with the corpus ``frequencies`` is split again and again. Each
+    half prefers other words at first, and ``rounds`` over all texts then
+    move every text to the group that its words are likeliest in.
+    """
+    whole = frequencies / frequencies.sum()
+    lean = np.random.default_rng(1).choice([-0.2, 0.2], len(whole))
+    groups = whole[:, None]
+    while groups.shape[1] < states:
+        split = groups[:, :states - groups.shape[1]]
+        groups = np.concatenate([groups * (1 + lean[:, None]), split * (1 - lean[:, None])], axis=1)
+        for _ in range(rounds):
+            likely = np.log(groups / groups.sum(axis=0)).astype(np.float32)
+
+            def count(texts: list[np.ndarray], likely: np.ndarray = likely) -> np.ndarray:
+                sizes, symbols = np.array([len(t) for t in texts]), np.concatenate(texts)
+                best = np.add.reduceat(likely[symbols], np.cumsum(sizes) - sizes).argmax(axis=1)
+                return np.bincount(symbols * likely.shape[1] + np.repeat(best, sizes), minlength=likely.size).reshape(likely.shape)
+
+            groups = sum_over_texts(training, count, *likely.shape) + 100 * whole[:, None]
+    move = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
+    return HiddenMarkov(np.full(states, 1 / states), move, groups / groups.sum(axis=0))
+
+
+def baum_welch(training: DataFrame, model: HiddenMarkov, rounds: int) -> HiddenMarkov:
+    """``rounds`` of re-estimation, each over all training texts, from their first symbol to their last."""
     states, symbols = len(model.start), len(model.emit)
-    common = np.full(states, 1 / states)
     for _ in range(rounds):
-        def run(batches: Iterable[pa.RecordBatch], model: HiddenMarkov = model, common: np.ndarray = common) -> Iterator[pa.RecordBatch]:
-            starts, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states))
-            for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    segments, first = cut_segments(batch.column(0).slice(at, 256).to_pylist())
-                    for s in range(0, len(segments), 2048):
-                        a, b, c = model.expected_counts(segments[s:s + 2048], first[s:s + 2048], common)
-                        starts, moves, emitted = starts + a, moves + b, emitted + c
-            used = np.nonzero(emitted.sum(axis=1))[0]
-            # Starts and moves travel as rows with negative numbers.
-            number = np.concatenate([used, -1 - np.arange(states + 1)])
-            values = np.concatenate([emitted[used], moves, starts[None]]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array(number, pa.int32()), *map(pa.array, values.T.copy())],
-                                             ["symbol", *[f"s{k}" for k in range(states)]])
-
-        columns = [f"s{k}" for k in range(states)]
-        sums = (training.select("symbols").mapInArrow(run, "symbol int, " + ", ".join(f"{c} float" for c in columns))
-                .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().set_index("symbol"))
-        if not len(sums) or not sums.to_numpy().any():
+        def count(texts: list[np.ndarray], model: HiddenMarkov = model) -> np.ndarray:
+            starts, moves, emitted = model.expected_counts(texts)
+            return np.concatenate([emitted, moves, starts[None]])
+
+        sums = sum_over_texts(training, count, symbols + states + 1, states)
+        if not sums.any():
             return model
-        rows = sums.reindex(np.concatenate([np.arange(symbols), -1 - np.arange(states + 1)]), fill_value=0.0)[columns].to_numpy()
-        emitted, moves, starts = rows[:symbols], rows[symbols:-1] + 1e-3, rows[-1] + 1e-3
+        emitted, moves, starts = sums[:symbols], sums[symbols:-1] + 1e-3, sums[-1] + 1e-3
         # A state keeps a small share of the corpus-wide frequencies, so no symbol is impossible in it.
         whole = emitted.sum(axis=1) + 0.1
         emit = emitted + 0.02 * emitted.sum(axis=0) * (whole / whole.sum())[:, None] + 1e-6
-        common = emitted.sum(axis=0) / emitted.sum()
         model = HiddenMarkov(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     return model
 
@@ -262,7 +307,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     vocabulary, rare_counts = choose_vocabulary(counts)
     coded = written(encode_symbols(texts, vocabulary), "text_symbols")
     training = coded.filter("not held_out")
-    model = baum_welch(training, first_model(training, vocabulary.symbols, states), rounds)
+    frequencies = np.concatenate([vocabulary.counts + 0.1, vocabulary.class_size])
+    model = baum_welch(training, first_model(training, frequencies, states), rounds)
 
     # Counts of rare words come by a join; none of them is frequent enough to be a hot key.
     rare = (coded.select("row", F.explode("rare").alias("word")).join(rare_counts.select("word", "n"), "word", "left")

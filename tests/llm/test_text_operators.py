@@ -241,6 +241,28 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert got == pytest.approx(want)
 
 
+def test_expected_counts_sum_over_all_state_paths(monkeypatch):
+    """Also for texts that are cut into pieces, whose last one may hold a single symbol."""
+    monkeypatch.setattr(hidden_markov, "PIECE", 3)
+    rng = np.random.default_rng(5)
+    start, move, emit = rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1] * 4, 2).T
+    texts = [np.array(t) for t in ([0, 3, 1, 1, 2, 0, 3], [2], [1, 0, 0], [3, 3, 0, 1, 2, 2, 1, 0])]
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    for text in texts:
+        paths = {p: start[p[0]] * emit[text[0], p[0]] * math.prod(move[p[k - 1], p[k]] * emit[text[k], p[k]] for k in range(1, len(text)))
+                 for p in itertools.product(range(2), repeat=len(text))}
+        for path, weight in paths.items():
+            weight /= sum(paths.values())
+            starts[path[0]] += weight
+            for k, state in enumerate(path):
+                emitted[text[k], state] += weight
+                if k:
+                    moves[path[k - 1], state] += weight
+    got = hidden_markov.HiddenMarkov(start, move, emit).expected_counts(texts)
+    for found, want in zip(got, (starts, moves, emitted), strict=True):
+        assert found == pytest.approx(want, abs=1e-5)
+
+
 def test_scores_beat_word_frequencies_on_held_out_texts(spark, documents, no_documents):
     # Two made-up languages; a text keeps to one of them.
     docs = table(spark, [(i, " ".join(("u" if i % 2 else "v") + w for w in prose(i, 100).split()), "a") for i in range(400)])
