@@ -26,7 +26,7 @@ CLASSES = 1024
 # The end of a text is counted like a word; no word is empty.
 END = b""
 # Symbols of a text that are worked on one after another in training.
-PIECE = 512
+PIECE = 2048
 
 
 def split_words(text: str) -> list[bytes]:
@@ -172,7 +172,7 @@ class HiddenMarkov:
             after[j] = weight / weight.sum()
 
         totals = [np.zeros(len(self.start)), np.zeros(self.move.shape), np.zeros(self.emit.shape)]
-        for part in (slice(p, p + 1024) for p in range(0, len(at), 1024)):
+        for part in (slice(p, p + 512) for p in range(0, len(at), 512)):
             for total, found in zip(totals, self._piece_counts(symbols, at[part], size[part], first[part], before[part], after[part]), strict=True):
                 total += found
         return totals[0], totals[1] * self.move, totals[2]
@@ -236,7 +236,7 @@ def sum_over_texts(training: DataFrame, count: Callable[[list[np.ndarray]], np.n
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((rows, columns))
         for batch in batches:
-            for part in text_slices(batch, 0, 500_000):
+            for part in text_slices(batch, 0, 2_000_000):
                 total += count([np.frombuffer(row, "<u2").astype(np.int64) for row in part.column(0).to_pylist()])
         used = np.nonzero(total.any(axis=1))[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *map(pa.array, total[used].T.copy())], ["row", *names])
