@@ -26,7 +26,9 @@ CLASSES = 1024
 # The end of a text is counted like a word; no word is empty.
 END = b""
 # Symbols of a text that are worked on one after another in training.
-PIECE = 2048
+PIECE = 1024
+# State weights are brought back to a sum of one after so many symbols.
+RESCALE = 6
 
 
 def split_words(text: str) -> list[bytes]:
@@ -150,6 +152,8 @@ class HiddenMarkov:
         lies before and after a piece reaches it exactly, as the state it is
         entered with and the weight of each state at its end.
         """
+        # Only the ratios between states matter for a symbol; their sum of one keeps numbers large enough to rescale every few steps.
+        emit, move = (self.emit / self.emit.sum(axis=1, keepdims=True)).astype(np.float32), self.move.astype(np.float32)
         symbols = np.concatenate(texts)
         sizes = np.array([len(t) for t in texts])
         number = -(-sizes // PIECE)
@@ -163,7 +167,7 @@ class HiddenMarkov:
         before = np.tile(self.start.astype(np.float32), (len(at), 1))
         after = np.ones_like(before)
         cut = np.nonzero(~(first & last))[0]
-        through = dict(zip(cut.tolist(), self._transfer(symbols, at[cut], size[cut], first[cut]), strict=True)) if len(cut) else {}
+        through = dict(zip(cut.tolist(), transfer(emit, move, symbols, at[cut], size[cut], first[cut]), strict=True)) if len(cut) else {}
         for j in np.nonzero(~first)[0].tolist():
             state = before[j - 1] @ through[j - 1]
             before[j] = state / state.sum()
@@ -173,50 +177,56 @@ class HiddenMarkov:
 
         totals = [np.zeros(len(self.start)), np.zeros(self.move.shape), np.zeros(self.emit.shape)]
         for part in (slice(p, p + 512) for p in range(0, len(at), 512)):
-            for total, found in zip(totals, self._piece_counts(symbols, at[part], size[part], first[part], before[part], after[part]), strict=True):
+            for total, found in zip(totals, piece_counts(emit, move, symbols, at[part], size[part], first[part], before[part], after[part]), strict=True):
                 total += found
         return totals[0], totals[1] * self.move, totals[2]
 
-    def _transfer(self, symbols: np.ndarray, at: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Per piece, how likely it leads from each state before it to each state at its end, up to a factor."""
-        order, running, seen = side_by_side(symbols, at, size)
-        emit, move = self.emit.astype(np.float32), self.move.astype(np.float32)
-        # Nothing moves before the first symbol of a text.
-        through, done = np.where(first[order][:, None, None], np.eye(len(move), dtype=np.float32), move), 0
-        for t, n in enumerate(running):
-            ahead = (through[:n] @ move if t else through) * emit[seen[done:done + n]][:, None]
-            through[:n] = ahead / ahead.sum(axis=(1, 2), keepdims=True)
-            done += n
-        return through[np.argsort(order)]
-
-    def _piece_counts(self, symbols: np.ndarray, at: np.ndarray, size: np.ndarray, first: np.ndarray,
-                      before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves (still without their probabilities) and emissions of pieces."""
-        order, running, seen = side_by_side(symbols, at, size)
-        first, before, behind = first[order], before[order], after[order]
-        emit, move = self.emit.astype(np.float32)[seen], self.move.astype(np.float32)
-        begin = np.cumsum([0, *running])
-        ahead, scale = np.empty_like(emit), np.empty((len(seen), 1), np.float32)
-        state = np.where(first[:, None], before, before @ move)
-        for t, n in enumerate(running):
-            here = slice(begin[t], begin[t + 1])
-            state = (state[:n] @ move if t else state) * emit[here]
-            scale[here] = state.sum(axis=1, keepdims=True)
-            state /= scale[here]
-            ahead[here] = state
-        behind /= (ahead[begin[size[order] - 1] + np.arange(len(order))] * behind).sum(axis=1, keepdims=True)
-        moves = np.zeros(move.shape)
-        for t in range(len(running) - 1, -1, -1):
-            n, here = running[t], slice(begin[t], begin[t + 1])
-            arriving = behind[:n] * emit[here] / scale[here]
-            ahead[here] *= behind[:n]
-            if t:
-                moves += ahead[begin[t - 1]:begin[t - 1] + n].T @ arriving
-                behind[:n] = arriving @ move.T
-            else:
-                moves += before[~first].T @ arriving[~first]
-        emitted = np.stack([np.bincount(seen, weights=ahead[:, k], minlength=len(self.emit)) for k in range(len(move))], axis=1)
-        return ahead[:len(order)][first].sum(axis=0, dtype=np.float64), moves, emitted
+
+def transfer(emit: np.ndarray, move: np.ndarray, symbols: np.ndarray, at: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per piece, how likely it leads from each state before it to each state at its end, up to a factor."""
+    order, running, seen = side_by_side(symbols, at, size)
+    # Nothing moves before the first symbol of a text.
+    through, done = np.where(first[order][:, None, None], np.eye(len(move), dtype=np.float32), move), 0
+    for t, n in enumerate(running):
+        ahead = (through[:n].reshape(-1, len(move)) @ move).reshape(n, *move.shape) if t else through[:n]
+        np.multiply(ahead, emit[seen[done:done + n]][:, None], out=through[:n])
+        if t % RESCALE == 0:
+            through[:n] /= through[:n].sum(axis=(1, 2), keepdims=True)
+        done += n
+    return (through / through.sum(axis=(1, 2), keepdims=True))[np.argsort(order)]
+
+
+def piece_counts(emit: np.ndarray, move: np.ndarray, symbols: np.ndarray, at: np.ndarray, size: np.ndarray, first: np.ndarray,
+                 before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves (still without their probabilities) and emissions of pieces."""
+    order, running, seen = side_by_side(symbols, at, size)
+    first, before, behind, symbol_count = first[order], before[order], after[order], len(emit)
+    emit = emit[seen]
+    begin = np.cumsum([0, *running]).tolist()
+    ahead, scales = np.empty_like(emit), {}
+    state = np.where(first[:, None], before, before @ move)
+    for t, n in enumerate(running):
+        here = ahead[begin[t]:begin[t + 1]]
+        np.multiply(state[:n] @ move if t else state, emit[begin[t]:begin[t + 1]], out=here)
+        if t % RESCALE == 0:
+            scales[t] = here.sum(axis=1, keepdims=True)
+            here /= scales[t]
+        state = here
+    behind /= (ahead[np.array(begin)[size[order] - 1] + np.arange(len(order))] * behind).sum(axis=1, keepdims=True)
+    moves = np.zeros(move.shape)
+    for t in range(len(running) - 1, -1, -1):
+        n, here = running[t], slice(begin[t], begin[t + 1])
+        arriving = behind[:n] * emit[here]
+        if t in scales:
+            arriving /= scales[t]
+        ahead[here] *= behind[:n]
+        if t:
+            moves += ahead[begin[t - 1]:begin[t - 1] + n].T @ arriving
+            np.matmul(arriving, move.T, out=behind[:n])
+        else:
+            moves += before[~first].T @ arriving[~first]
+    emitted = np.stack([np.bincount(seen, weights=ahead[:, k], minlength=symbol_count) for k in range(len(move))], axis=1)
+    return ahead[:len(order)][first].sum(axis=0, dtype=np.float64), moves, emitted
 
 
 def side_by_side(symbols: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
@@ -236,7 +246,7 @@ def sum_over_texts(training: DataFrame, count: Callable[[list[np.ndarray]], np.n
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((rows, columns))
         for batch in batches:
-            for part in text_slices(batch, 0, 2_000_000):
+            for part in text_slices(batch, 0, 1_000_000):
                 total += count([np.frombuffer(row, "<u2").astype(np.int64) for row in part.column(0).to_pylist()])
         used = np.nonzero(total.any(axis=1))[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *map(pa.array, total[used].T.copy())], ["row", *names])
@@ -246,7 +256,7 @@ def sum_over_texts(training: DataFrame, count: Callable[[list[np.ndarray]], np.n
     return sums.reindex(np.arange(rows), fill_value=0.0)[names].to_numpy()
 
 
-def first_model(training: DataFrame, frequencies: np.ndarray, states: int, rounds: int = 3) -> HiddenMarkov:
+def first_model(training: DataFrame, frequencies: np.ndarray, states: int, rounds: int = 2) -> HiddenMarkov:
     """Starting point: states from groups of all training texts with similar words.
 
     One group with the corpus ``frequencies`` is split again and again. Each
