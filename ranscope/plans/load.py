@@ -41,7 +41,7 @@ def consolidate(rows: DataFrame) -> DataFrame:
     partitioned by vendor and class, it is the one-table-per-vendor-and-class
     layout the extractors read with partition pruning.
     """
-    return snapshot.with_class(rows.dropDuplicates())
+    return snapshot.with_class(snapshot.distinct_rows(rows))
 
 
 def network_tables(rows: DataFrame, cells: DataFrame, bands: DataFrame) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ranscope.functions import radio
 from ranscope.functions.attrs import attr, first_entries
 from ranscope.functions.classes import normalized_mo
-from ranscope.operators import state
+from ranscope.operators import snapshot, state
 from ranscope.plans import audits
 from ranscope.plans.relations import RELATION_COLUMNS
 
@@ -121,3 +121,16 @@ def test_full_mesh_site_has_no_cosite_findings(spark):
     partial = _relations(spark, [("A", "B"), ("B", "A"), ("A", "C"), ("C", "A"), ("B", "C")])
     assert [(r["source_cell"], r["target_cell"]) for r in audits.missing_cosite_relations(cells, partial).collect()] \
         == [("C", "B")]
+
+
+def test_distinct_rows_compares_only_possible_repeats_in_full(spark):
+    def row(name, value):
+        return (1, "f", "GCELL", [(name, value), ("B", None)])
+
+    given = [row("A", "1"), row("A", "1"), row("A", "2"), row("A", None), row("A", None), row("A", ""), row(None, "A")]
+    rows = spark.createDataFrame(given, "load_id long, filename string, mo string, params array<struct<name: string, value: string>>")
+    found = snapshot.distinct_rows(rows)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.dropDuplicates().collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    compared = [i for i, line in enumerate(plan) if "Aggregate" in line]
+    assert compared and all(any("Join LeftSemi" in line for line in plan[i:]) for i in compared)
