@@ -114,6 +114,27 @@ def test_renamed_and_ambiguous_attributes(spark):
                           "UEXT3GCELL": {"CELLNAME", "LAC", "CODE1", "CODE2", "CODE9", "POWER"}}
 
 
+def test_shared_cells_are_counted_without_a_row_for_each_pair_and_cell(spark):
+    described = [("HUAWEI", mo, name, f"c{i}", str(i % 50 if i % step else -1)) for i in range(3000)
+                 for mo, name, step, missing in (("UCELL", "LAC", 5000, 7), ("UCELL", "RAC", 40, 5000), ("UEXT3GCELL", "AREA", 30, 11), ("ULTECELL", "ZONE", 2, 3))
+                 if i % missing]
+    table = spark.createDataFrame(described, "vendor string, mo string, parameter string, cell string, value string").repartition(3)
+    pairs = attribute_names.same_meaning(table)
+    values = {}
+    for _, mo, name, cell, value in described:
+        values.setdefault((mo, name), {})[cell] = value
+    want = set()
+    for a, b in itertools.permutations(values, 2):
+        both = values[a].keys() & values[b].keys()
+        equal = sum(values[a][c] == values[b][c] for c in both)
+        if a[0] < b[0] and equal >= 0.9 * len(both):
+            want.add((*a, *b, len(both), equal, a[0] == "UCELL" and b[0] == "UEXT3GCELL"))
+    assert len(want) == 2
+    assert {(r.mo_a, r.parameter_a, r.mo_b, r.parameter_b, r.shared, r.equal, r.ambiguous) for r in pairs.collect()} == want
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "cell#" in line]
+
+
 def cfgsyn(node, at, *cells):
     """A configuration export of one node; cells are dicts of attributes."""
     data = "".join(f'<syndata productVersion="V" nermVersion="N" objId="{node},Cell={i}"><Cell><attributes>'
