@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ranscope.functions import radio
 from ranscope.functions.attrs import attr, first_entries
 from ranscope.functions.classes import normalized_mo
-from ranscope.operators import snapshot, state
+from ranscope.operators import snapshot, state, versions
 from ranscope.plans import audits
 from ranscope.plans.relations import RELATION_COLUMNS
 
@@ -134,3 +134,28 @@ def test_distinct_rows_compares_only_possible_repeats_in_full(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     compared = [i for i, line in enumerate(plan) if "Aggregate" in line]
     assert compared and all(any("Join LeftSemi" in line for line in plan[i:]) for i in compared)
+
+
+def test_distinct_rows_leaves_objects_in_place_whatever_size_spark_broadcasts(spark):
+    rows = spark.range(20).selectExpr("id % 15 AS load_id", "array(struct('A' AS name, 'x' AS value)) AS params")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = snapshot.distinct_rows(rows)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(r.load_id for r in found.collect()) == list(range(15))
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_partitioned_tables_are_written_where_their_rows_are(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "spark_partition_id() AS task", "if(id % 7 = 0, null, concat('c', id % 3)) AS cls")
+    setting = versions.OPEN_FILES_SETTING
+    before = spark.conf.get(setting, None)
+    for written in (versions.write(rows, str(tmp_path / "version"), partition_by=("cls",)),):
+        assert sorted(map(repr, written.select("id", "task", "cls").collect())) == sorted(map(repr, rows.collect()))
+        files = written.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
+        assert len(files) == 16 and {f.tasks for f in files} == {1}
+    assert spark.conf.get(setting, None) == before
