@@ -154,7 +154,8 @@ def test_partitioned_tables_are_written_where_their_rows_are(spark, tmp_path):
     rows = spark.range(0, 400, 1, 4).selectExpr("id", "spark_partition_id() AS task", "if(id % 7 = 0, null, concat('c', id % 3)) AS cls")
     setting = versions.OPEN_FILES_SETTING
     before = spark.conf.get(setting, None)
-    for written in (versions.write(rows, str(tmp_path / "version"), partition_by=("cls",)),):
+    for written in (versions.write(rows, str(tmp_path / "version"), partition_by=("cls",)),
+                    state.write_partitioned(rows, spark, "test", "table", ["cls"], str(tmp_path))):
         assert sorted(map(repr, written.select("id", "task", "cls").collect())) == sorted(map(repr, rows.collect()))
         files = written.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
         assert len(files) == 16 and {f.tasks for f in files} == {1}
