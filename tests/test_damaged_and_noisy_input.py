@@ -107,3 +107,14 @@ def test_values_are_compared_with_the_nearest_scope_that_has_a_usual_value(spark
     values = nearest_scope.placed_values(staged(spark, rows).distinct(), config, ignore)
     found = nearest_scope.nearest_scope_discrepancies(values).collect()
     assert {tuple(r)[3:] for r in found} == {("BSC-1", "s0", "c0", "HYST", "4", "site", "9", 5, 6), ("BSC-1", "s15", "c15", "HYST", "3", "node", "4", 10, 16)}
+
+
+def test_values_are_not_sorted_to_look_up_what_is_usual_at_their_controller(spark):
+    """Nine cells of one controller agree and one differs; every site has one cell, too few for a habit of its own."""
+    rows = [("HUAWEI", "GSM", "GCELL", "BSC-1", f"s{i}", 1, f"c{i}", "HYST", "5" if i == 3 else "4") for i in range(10)]
+    values = spark.createDataFrame(rows, "vendor string, technology string, mo string, node string, site string, site_objects long, "
+                                         "cell string, parameter string, value string")
+    found = nearest_scope.nearest_scope_discrepancies(values)
+    assert [tuple(r)[5:] for r in found.collect()] == [("c3", "HYST", "5", "node", "4", 9, 10)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
