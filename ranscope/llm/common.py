@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranscope.operators.snapshot import DIGESTS_SENT
 from ranscope.session import new_run_dir
 
 # The characters that separate words: blank, tab, line feed, vertical tab,
@@ -53,15 +54,31 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> It
         at = end
 
 
+def split_by_match(rows: DataFrame, columns: list[str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have the same values in ``columns`` as a row of ``listed``, and rows that surely don't.
+
+    Texts are wide, so they stay where they are: up to ``DIGESTS_SENT`` digests
+    of the listed rows are sent to all tasks, whatever size Spark sends on its
+    own; with more, Spark picks the join. Digests may agree by chance: compare
+    the first part in full. ``listed`` has just the compared columns, in the same order.
+    """
+    digests = listed.select(F.xxhash64(*listed.columns).alias("__digest")).distinct()
+    if listed.count() <= DIGESTS_SENT:
+        digests = F.broadcast(digests)
+    marked = rows.withColumn("__digest", F.xxhash64(*columns))
+    return tuple(marked.join(digests, "__digest", how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+
+
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (``id, key, kept``, one row per row of ``docs``) keeps, one of each repeated one.
 
-    Only ids and keys are compared. Rows to drop are usually few, so texts
-    stay where they are; just rows that occur several times are gathered.
+    Only ids and keys are compared. Texts stay where they are, except those of
+    rows to drop and of rows that occur several times.
     """
-    named = written(verdicts.groupBy("id", "key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-                    .filter("not kept or n > 1").select(F.col("id").alias("__id"), F.col("key").alias("__named"), "kept"), "dropped_rows")
-    keyed = docs.withColumn("__key", key)
+    named = written(verdicts.groupBy("id", "key").agg(F.max("kept").alias("__kept"), F.count(F.lit(1)).alias("n"))
+                    .filter("not __kept or n > 1").select(F.col("id").alias("__id"), F.col("key").alias("__named"), "__kept"), "dropped_rows")
+    found, others = split_by_match(docs.withColumn("__key", key), [id_col, "__key"], named.select("__id", "__named"))
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__named"))
-    repeated = keyed.join(named.filter("kept").drop("kept"), same, "left_semi").dropDuplicates([id_col, "__key"])
-    return keyed.join(named.drop("kept"), same, "left_anti").union(repeated).drop("__key")
+    # Rows that aren't named occur once, so only repeated ones are made single.
+    kept = found.join(named, same, "left").filter("__kept is null or __kept").dropDuplicates([id_col, "__key"])
+    return others.union(kept.select(others.columns)).drop("__key")

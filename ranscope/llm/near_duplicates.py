@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import BLANKS, UPPER, keep_rows, mix, text_slices, whole_text, written
+from ranscope.llm.common import BLANKS, UPPER, keep_rows, mix, split_by_match, text_slices, whole_text, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -273,10 +273,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                    .select("member", "central", F.explode("buckets").alias("bucket")), "bucket_members")
 
     # The words of every text in a shared bucket, fetched once by the id of one row that has them.
-    wanted = left.select(F.col("member").alias("text_key")).distinct().join(nodes.select("text_key", "id"), "text_key")
-    words = canonical_words(text_col)
-    texts = written(docs.select(F.col(id_col).alias("__id"), words.alias("words"))
-                    .withColumn("__key", F.unhex(F.md5(F.col("words").cast("binary"))))
+    wanted = written(left.select(F.col("member").alias("text_key")).distinct().join(nodes.select("text_key", "id"), "text_key"), "wanted_texts")
+    worded = (docs.select(F.col(id_col).alias("__id"), canonical_words(text_col).alias("words"))
+              .withColumn("__key", F.unhex(F.md5(F.col("words").cast("binary")))))
+    texts = written(split_by_match(worded, ["__id", "__key"], wanted.select("id", "text_key"))[0]
                     .join(wanted, F.col("__id").eqNullSafe(F.col("id")) & (F.col("__key") == F.col("text_key")))
                     .groupBy("text_key").agg(F.first("words").alias("words")), "candidate_texts")
 

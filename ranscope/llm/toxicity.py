@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import MEMO_LENGTH, whole_text, written
+from ranscope.llm.common import MEMO_LENGTH, split_by_match, whole_text, written
 
 LETTERS = re.compile(r"[^\W\d_]+")
 MEMO_ENTRIES = 1 << 18
@@ -202,4 +202,5 @@ def drop_toxic(docs: DataFrame, chain: Chain, text_col: str = "text", threshold:
     keyed = docs.withColumn("__text_hash", text_hash)
     judged = toxicity(keyed.select("__text_hash", F.col(text_col).alias("text")), chain, "__text_hash", "text", threshold)
     rejected = written(judged.filter("toxic").select("__text_hash").distinct(), "rejected_texts")
-    return keyed.join(rejected, "__text_hash", "left_anti").drop("__text_hash")
+    found, others = split_by_match(keyed, ["__text_hash"], rejected)
+    return others.union(found.join(rejected, "__text_hash", "left_anti").select(others.columns)).drop("__text_hash")

@@ -330,3 +330,18 @@ def test_templates_may_rewrite_any_turn_of_a_long_conversation():
         start, piece, rewritten = renderer.add(message)
         output = output[:start] + piece
     assert rewritten and output == earlier_answers_without_reasoning(messages)
+
+
+def test_texts_stay_in_place_when_some_are_dropped(spark):
+    """However little Spark sends to all tasks on its own, only texts of dropped rows are moved. Texts are made up."""
+    docs = table(spark, [(i, prose(i % 90, 30), "a") for i in range(100)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = exact_dedup.drop_exact_copies(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(90))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftAnti" in line]
