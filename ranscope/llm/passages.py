@@ -10,7 +10,8 @@ one with the smallest hash. Equal windows have equal anchors, so
    are dealt into shards of bounded size, each with its suffix automaton, and
    all other places stream past the automaton of their anchor's shard. The
    matching statistics (the longest match that ends at each word) tell which
-   windows are there;
+   windows are there. Anchors that follow each other both here and at their
+   first places go together, so their common words are moved once;
 3. windows that were not found, such as those across a passage's border, have
    their own first places, which serve as the reference of a second pass.
 
@@ -26,18 +27,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import BLANKS, mix, text_slices, whole_text, written
+from ranscope.llm.common import mix, split_by_match, text_slices, whole_text, written
 
 WINDOW = 20
 # Words of an anchor; a window holds GRAMS of them.
 ANCHOR = 6
 GRAMS = WINDOW - ANCHOR + 1
-# Reference passages (of up to WINDOW + GRAMS - 1 words) in one automaton, and places streamed past one copy of it.
-SHARD = 3000
-SLICE = 40_000
+# First places in one stretch of so many words go together: a piece has at most 62 windows, one bit each.
+STRETCH = 48
+# Reference passages (of up to 81 words) in one automaton, and places streamed past one copy of it.
+SHARD = 1500
+SLICE = 20_000
 
 
 class SuffixAutomaton:
@@ -108,9 +111,9 @@ class SuffixAutomaton:
             yield matched
 
 
-def plain_words(text: str | Column) -> Column:
-    """The words of a text, unchanged, joined by single blanks."""
-    return F.trim(F.regexp_replace(F.translate(whole_text(text), BLANKS, " " * len(BLANKS)), " {2,}", " "))
+def plain_words(texts: pa.Array) -> pa.Array:
+    """The words of UTF-8 texts, unchanged, joined by single blanks."""
+    return pa.array([b" ".join(t.split()) for t in texts.to_pylist()], pa.binary())
 
 
 def anchor_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +152,7 @@ def _anchors(texts: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 2):
-                row, anchor, start, count = anchor_runs(part.column(2))
+                row, anchor, start, count = anchor_runs(plain_words(part.column(2)))
                 there, first = np.unique(row, return_index=True)
                 offsets = pa.array(np.append(first, len(row)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
@@ -160,20 +163,33 @@ def _anchors(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key int, anchors array<long>, starts array<int>, counts array<int>")
 
 
+def joined_runs(start: np.ndarray, count: np.ndarray, same: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of one text that follow each other and agree in all of ``same``, as one: a row of it, its first window and number of windows."""
+    order = np.argsort(start, kind="stable")
+    start, count = start[order], count[order]
+    apart = start[1:] != start[:-1] + count[:-1]
+    for values in same:
+        apart |= np.diff(values[order]) != 0
+    first = np.append(0, np.nonzero(apart)[0] + 1)
+    return order[first], start[first], np.add.reduceat(count, first)
+
+
 def _pieces(texts: DataFrame) -> DataFrame:
-    """``id, text_key, anchor, start, first, words``: the words of all windows of each run in ``runs``."""
+    """``id, text_key, reference, start, first, words``: the words of all windows in ``runs``, runs joined where they can be."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                words = batch.column(2)[at].as_py().split(" ")
+                words = batch.column(2)[at].as_py().split()
                 runs = batch.column(3)[at].values
-                anchor, start, count, first = (runs.field(k) for k in range(4))
-                pieces = [" ".join(words[s:s + n + WINDOW - 1]) for s, n in zip(start.to_pylist(), count.to_pylist(), strict=True)]
+                reference, shift, start, count, first = (runs.field(k).to_numpy(zero_copy_only=False) for k in range(5))
+                row, start, count = joined_runs(start, count, [reference, shift, first.astype(np.int8)])
+                pieces = [b" ".join(words[s:s + n + WINDOW - 1]) for s, n in zip(start.tolist(), count.tolist(), strict=True)]
                 same = pa.array(np.full(len(pieces), at))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same), anchor, start, first, pa.array(pieces, pa.string())],
-                                                 ["id", "text_key", "anchor", "start", "first", "words"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(same), batch.column(1).take(same), pa.array(reference[row]), pa.array(start, pa.int32()),
+                     pa.array(first[row]), pa.array(pieces, pa.string())], ["id", "text_key", "reference", "start", "first", "words"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key int, anchor long, start int, first boolean, words string")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text_key int, reference long, start int, first boolean, words string")
 
 
 def window_bits(matches: Iterable[int]) -> int:
@@ -182,14 +198,15 @@ def window_bits(matches: Iterable[int]) -> int:
 
 
 def stream_past(pieces: DataFrame, key: str) -> DataFrame:
-    """``id, text_key, start, found, words``: which windows of every other piece occur in the first piece of its key.
+    """``id, text_key, start, found, words``: which windows of every other piece occur in the first pieces of its key.
 
-    ``pieces`` has ``id, text_key, start, first, words`` and ``key``.
+    ``pieces`` has ``id, text_key, start, first, words`` and ``key``. Pieces whose windows were all found come back without words.
     """
     shards = pieces.filter("first").count() // SHARD + 1
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards))).drop(key)
     slices = dealt.groupBy(F.col("shard").alias("of")).agg((F.count(F.lit(1)) / SLICE + 1).cast("int").alias("slices"))
-    dealt = dealt.join(slices, F.col("shard") == F.col("of")).drop("of")
+    # One row per shard: sent to all tasks, so the words are moved only once.
+    dealt = dealt.join(F.broadcast(slices), F.col("shard") == F.col("of")).drop("of")
     # Each slice of a shard's places gets its own copy of the reference.
     reference = dealt.filter("first").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     streamed = dealt.filter("not first").withColumn("slice", F.pmod(F.xxhash64("id", "start"), "slices").cast("int"))
@@ -198,9 +215,9 @@ def stream_past(pieces: DataFrame, key: str) -> DataFrame:
             .select("shard", "slice", "first", "words", "id", "text_key", "start"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, automaton, last, bits = None, SuffixAutomaton(), None, 0
+        now, automaton, last, bits, left = None, SuffixAutomaton(), None, 0, None
         for batch in batches:
-            rows, found = [], []
+            rows, found, open_words = [], [], []
             for row, (shard, part, first, text) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True)):
                 if (shard, part) != now:
                     now, automaton, last = (shard, part), SuffixAutomaton(), None
@@ -209,11 +226,14 @@ def stream_past(pieces: DataFrame, key: str) -> DataFrame:
                     continue
                 # Copies of a piece follow each other.
                 if text != last:
-                    bits, last = window_bits(automaton.matches(text.split(" "))), text
+                    words = text.split(" ")
+                    bits, last = window_bits(automaton.matches(words)), text
+                    left = None if bits.bit_count() == len(words) - WINDOW + 1 else text
                 rows.append(row)
                 found.append(bits)
+                open_words.append(left)
             kept = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*(kept.column(k) for k in (4, 5, 6)), pa.array(found, pa.int64()), kept.column(3)],
+            yield pa.RecordBatch.from_arrays([*(kept.column(k) for k in (4, 5, 6)), pa.array(found, pa.int64()), pa.array(open_words, pa.string())],
                                              ["id", "text_key", "start", "found", "words"])
 
     return both.mapInArrow(run, f"id {pieces.schema['id'].dataType.simpleString()}, text_key int, start int, found long, words string")
@@ -226,11 +246,11 @@ def _at_several_places(places: DataFrame, key: str) -> DataFrame:
 
 
 def _mark_first(places: DataFrame, key: str) -> DataFrame:
-    """``places`` with ``first``: whether a row is the earliest place of its key."""
+    """``places`` with ``earliest``, the earliest place of their key, and ``first``: whether a row is that place."""
     place = F.struct("id", "text_key", "start")
     # Written first, so that the join below is one of two stored tables, whose hot keys Spark can split.
     earliest = written(places.groupBy(F.col(key).alias("of")).agg(F.min(place).alias("earliest")), "earliest_places")
-    return places.join(earliest, F.col(key) == F.col("of")).withColumn("first", place.eqNullSafe(F.col("earliest"))).drop("of", "earliest")
+    return places.join(earliest, F.col(key) == F.col("of")).withColumn("first", place.eqNullSafe(F.col("earliest"))).drop("of")
 
 
 def _spans(repeats: DataFrame) -> DataFrame:
@@ -240,7 +260,7 @@ def _spans(repeats: DataFrame) -> DataFrame:
             begins, ends = [], []
             for row in batch.column(2):
                 start, found = (row.values.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-                windows = np.unique(np.concatenate([start[(found >> j) & 1 == 1] + j for j in range(GRAMS)]))
+                windows = np.unique(np.concatenate([start[(found >> j) & 1 == 1] + j for j in range(int(found.max()).bit_length())]))
                 apart = np.nonzero(np.diff(windows) > WINDOW)[0]
                 begins.append(windows[np.append(0, apart + 1)])
                 ends.append(windows[np.append(apart, len(windows) - 1)] + WINDOW)
@@ -256,25 +276,33 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Places are ordered by id (null first), then by text for rows of one id,
     then by position. Rows equal in id and text count as one document.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.hash(whole_text(text_col)).alias("text_key"), plain_words(text_col).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(whole_text(text_col)).alias("text_key"), whole_text(text_col).cast("binary").alias("text"))
     anchors = written(_anchors(texts), "anchors")
     runs = anchors.select("id", "text_key", F.explode(F.arrays_zip("anchors", "starts", "counts")).alias("r")).select(
         "id", "text_key", F.col("r.anchors").alias("anchor"), F.col("r.starts").alias("start"), F.col("r.counts").alias("n"))
     runs = written(_at_several_places(runs, "anchor"), "shared_runs")
-    per_text = _mark_first(runs, "anchor").groupBy("id", "text_key").agg(F.collect_set(F.struct("anchor", "start", "n", "first")).alias("runs"))
+    runs = _mark_first(runs, "anchor").select(
+        "id", "text_key", F.xxhash64("earliest.id", "earliest.text_key", F.floor(F.col("earliest.start") / STRETCH)).alias("reference"),
+        (F.col("start") - F.col("earliest.start")).alias("shift"), "start", "n", "first")
+    per_text = runs.groupBy("id", "text_key").agg(F.collect_set(F.struct("reference", "shift", "start", "n", "first")).alias("runs"))
     per_text = per_text.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"), "runs")
     pieces = written(_pieces(texts.join(per_text, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")))
-                             .select("id", "text_key", "words", "runs")), "pieces")
-    judged = written(stream_past(pieces, "anchor"), "judged_pieces")
-
-    # Windows that their anchor's first place doesn't have: few of them occur twice.
-    words = F.split("words", " ")
-    numbers = F.sequence(F.lit(0), F.size(words) - WINDOW)
-    left = judged.select("id", "text_key", "start", "words", F.explode(F.filter(numbers, lambda j: F.getbit("found", j) == 0)).alias("j"))
-    left = left.select("id", "text_key", (F.col("start") + F.col("j")).alias("start"), F.array_join(F.slice(words, F.col("j") + 1, WINDOW), " ").alias("words"))
-    left = written(left.withColumn("hash", F.xxhash64("words")), "open_windows")
-    left = written(_at_several_places(left, "hash").withColumn("window", F.unhex(F.md5(F.col("words").cast("binary")))).drop("hash"), "open_repeats")
-    again = written(stream_past(_mark_first(left, "window"), "window"), "judged_windows")
+                             .select("id", "text_key", "text", "runs")), "pieces")
+    judged = written(stream_past(pieces, "reference"), "judged_pieces")
+
+    # Windows that their anchor's first place doesn't have: few of them occur twice. Only these get their words back.
+    left = judged.filter("words is not null").select("id", "text_key", "start", "found", F.split("words", " ").alias("words"))
+    window = F.array_join(F.slice("words", F.col("j") + 1, WINDOW), " ")
+    numbers = F.sequence(F.lit(0), F.size("words") - WINDOW)
+    open_windows = left.withColumn("j", F.explode(F.filter(numbers, lambda j: F.getbit("found", j) == 0)))
+    open_windows = written(open_windows.select("id", "text_key", "start", "j", F.xxhash64(window).alias("hash")), "open_windows")
+    several = (_at_several_places(open_windows, "hash").groupBy(F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("start").alias("__start"))
+               .agg(F.collect_set("j").alias("js")))
+    left = (left.join(several, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")) & (F.col("start") == F.col("__start")))
+            .select("id", "text_key", "start", "words", F.explode("js").alias("j"))
+            .select("id", "text_key", (F.col("start") + F.col("j")).alias("start"), window.alias("words")))
+    left = written(left.withColumn("window", F.unhex(F.md5(F.col("words").cast("binary")))), "open_repeats")
+    again = written(stream_past(_mark_first(left, "window").drop("earliest"), "window"), "judged_windows")
 
     found = judged.select("id", "text_key", "start", "found").union(again.select("id", "text_key", "start", "found")).filter("found <> 0")
     return _spans(found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "found")).alias("repeats")))
@@ -288,22 +316,25 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     spans = written(repeated_spans(docs, id_col, text_col), "repeated_spans").withColumnsRenamed({"id": "__id", "text_key": "__key"})
-    texts = docs.select(F.col(id_col).alias("id"), F.hash(whole_text(text_col)).alias("text_key"), plain_words(text_col).alias("words"))
-    joined = texts.join(spans, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left").select("id", "words", "begins", "ends")
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(whole_text(text_col)).alias("text_key"), whole_text(text_col).cast("binary").alias("text"))
+    # Texts that lose nothing stay where they are.
+    found, whole = split_by_match(texts, ["id", "text_key"], spans.select("__id", "__key"))
+    joined = found.join(spans, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left").select("id", "text", "begins", "ends")
+    joined = joined.unionByName(whole.drop("text_key"), allowMissingColumns=True)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 1):
                 sizes, removed, kept = [], [], []
                 for text, begins, ends in zip(*(part.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
-                    sizes.append(text.count(" ") + 1 if text else 0)
-                    removed.append(0)
+                    words = stays = text.split()
                     if begins:
-                        words, stays = text.split(" "), []
+                        stays = []
                         for begin, end in zip([0, *ends], [*begins, len(words)], strict=True):
                             stays += words[begin:end]
-                        removed[-1], text = len(words) - len(stays), " ".join(stays)
-                    kept.append(text)
+                    sizes.append(len(words))
+                    removed.append(len(words) - len(stays))
+                    kept.append(b" ".join(stays))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                                                  ["id", "n_words", "n_removed", "text"])
 

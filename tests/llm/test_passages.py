@@ -60,6 +60,20 @@ def test_a_hot_passage_is_matched_in_slices(spark, monkeypatch):
     assert got == {i: v for (i, _), v in plain_cut([(i, t) for i, t, _ in rows]).items()}
 
 
+def test_words_of_a_long_repeat_are_moved_once(spark, monkeypatch):
+    moved, stream_past = [], passages.stream_past
+
+    def counted(pieces, key):
+        moved.append(sum(len(r.words.split()) for r in pieces.select("words").collect()))
+        return stream_past(pieces, key)
+
+    monkeypatch.setattr(passages, "stream_past", counted)
+    common = prose(1, 2000)
+    got = {r.doc_id: r.n_removed for r in passages.cut_repeats(table(spark, [(i, common, "a") for i in range(4)])).collect()}
+    assert got == {0: 0, 1: 2000, 2: 2000, 3: 2000}
+    assert moved[0] < 2 * 4 * 2000
+
+
 def test_automaton_gives_the_longest_match_at_every_word():
     rng = random.Random(8)
     for _ in range(60):
