@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import MEMO_LENGTH, whole_text
+from ranscope.llm.common import MEMO_LENGTH, held, whole_text
 
 WORD_END = "</w>"
 # Stands for the word-end suffix inside token strings, so each is one character.
@@ -164,7 +165,7 @@ class TextCodec:
         self.encoder = PairEncoder(vocab, merges)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words, self.pieces = Memo(self.encoder.encode), Memo(self._piece)
+        self.words, self.pieces = Memo(self._word), Memo(self._piece)
 
         # Decoding: all token strings, each with the blank that follows it, in one buffer with their offsets.
         strings = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
@@ -175,16 +176,19 @@ class TextCodec:
         self.offsets = np.concatenate([[0], np.cumsum([len(b) for b in encoded])]).astype(np.int64)
         self.decimals = [str(i) for i in range(len(strings))]
 
+    def _word(self, word: str) -> bytes:
+        return array("i", self.encoder.encode(word)).tobytes()
+
     def _piece(self, piece: str) -> bytes:
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.special_split.split(piece) if self.special_split and "<" in piece else (piece,):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
             elif part:
                 normal = self.normalizer.normalize_str(part) if self.normalizer else part
-                for word, _ in self.splitter.pre_tokenize_str(normal):
-                    ids += self.words[word]
-        return np.array(ids, np.int32).tobytes()
+                ids += [self.words[word] for word, _ in self.splitter.pre_tokenize_str(normal)]
+        # The bytes of a single word are shared with its own entry.
+        return b"".join(ids)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, PIECE.split(text))), np.int32)
@@ -202,14 +206,9 @@ class TextCodec:
         return " ".join(map(self.decimals.__getitem__, ids.tolist())).encode()
 
 
-_codecs: dict[str, TextCodec] = {}
-
-
 def codec(path: str) -> TextCodec:
     """The codec of a tokenizer file, built once per Python worker."""
-    if path not in _codecs:
-        _codecs[path] = TextCodec(path)
-    return _codecs[path]
+    return held(("codec", path), lambda: TextCodec(path))
 
 
 def default_tokenizer(name: str) -> str:

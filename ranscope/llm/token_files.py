@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import MEMO_LENGTH, whole_text, written
+from ranscope.llm.common import MEMO_LENGTH, held, whole_text, written
 from ranscope.session import new_run_dir
 
 MAX_CODE_BITS = 18
@@ -98,14 +98,9 @@ class PieceTokenizer:
         return ids
 
 
-_tokenizers: dict[str, PieceTokenizer] = {}
-
-
 def piece_tokenizer(path: str) -> PieceTokenizer:
     """The tokenizer of a file, built once per Python worker."""
-    if path not in _tokenizers:
-        _tokenizers[path] = PieceTokenizer(path)
-    return _tokenizers[path]
+    return held(("pieces", path), lambda: PieceTokenizer(path))
 
 
 def text_groups(column: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:

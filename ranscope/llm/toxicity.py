@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranscope.llm.common import MEMO_LENGTH, split_by_match, whole_text, written
+from ranscope.llm.common import MEMO_LENGTH, held, split_by_match, whole_text, written
 
 LETTERS = re.compile(r"[^\W\d_]+")
 MEMO_ENTRIES = 1 << 18
@@ -60,6 +60,11 @@ class TermFinder:
         return found
 
 
+def term_finder(vocabulary: dict[str, int]) -> TermFinder:
+    """The finder of a vocabulary, built once per Python worker."""
+    return held(("terms", *vocabulary.items()), lambda: TermFinder(vocabulary))
+
+
 @dataclass
 class Chain:
     """Linear models in prediction order; weights: terms, then earlier categories' probabilities, then the constant."""
@@ -168,7 +173,7 @@ def find_terms(texts: DataFrame, vocabulary: dict[str, int], keep: list[str]) ->
     schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep) + ", terms array<int>"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = TermFinder(vocabulary)
+        finder = term_finder(vocabulary)
         for batch in batches:
             terms = [sorted(finder(t.as_py())) for t in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(terms, pa.list_(pa.int32()))], [*keep, "terms"])
@@ -186,7 +191,7 @@ def toxicity(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: st
     names = [f"p_{c}" for c in chain.categories]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = TermFinder(chain.vocabulary)
+        finder = term_finder(chain.vocabulary)
         for batch in batches:
             p = chain.predict([np.fromiter(finder(t.as_py()), np.int64) for t in batch.column(1)])
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, p.T.copy())], ["id", *names])

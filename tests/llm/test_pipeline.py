@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from ranscope.llm.bpe import codec, default_tokenizer
+from ranscope.llm.toxicity import term_finder
 
 from .conftest import prose, table
 
@@ -80,3 +81,13 @@ def test_long_pieces_are_not_remembered():
     for t in texts:
         words.encode(t)
     assert (len(words.pieces), len(pieces.first) + len(pieces.behind)) <= (known[0], known[1] + 1)
+
+
+def test_a_worker_lets_go_of_tables_of_earlier_jobs():
+    import gc
+    import weakref
+    own = weakref.ref(codec(default_tokenizer("word_bpe_49k.json")))
+    assert codec(default_tokenizer("word_bpe_49k.json")) is own()
+    assert term_finder({"stone": 0})("Stone") == {0}
+    gc.collect()
+    assert own() is None
